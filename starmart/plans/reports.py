@@ -328,7 +328,9 @@ def yearly_country_sales(star: Star) -> DataFrame:
         F.sum("q").alias("total_quantity"),
         F.count("customer_id").alias("buyers"),
     )
-    return g.drop("_g").orderBy(F.col("country").asc_nulls_first(), "order_year")
+    return g.select("country", "order_year", "total_sales", "total_quantity", "buyers").orderBy(
+        F.col("country").asc_nulls_first(), "order_year"
+    )
 
 
 def shipping_lead_time(star: Star) -> DataFrame:
