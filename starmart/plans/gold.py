@@ -153,6 +153,10 @@ def key_products(rows: DataFrame) -> DataFrame:
     return assign_ordered_keys(rows, "product_key", order)
 
 
+# Fan-out copies of one line get keys offset by a multiple of this stride.
+FAN_OUT_STRIDE = 1 << 42
+
+
 def fact_rows(
     sales: DataFrame,
     dim_products: DataFrame | None,
@@ -160,27 +164,48 @@ def fact_rows(
     with_key: bool = False,
     require_order_number: bool = False,
     load_time: _dt.datetime | None = None,
+    may_fan_out: bool = False,
 ) -> DataFrame:
     """Sales fact rows: every silver line with its surrogate keys looked up.
 
     ``product_key`` matches product_number to the line's product number,
     ignoring case and trailing spaces; ``customer_key`` matches customer_id.
     A missing dimension (None) leaves its key out of the lookup and NULL.
-    ``with_key`` numbers lines 1..N before any shuffle.
+
+    ``with_key`` numbers lines 1..N in scan order, before any shuffle. When
+    unchecked dimensions repeat a business key (``may_fan_out``), a line
+    joins several rows; each copy then gets the line's key plus its fan-out
+    index times ``FAN_OUT_STRIDE``, so keys stay unique, and the index comes
+    from ranks computed on the small dimensions rather than a window over
+    the fact.
     """
     lines = assign_scan_keys(sales, "sales_key") if with_key else sales.withColumn(
         "sales_key", F.lit(None).cast("long")
     )
+    fan_out = F.lit(0)
     if dim_products is not None:
         pmap = dim_products.select(fold("product_number").alias("_pk"), "product_key")
+        if may_fan_out:
+            pmap = pmap.withColumn(
+                "_pj", F.row_number().over(Window.partitionBy("_pk").orderBy("product_key")) - 1
+            )
+            fan_out = F.coalesce(F.col("_pj"), F.lit(0))
         lines = lines.join(pmap, fold("sls_prd_key") == F.col("_pk"), "left")
     else:
         lines = lines.withColumn("product_key", F.lit(None).cast("long"))
     if dim_customers is not None:
         cmap = dim_customers.select(F.col("customer_id").alias("_ck"), "customer_key")
+        if may_fan_out:
+            by_id = Window.partitionBy("_ck")
+            cmap = cmap.withColumn("_cj", F.row_number().over(by_id.orderBy("customer_key")) - 1).withColumn(
+                "_cn", F.count(F.lit(1)).over(by_id)
+            )
+            fan_out = fan_out * F.coalesce(F.col("_cn"), F.lit(1)) + F.coalesce(F.col("_cj"), F.lit(0))
         lines = lines.join(cmap, F.col("sls_cust_id") == F.col("_ck"), "left")
     else:
         lines = lines.withColumn("customer_key", F.lit(None).cast("long"))
+    if may_fan_out and with_key:
+        lines = lines.withColumn("sales_key", F.col("sales_key") + fan_out.cast("long") * F.lit(FAN_OUT_STRIDE))
     if require_order_number:
         lines = require(lines, F.col("sls_ord_num").isNotNull(), "fact_sales: order_number is NULL")
     stamp = load_stamp(load_time) if load_time else F.col("dwh_create_date")
@@ -320,6 +345,7 @@ class Star:
             self.dim_customers if "customer" in keys else None,
             with_key=with_key,
             require_order_number=require_order_number,
+            may_fan_out=not self.validate,
         )
 
     def fact_sales(self) -> DataFrame:

@@ -14,7 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import impossible_int_date
+from starmart.functions import char_length, fold, impossible_int_date
 from starmart.operators import (
     check_foreign_key,
     check_max_length,
@@ -23,7 +23,6 @@ from starmart.operators import (
     check_unique,
     row_too_wide,
 )
-from starmart.functions import fold
 from starmart.plans.gold import Star
 from starmart.plans.silver import Silver
 from starmart.schemas import AUDIT, BRONZE, EXTRACTS, GOLD, TEXT_WIDTH, text_columns
@@ -98,53 +97,81 @@ def load_silver(
     return _audit(spark, rows)
 
 
-def gold_violations(star: Star) -> dict[str, DataFrame]:
-    """The checks a gold load runs before writing; each DataFrame must be empty."""
-    fact = star.fact(with_key=True)
-    widths = None
-    for name, df in (("dim_customers", star.dim_customers), ("dim_products", star.dim_products), ("fact_sales", fact)):
-        part = check_max_length(df, text_columns(GOLD[name]), name, TEXT_WIDTH)
-        widths = part if widths is None else widths.unionByName(part)
+def dimension_violations(star: Star) -> dict[str, DataFrame]:
+    """Checks of the two dimensions; each DataFrame must be empty."""
+    widths = check_max_length(
+        star.dim_customers, text_columns(GOLD["dim_customers"]), "dim_customers", TEXT_WIDTH
+    ).unionByName(check_max_length(star.dim_products, text_columns(GOLD["dim_products"]), "dim_products", TEXT_WIDTH))
     return {
-        "primary keys": check_primary_key(star.dim_customers, "customer_key", "dim_customers")
-        .unionByName(check_primary_key(star.dim_products, "product_key", "dim_products"))
-        .unionByName(check_primary_key(fact, "sales_key", "fact_sales")),
+        "primary keys": check_primary_key(star.dim_customers, "customer_key", "dim_customers").unionByName(
+            check_primary_key(star.dim_products, "product_key", "dim_products")
+        ),
         "unique business keys": check_unique(star.dim_customers, F.col("customer_id"), "dim_customers").unionByName(
             check_unique(star.dim_products, fold("product_number"), "dim_products")
         ),
-        "required columns": check_not_null(fact, ["order_number"], "fact_sales")
-        .unionByName(check_not_null(star.dim_customers, ["customer_id"], "dim_customers"))
-        .unionByName(check_not_null(star.dim_products, ["product_id", "product_number"], "dim_products")),
+        "required columns": check_not_null(star.dim_customers, ["customer_id"], "dim_customers").unionByName(
+            check_not_null(star.dim_products, ["product_id", "product_number"], "dim_products")
+        ),
+        "text widths": widths,
+    }
+
+
+def fact_violations(star: Star, fact: DataFrame) -> dict[str, DataFrame]:
+    """Checks of the fact against already checked dimensions; each DataFrame must be empty.
+
+    Sales keys are assigned in disjoint per-partition ranges, so one pass
+    showing that no key is NULL and that the largest key equals the row
+    count with the smallest at 1 proves them to be exactly 1..N, without a
+    shuffle of every key.
+    """
+    width = char_length(F.col("order_number"))
+    stats = fact.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("sales_key").alias("keyed"),
+        F.min("sales_key").alias("lo"),
+        F.max("sales_key").alias("hi"),
+        F.count_if(F.col("order_number").isNull()).alias("null_order_numbers"),
+        F.count_if(width > TEXT_WIDTH).alias("wide_order_numbers"),
+    )
+    keys_ok = (F.col("rows") == 0) | (
+        (F.col("keyed") == F.col("rows")) & (F.col("lo") == 1) & (F.col("hi") == F.col("rows"))
+    )
+    return {
+        "fact keys and columns": stats.where(
+            ~keys_ok | (F.col("null_order_numbers") > 0) | (F.col("wide_order_numbers") > 0)
+        ),
         "foreign keys": check_foreign_key(fact, "product_key", star.dim_products, "product_key", "product_key").unionByName(
             check_foreign_key(fact, "customer_key", star.dim_customers, "customer_key", "customer_key")
         ),
-        "text widths": widths,
     }
 
 
+def _reject_if_any(checks: dict[str, DataFrame]) -> None:
+    problems = []
+    for check, df in checks.items():
+        sample = df.limit(5).collect()
+        if sample:
+            problems.append(f"{check}: {[tuple(r) for r in sample]}")
+    if problems:
+        raise LoadRejected("gold load rejected; " + "; ".join(problems))
+
+
 def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> DataFrame:
     """Builds the star from silver, checks it, then replaces the three gold tables.
 
     The dimensions are built without the in-plan guards so that every
-    violation is reported by name; any violation rejects the load and leaves
-    all three previous gold tables intact.
+    violation is reported by name. Dimensions are checked first (so the fact
+    lookups cannot fan out), then the fact; any violation rejects the load
+    and leaves all three previous gold tables intact.
     """
     spark = warehouse.spark
     silver = Silver.from_tables(read_layer(warehouse, "silver"))
     star = Star(silver, validate=False)
-    problems = []
-    for check, df in gold_violations(star).items():
-        sample = df.limit(5).collect()
-        if sample:
-            problems.append(f"{check}: {[tuple(r) for r in sample]}")
-    if problems:
-        raise LoadRejected("gold load rejected; " + "; ".join(problems))
+    _reject_if_any(dimension_violations(star))
+    fact = star.fact(with_key=True)
+    _reject_if_any(fact_violations(star, fact))
     stamp = F.lit(load_time or _dt.datetime.now()).cast("timestamp_ntz")
-    tables = {
-        "dim_customers": star.dim_customers,
-        "dim_products": star.dim_products,
-        "fact_sales": star.fact(with_key=True),
-    }
+    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": fact}
     rows = []
     for name, df in tables.items():
         started = time.perf_counter()

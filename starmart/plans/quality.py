@@ -67,7 +67,7 @@ def check_business_keys_unique(star: Star) -> DataFrame:
 def check_required_columns(star: Star) -> DataFrame:
     """NULL counts of gold columns that must always be filled (only columns with NULLs)."""
     return (
-        check_not_null(star.lines, ["order_number"], "fact_sales")
+        check_not_null(star.fact(), ["order_number"], "fact_sales")
         .unionByName(check_not_null(star.customers, ["customer_id"], "dim_customers"))
         .unionByName(check_not_null(star.products, ["product_id", "product_number"], "dim_products"))
     )

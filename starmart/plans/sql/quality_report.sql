@@ -9,8 +9,10 @@ UNION ALL SELECT 'crm_sales_details', 'ship_date_nulled', count(*) FILTER (WHERE
 UNION ALL SELECT 'crm_sales_details', 'due_date_nulled', count(*) FILTER (WHERE raw_due_dt IS NOT NULL AND sls_due_dt IS NULL) FROM silver_sales
 UNION ALL SELECT 'crm_sales_details', 'sales_repaired', count(*) FILTER (WHERE sls_sales IS DISTINCT FROM raw_sales) FROM silver_sales
 UNION ALL SELECT 'crm_sales_details', 'price_repaired', count(*) FILTER (WHERE sls_price IS DISTINCT FROM raw_price) FROM silver_sales
-UNION ALL SELECT 'crm_sales_details', 'unmatched_product', count(*) FILTER (WHERE product_key IS NULL) FROM fact_sales
-UNION ALL SELECT 'crm_sales_details', 'unmatched_customer', count(*) FILTER (WHERE customer_key IS NULL) FROM fact_sales
+UNION ALL SELECT 'crm_sales_details', 'unmatched_product', count(*) FROM silver_sales s
+    WHERE NOT EXISTS (SELECT 1 FROM dim_products p WHERE upper(rtrim(p.product_number)) = upper(rtrim(s.sls_prd_key)))
+UNION ALL SELECT 'crm_sales_details', 'unmatched_customer', count(*) FROM silver_sales s
+    WHERE NOT EXISTS (SELECT 1 FROM dim_customers c WHERE c.customer_id = s.sls_cust_id)
 UNION ALL SELECT 'erp_cust_az12', 'birthdate_nulled', count(*) FILTER (WHERE raw_bdate IS NOT NULL AND bdate IS NULL) FROM silver_demographics
 UNION ALL SELECT 'erp_cust_az12', 'unmatched_customer', count(*) FROM silver_demographics d
     WHERE d.cid IS NULL OR upper(rtrim(d.cid)) NOT IN (SELECT k FROM known WHERE k IS NOT NULL)
