@@ -15,6 +15,21 @@ from pyspark.sql import functions as F
 from starmart.functions.text import ColumnOrName, _col
 
 
+def _int_date_parts(c: Column) -> tuple[Column, Column, Column, Column]:
+    """Year, month, day of a yyyymmdd integer, and whether they form a calendar date.
+
+    Parsed with integer arithmetic (no string round trip); ``make_date`` is
+    only ever reached for valid parts, so nothing raises under ANSI mode.
+    """
+    year = F.floor(c / 10000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    month_ok = month.between(1, 12)
+    month_start = F.when(month_ok, F.make_date(year, month, F.lit(1)))
+    valid = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(month_start)))
+    return year, month, day, valid
+
+
 def int_to_date(c: ColumnOrName, on_invalid: str = "error") -> Column:
     """Parses a ``yyyymmdd`` integer.
 
@@ -23,20 +38,21 @@ def int_to_date(c: ColumnOrName, on_invalid: str = "error") -> Column:
     NULL (``on_invalid="null"``). The result does not depend on ANSI mode.
     """
     c = _col(c)
+    if on_invalid not in ("error", "null"):
+        raise ValueError(f"on_invalid must be 'error' or 'null', not {on_invalid!r}")
     eight_digits = c.between(10_000_000, 99_999_999)
-    parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
+    year, month, day, valid = _int_date_parts(c)
+    parsed = F.when(valid, F.make_date(year, month, day))
     if on_invalid == "error":
         bad = F.raise_error(F.concat(F.lit("impossible yyyymmdd date: "), c.cast("string")))
-        parsed = F.when(parsed.isNull(), bad.cast("date")).otherwise(parsed)
-    elif on_invalid != "null":
-        raise ValueError(f"on_invalid must be 'error' or 'null', not {on_invalid!r}")
+        parsed = parsed.otherwise(bad.cast("date"))
     return F.when(eight_digits, parsed)
 
 
 def impossible_int_date(c: ColumnOrName) -> Column:
     """True for an eight-digit integer that is no calendar date."""
     c = _col(c)
-    return c.between(10_000_000, 99_999_999) & F.try_to_date(c.cast("string"), "yyyyMMdd").isNull()
+    return c.between(10_000_000, 99_999_999) & ~_int_date_parts(c)[3]
 
 
 def month_diff(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -155,6 +155,25 @@ def key_products(rows: DataFrame) -> DataFrame:
 
 # Fan-out copies of one line get keys offset by a multiple of this stride.
 FAN_OUT_STRIDE = 1 << 42
+# Estimated bytes per row of a key map (text or integer key plus a long) in a broadcast hash table.
+KEY_MAP_ROW_BYTES = 64
+
+
+def broadcast_limit_rows(spark) -> int:
+    """Largest key map, in rows, that fits the session's broadcast threshold."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        limit = int(str(threshold).lower().rstrip("b"))
+    except ValueError:
+        limit = 10 * 1024 * 1024
+    return max(limit, 0) // KEY_MAP_ROW_BYTES
+
+
+def sized_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
+    """Marks ``df`` for broadcast when its known row count fits the threshold; else leaves it to a shuffle join."""
+    if rows is not None and rows <= broadcast_limit_rows(df.sparkSession):
+        return F.broadcast(df)
+    return df
 
 
 def fact_rows(
@@ -165,6 +184,8 @@ def fact_rows(
     require_order_number: bool = False,
     load_time: _dt.datetime | None = None,
     may_fan_out: bool = False,
+    product_rows_known: int | None = None,
+    customer_rows_known: int | None = None,
 ) -> DataFrame:
     """Sales fact rows: every silver line with its surrogate keys looked up.
 
@@ -178,6 +199,10 @@ def fact_rows(
     index times ``FAN_OUT_STRIDE``, so keys stay unique, and the index comes
     from ranks computed on the small dimensions rather than a window over
     the fact.
+
+    A key map is broadcast only when its dimension's exact row count
+    (``*_rows_known``) fits the session's broadcast threshold; otherwise the
+    lookup is a shuffle join, where adaptive execution splits a hot product.
     """
     lines = assign_scan_keys(sales, "sales_key") if with_key else sales.withColumn(
         "sales_key", F.lit(None).cast("long")
@@ -190,7 +215,7 @@ def fact_rows(
                 "_pj", F.row_number().over(Window.partitionBy("_pk").orderBy("product_key")) - 1
             )
             fan_out = F.coalesce(F.col("_pj"), F.lit(0))
-        lines = lines.join(pmap, fold("sls_prd_key") == F.col("_pk"), "left")
+        lines = lines.join(sized_broadcast(pmap, product_rows_known), fold("sls_prd_key") == F.col("_pk"), "left")
     else:
         lines = lines.withColumn("product_key", F.lit(None).cast("long"))
     if dim_customers is not None:
@@ -201,7 +226,7 @@ def fact_rows(
                 "_cn", F.count(F.lit(1)).over(by_id)
             )
             fan_out = fan_out * F.coalesce(F.col("_cn"), F.lit(1)) + F.coalesce(F.col("_cj"), F.lit(0))
-        lines = lines.join(cmap, F.col("sls_cust_id") == F.col("_ck"), "left")
+        lines = lines.join(sized_broadcast(cmap, customer_rows_known), F.col("sls_cust_id") == F.col("_ck"), "left")
     else:
         lines = lines.withColumn("customer_key", F.lit(None).cast("long"))
     if may_fan_out and with_key:
@@ -245,6 +270,7 @@ class Star:
         self.silver = silver
         self.validate = validate
         self._tables = tables or {}
+        self._dim_rows: dict[str, int] = {}
 
     @classmethod
     def build(
@@ -346,8 +372,17 @@ class Star:
             with_key=with_key,
             require_order_number=require_order_number,
             may_fan_out=not self.validate,
+            product_rows_known=self.dim_rows("products") if "product" in keys else None,
+            customer_rows_known=self.dim_rows("customers") if "customer" in keys else None,
         )
 
+    def dim_rows(self, which: str) -> int:
+        """Exact row count of a keyed dimension (its data is checkpointed, so this is a cheap scan)."""
+        if which not in self._dim_rows:
+            dim = self.dim_products if which == "products" else self.dim_customers
+            self._dim_rows[which] = dim.count()
+        return self._dim_rows[which]
+
     def fact_sales(self) -> DataFrame:
         """The complete fact table as the gold load writes it."""
         return self.fact(with_key=True, require_order_number=self.validate)

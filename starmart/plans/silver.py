@@ -9,7 +9,6 @@ customers (deduplication) and products (end dates) shuffle.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,16 +136,37 @@ def silver_categories(raw: DataFrame, load_time: _dt.datetime | None = None) ->
     return raw.select("id", "cat", "subcat", "maintenance", load_stamp(load_time))
 
 
-@dataclass(frozen=True)
 class Silver:
-    """The six silver tables of one run."""
+    """The six silver tables of one run, each built on first use.
 
-    customers: DataFrame
-    products: DataFrame
-    sales: DataFrame
-    demographics: DataFrame
-    locations: DataFrame
-    categories: DataFrame
+    Building lazily keeps a query's plan to the tables it reads: a product
+    report never analyses the customer tables.
+    """
+
+    NAMES = {
+        "crm_cust_info": "customers",
+        "crm_prd_info": "products",
+        "crm_sales_details": "sales",
+        "erp_cust_az12": "demographics",
+        "erp_loc_a101": "locations",
+        "erp_px_cat_g1v2": "categories",
+    }
+
+    def __init__(self, builders: dict):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, attr: str) -> DataFrame:
+        if attr not in self._built:
+            self._built[attr] = self._builders[attr]()
+        return self._built[attr]
+
+    customers = property(lambda self: self._get("customers"))
+    products = property(lambda self: self._get("products"))
+    sales = property(lambda self: self._get("sales"))
+    demographics = property(lambda self: self._get("demographics"))
+    locations = property(lambda self: self._get("locations"))
+    categories = property(lambda self: self._get("categories"))
 
     @classmethod
     def build(
@@ -158,31 +178,19 @@ class Silver:
     ) -> Silver:
         load_time = load_time or _dt.datetime.now()
         return cls(
-            customers=silver_customers(raw.cust_info, load_time),
-            products=silver_products(raw.prd_info, load_time),
-            sales=silver_sales(raw.sales_details, load_time, on_invalid),
-            demographics=silver_demographics(raw.cust_az12, as_of or load_time, load_time),
-            locations=silver_locations(raw.loc_a101, load_time),
-            categories=silver_categories(raw.px_cat, load_time),
+            {
+                "customers": lambda: silver_customers(raw.cust_info, load_time),
+                "products": lambda: silver_products(raw.prd_info, load_time),
+                "sales": lambda: silver_sales(raw.sales_details, load_time, on_invalid),
+                "demographics": lambda: silver_demographics(raw.cust_az12, as_of or load_time, load_time),
+                "locations": lambda: silver_locations(raw.loc_a101, load_time),
+                "categories": lambda: silver_categories(raw.px_cat, load_time),
+            }
         )
 
     @classmethod
     def from_tables(cls, frames: dict[str, DataFrame]) -> Silver:
-        return cls(
-            customers=frames["crm_cust_info"],
-            products=frames["crm_prd_info"],
-            sales=frames["crm_sales_details"],
-            demographics=frames["erp_cust_az12"],
-            locations=frames["erp_loc_a101"],
-            categories=frames["erp_px_cat_g1v2"],
-        )
+        return cls({attr: (lambda df=frames[name]: df) for name, attr in cls.NAMES.items()})
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "crm_cust_info": self.customers,
-            "crm_prd_info": self.products,
-            "crm_sales_details": self.sales,
-            "erp_cust_az12": self.demographics,
-            "erp_loc_a101": self.locations,
-            "erp_px_cat_g1v2": self.categories,
-        }
+        return {name: self._get(attr) for name, attr in self.NAMES.items()}

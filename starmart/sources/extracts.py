@@ -8,8 +8,6 @@ trimmed, deduplicated or inferred.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,13 +41,11 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
     For CSV, rows that do not fit the schema are kept with NULL columns and
     their raw text in ``_corrupt_record``; for Parquet that column is NULL.
+    Passing the schema to the reader binds Parquet columns by name without
+    reading file footers to infer one.
     """
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
-        return raw.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields],
-            F.lit(None).cast("string").alias(CORRUPT),
-        )
+        return spark.read.schema(schema).parquet(path).withColumn(CORRUPT, F.lit(None).cast("string"))
     if fmt == "csv":
         with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
         return spark.read.csv(
@@ -66,43 +62,48 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
-@dataclass(frozen=True)
-class Extracts:
-    """The six raw extracts as DataFrames with their declared columns."""
+def _lazy_read(spark: SparkSession, path: str, schema: T.StructType, fmt: str):
+    if fmt == "parquet":
+        return lambda: spark.read.schema(schema).parquet(path)
+    return lambda: read_extract(spark, path, schema, fmt).drop(CORRUPT)
 
-    cust_info: DataFrame
-    prd_info: DataFrame
-    sales_details: DataFrame
-    cust_az12: DataFrame
-    loc_a101: DataFrame
-    px_cat: DataFrame
+
+class Extracts:
+    """The six raw extracts as DataFrames with their declared columns, read on first use."""
+
+    NAMES = {
+        "crm_cust_info": "cust_info",
+        "crm_prd_info": "prd_info",
+        "crm_sales_details": "sales_details",
+        "erp_cust_az12": "cust_az12",
+        "erp_loc_a101": "loc_a101",
+        "erp_px_cat_g1v2": "px_cat",
+    }
+
+    def __init__(self, readers: dict):
+        self._readers = readers
+        self._read: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = self._readers[name]()
+        return self._read[name]
+
+    cust_info = property(lambda self: self._get("crm_cust_info"))
+    prd_info = property(lambda self: self._get("crm_prd_info"))
+    sales_details = property(lambda self: self._get("crm_sales_details"))
+    cust_az12 = property(lambda self: self._get("erp_cust_az12"))
+    loc_a101 = property(lambda self: self._get("erp_loc_a101"))
+    px_cat = property(lambda self: self._get("erp_px_cat_g1v2"))
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Extracts:
-        """Reads all six extracts from ``source_dir`` (Parquet files or the CSV layout)."""
-        frames = {
-            name: read_extract(spark, extract_path(source_dir, name, fmt), BRONZE[name], fmt).drop(CORRUPT)
-            for name in EXTRACTS
-        }
-        return cls.from_tables(frames)
+        """The six extracts in ``source_dir`` (Parquet files or the CSV layout)."""
+        return cls({name: _lazy_read(spark, extract_path(source_dir, name, fmt), BRONZE[name], fmt) for name in EXTRACTS})
 
     @classmethod
     def from_tables(cls, frames: dict[str, DataFrame]) -> Extracts:
-        return cls(
-            cust_info=frames["crm_cust_info"],
-            prd_info=frames["crm_prd_info"],
-            sales_details=frames["crm_sales_details"],
-            cust_az12=frames["erp_cust_az12"],
-            loc_a101=frames["erp_loc_a101"],
-            px_cat=frames["erp_px_cat_g1v2"],
-        )
+        return cls({name: (lambda df=frames[name]: df) for name in EXTRACTS})
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "crm_cust_info": self.cust_info,
-            "crm_prd_info": self.prd_info,
-            "crm_sales_details": self.sales_details,
-            "erp_cust_az12": self.cust_az12,
-            "erp_loc_a101": self.loc_a101,
-            "erp_px_cat_g1v2": self.px_cat,
-        }
+        return {name: self._get(name) for name in EXTRACTS}
