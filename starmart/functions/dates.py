@@ -15,19 +15,18 @@ from pyspark.sql import functions as F
 from starmart.functions.text import ColumnOrName, _col
 
 
-def _int_date_parts(c: Column) -> tuple[Column, Column, Column, Column]:
-    """Year, month, day of a yyyymmdd integer, and whether they form a calendar date.
+def _int_date(c: Column) -> Column:
+    """The calendar date of a yyyymmdd integer, or NULL when the parts form none.
 
-    Parsed with integer arithmetic (no string round trip); ``make_date`` is
-    only ever reached for valid parts, so nothing raises under ANSI mode.
+    Integer arithmetic and ``try_make_timestamp_ntz`` (NULL on an impossible
+    date, whatever the ANSI setting): no string round trip, and a small
+    expression that keeps whole-stage code generation within its limits.
     """
     year = F.floor(c / 10000).cast("int")
     month = (F.floor(c / 100) % 100).cast("int")
     day = (c % 100).cast("int")
-    month_ok = month.between(1, 12)
-    month_start = F.when(month_ok, F.make_date(year, month, F.lit(1)))
-    valid = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(month_start)))
-    return year, month, day, valid
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date")
 
 
 def int_to_date(c: ColumnOrName, on_invalid: str = "error") -> Column:
@@ -40,19 +39,17 @@ def int_to_date(c: ColumnOrName, on_invalid: str = "error") -> Column:
     c = _col(c)
     if on_invalid not in ("error", "null"):
         raise ValueError(f"on_invalid must be 'error' or 'null', not {on_invalid!r}")
-    eight_digits = c.between(10_000_000, 99_999_999)
-    year, month, day, valid = _int_date_parts(c)
-    parsed = F.when(valid, F.make_date(year, month, day))
+    parsed = _int_date(c)
     if on_invalid == "error":
         bad = F.raise_error(F.concat(F.lit("impossible yyyymmdd date: "), c.cast("string")))
-        parsed = parsed.otherwise(bad.cast("date"))
-    return F.when(eight_digits, parsed)
+        parsed = F.coalesce(parsed, bad.cast("date"))
+    return F.when(c.between(10_000_000, 99_999_999), parsed)
 
 
 def impossible_int_date(c: ColumnOrName) -> Column:
     """True for an eight-digit integer that is no calendar date."""
     c = _col(c)
-    return c.between(10_000_000, 99_999_999) & ~_int_date_parts(c)[3]
+    return c.between(10_000_000, 99_999_999) & _int_date(c).isNull()
 
 
 def month_diff(start: ColumnOrName, end: ColumnOrName) -> Column:
