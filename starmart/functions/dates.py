@@ -47,9 +47,9 @@ def int_to_date(c: ColumnOrName, on_invalid: str = "error") -> Column:
 
 
 def impossible_int_date(c: ColumnOrName) -> Column:
-    """True for an eight-digit integer that is no calendar date."""
+    """True for an eight-digit integer that is no calendar date; false otherwise, NULL included."""
     c = _col(c)
-    return c.between(10_000_000, 99_999_999) & _int_date(c).isNull()
+    return F.coalesce(c.between(10_000_000, 99_999_999) & _int_date(c).isNull(), F.lit(False))
 
 
 def month_diff(start: ColumnOrName, end: ColumnOrName) -> Column:

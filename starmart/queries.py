@@ -10,7 +10,9 @@ and return their audit rows.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import approx, loads, quality, reports
@@ -25,7 +27,9 @@ from starmart.plans.silver import (
 )
 from starmart.sources.extracts import Extracts
 from starmart.sources.warehouse import Warehouse
-from starmart.schemas import EXTRACTS
+from starmart.schemas import BRONZE, EXTRACTS, GOLD, SILVER
+from starmart.session import checkpoint_root
+from starmart.streaming import jobs as stream_jobs
 
 AsOf = _dt.date | _dt.datetime | str | None
 
@@ -358,3 +362,78 @@ def load_gold(spark: SparkSession, source_dir: str, warehouse_root: str | None =
 def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     return loads.refresh_warehouse(_warehouse(spark, source_dir, warehouse_root), source_dir)
 
+
+
+# --- streaming jobs (run until caught up with the files present, then read the result) --------
+
+
+def _stream_locations(spark: SparkSession, source_dir: str, job: str, warehouse_root: str | None) -> tuple[str, str]:
+    """(output folder, checkpoint folder) of one streaming job; both stable across restarts."""
+    wh = _warehouse(spark, source_dir, warehouse_root)
+    tag = hashlib.sha1(wh.root.encode()).hexdigest()[:12]
+    checkpoint = f"{checkpoint_root(spark).rstrip('/')}/starmart-streams/{tag}/{job}"
+    return f"{wh.root}/streams/{job}", checkpoint
+
+
+def stream_ingest_sales(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out, ckpt = _stream_locations(spark, source_dir, "ingest_sales", warehouse_root)
+    stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
+    stream_jobs.ingest_sales(stream, f"{out}/bronze", f"{out}/quarantine", ckpt).awaitTermination()
+    return stream_jobs.read_appended(spark, f"{out}/bronze", BRONZE["crm_sales_details"])
+
+
+def stream_silver_sales(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out, ckpt = _stream_locations(spark, source_dir, "silver_sales", warehouse_root)
+    stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
+    stream_jobs.clean_sales(stream, f"{out}/silver", f"{out}/quarantine", ckpt).awaitTermination()
+    return stream_jobs.read_appended(spark, f"{out}/silver", SILVER["crm_sales_details"])
+
+
+def stream_fact_sales(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out, ckpt = _stream_locations(spark, source_dir, "fact_sales", warehouse_root)
+    stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
+    dims = star(spark, source_dir)
+    stream_jobs.append_fact(stream, dims, f"{out}/fact", f"{out}/quarantine", ckpt).awaitTermination()
+    return stream_jobs.read_appended(spark, f"{out}/fact", GOLD["fact_sales"])
+
+
+def stream_customer_upsert(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out, ckpt = _stream_locations(spark, source_dir, "customer_upsert", warehouse_root)
+    stream = stream_jobs.extract_stream(spark, source_dir, "crm_cust_info", max_files_per_trigger)
+    stream_jobs.upsert_customers(stream, f"{out}/customers", ckpt).awaitTermination()
+    return stream_jobs.read_customers(spark, f"{out}/customers")
+
+
+def stream_monthly_sales(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out, ckpt = _stream_locations(spark, source_dir, "monthly_sales", warehouse_root)
+    stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
+    dims = star(spark, source_dir)
+    stream_jobs.monthly_sales(stream, dims, f"{out}/pairs", f"{out}/results", ckpt).awaitTermination()
+    try:
+        results = spark.read.parquet(f"{out}/results")
+    except AnalysisException:
+        return spark.createDataFrame([], "order_date date, total_sales bigint, total_customers bigint, total_quantity bigint")
+    return results.select("order_date", "total_sales", "total_customers", "total_quantity").orderBy("order_date")
+
+
+def stream_category_revenue(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out, ckpt = _stream_locations(spark, source_dir, "category_revenue", warehouse_root)
+    stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
+    dims = star(spark, source_dir)
+    stream_jobs.category_revenue(stream, dims, f"{out}/results", ckpt).awaitTermination()
+    try:
+        return spark.read.parquet(f"{out}/results")
+    except AnalysisException:
+        return spark.createDataFrame([], "category string, total_revenue bigint")
