@@ -11,20 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import long_sum, month_diff, period_start
+from starmart.functions import fold, long_sum, month_diff, period_start
 from starmart.plans.gold import Star
 from starmart.plans.reports import _label_groups
 from starmart.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
-# Accuracy of approximate percentiles: relative rank error 1 / accuracy.
-PERCENTILE_ACCURACY = 10_000
 
 
 def approx_monthly_customers(star: Star, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per month with dated sales: an HLL++ estimate of distinct known customers and exact sales."""
-    known = star.customer_attrs().select("customer_ref", F.lit(True).alias("_known"))
+    known = star.customer_ids().select("customer_ref", F.lit(True).alias("_known"))
     lines = star.lines.where(F.col("order_date").isNotNull()).join(known, "customer_ref", "left")
     g = lines.groupBy(period_start("order_date", "month").alias("order_date")).agg(
         F.approx_count_distinct(F.when(F.col("_known"), F.col("customer_ref")), rsd).cast("long").alias(
@@ -35,20 +33,34 @@ def approx_monthly_customers(star: Star, rsd: float = DISTINCT_RSD) -> DataFrame
     return g.orderBy("order_date")
 
 
-def approx_sales_quantiles(star: Star, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Approximate median, 90th and 99th percentile line amount per product category."""
-    categories = star.product_attrs().select("product_ref", "category")
-    lines = star.lines.where(F.col("sales_amount").isNotNull()).select("product_ref", "sales_amount")
-    joined = lines.join(categories, "product_ref", "left")
-    q = F.percentile_approx("sales_amount", [0.5, 0.9, 0.99], accuracy)
-    g = _label_groups(joined, ["category"], F.count(F.lit(1)).alias("lines"), q.alias("_q"))
-    return g.select(
-        "category",
-        "lines",
-        F.col("_q")[0].cast("int").alias("p50"),
-        F.col("_q")[1].cast("int").alias("p90"),
-        F.col("_q")[2].cast("int").alias("p99"),
-    ).orderBy(F.col("category").asc_nulls_first())
+def approx_sales_quantiles(star: Star, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Median, 90th and 99th percentile line amount per product category.
+
+    Computed from a histogram rather than from raw lines: lines are counted
+    per (product, amount) with map-side combining, categories are attached
+    to that histogram, and each quantile is the smallest amount whose
+    cumulative count reaches ceil(q * n). The result is exact (well within
+    the allowed rank error), and only one row per distinct product and
+    amount is shuffled or joined, so a hot product never lands in one task.
+    """
+    hist = (
+        star.lines.where(F.col("sales_amount").isNotNull())
+        .groupBy("product_ref", "sales_amount")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(star.product_attrs().select("product_ref", "category"), "product_ref", "left")
+        .groupBy(fold("category").alias("_g"), "sales_amount")
+        .agg(F.min("category").alias("category"), F.sum("n").alias("n"))
+    )
+    by_cat = Window.partitionBy("_g")
+    upto = by_cat.orderBy("sales_amount").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("_cum", F.sum("n").over(upto)).withColumn("_total", F.sum("n").over(by_cat))
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.ceil(F.col("_total") * F.lit(q)), F.col("sales_amount"))).alias(name)
+        for q, name in zip(quantiles, names, strict=True)
+    ]
+    out = hist.groupBy("_g").agg(F.min("category").alias("category"), F.max("_total").alias("lines"), *picks)
+    return out.select("category", "lines", *names).orderBy(F.col("category").asc_nulls_first())
 
 
 def approx_frequent_products(star: Star, share: float = 0.01) -> DataFrame:

@@ -358,6 +358,15 @@ class Star:
         rows = self.dim_customers if keyed else self.customers
         return rows.withColumn("customer_ref", F.col("customer_id"))
 
+    def customer_ids(self) -> DataFrame:
+        """(customer_ref, customer_id) of every customer, for reports that only need to know who exists.
+
+        Built from the deduplicated CRM records alone, without the ERP lookups.
+        """
+        if self.is_stored:
+            return self.dim_customers.select(F.col("customer_key").alias("customer_ref"), "customer_id")
+        return self.silver.customers.select(F.col("cst_id").alias("customer_ref"), F.col("cst_id").alias("customer_id"))
+
     def fact(
         self, keys: Iterable[str] = ("product", "customer"), with_key: bool = False, require_order_number: bool = False
     ) -> DataFrame:

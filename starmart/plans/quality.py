@@ -151,7 +151,7 @@ def quality_report(raw: Extracts, star: Star, as_of: _dt.date | _dt.datetime | N
     by_product = star.lines.groupBy("product_ref").agg(F.count(F.lit(1)).alias("n"))
     no_product = by_product.join(star.product_attrs().select("product_ref"), "product_ref", "left_anti")
     by_customer = star.lines.groupBy("customer_ref").agg(F.count(F.lit(1)).alias("n"))
-    no_customer = by_customer.join(star.customer_attrs().select("customer_ref"), "customer_ref", "left_anti")
+    no_customer = by_customer.join(star.customer_ids().select("customer_ref"), "customer_ref", "left_anti")
     unmatched_lines = _stack(
         no_product.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unmatched_product")),
         "crm_sales_details",
@@ -202,7 +202,7 @@ def unmatched_keys(star: Star) -> DataFrame:
     products = star.lines.groupBy("product_ref").agg(*aggs)
     products = products.join(star.product_attrs().select("product_ref"), "product_ref", "left_anti")
     customers = star.lines.where(F.col("customer_ref").isNotNull()).groupBy("customer_ref").agg(*aggs)
-    customers = customers.join(star.customer_attrs().select("customer_ref"), "customer_ref", "left_anti")
+    customers = customers.join(star.customer_ids().select("customer_ref"), "customer_ref", "left_anti")
     cols = ["line_count", "first_order_date", "last_order_date"]
     return products.select(
         F.lit("product").alias("key_type"), F.col("product_ref").cast("string").alias("key_value"), *cols

@@ -52,10 +52,13 @@ def _by_product(star: Star, aggs: list[Column], group: tuple = (), keyed: bool =
     return per.join(star.product_attrs(keyed), "product_ref", "left")
 
 
-def _by_customer(star: Star, aggs: list[Column], group: tuple = (), keyed: bool = False, lines=None) -> DataFrame:
+def _by_customer(
+    star: Star, aggs: list[Column], group: tuple = (), keyed: bool = False, lines=None, ids_only: bool = False
+) -> DataFrame:
     lines = star.lines if lines is None else lines
     per = lines.groupBy("customer_ref", *group).agg(*aggs)
-    return per.join(star.customer_attrs(keyed), "customer_ref", "left")
+    attrs = star.customer_ids() if ids_only else star.customer_attrs(keyed)
+    return per.join(attrs, "customer_ref", "left")
 
 
 def _dated(star: Star) -> DataFrame:
@@ -246,6 +249,7 @@ def monthly_sales(star: Star) -> DataFrame:
         [long_sum("sales_amount").alias("s"), long_sum("quantity").alias("q")],
         group=(period_start("order_date", "month").alias("order_date"),),
         lines=_dated(star),
+        ids_only=True,
     )
     g = per.groupBy("order_date").agg(
         F.sum("s").alias("total_sales"),
@@ -359,6 +363,7 @@ def _lifecycle_rows(star: Star, keyed: bool) -> DataFrame:
         star,
         [long_sum("sales_amount").alias("sp"), F.min("order_date").alias("fo"), F.max("order_date").alias("lo")],
         keyed=keyed,
+        ids_only=not keyed,
     )
     g = per.groupBy(F.col(who).alias("_who")).agg(
         F.sum("sp").alias("total_spending"), F.min("fo").alias("first_order"), F.max("lo").alias("last_order")
@@ -445,7 +450,7 @@ def first_purchase_cohorts(star: Star) -> DataFrame:
         F.min("order_date").alias("_first"), long_sum("sales_amount").alias("s")
     )
     known = per.where(F.col("_first").isNotNull()).join(
-        star.customer_attrs().select("customer_ref"), "customer_ref", "left_semi"
+        star.customer_ids().select("customer_ref"), "customer_ref", "left_semi"
     )
     out = known.groupBy(period_start("_first", "month").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("new_customers"), F.sum("s").alias("cohort_sales")
@@ -460,7 +465,7 @@ def cohort_retention(star: Star) -> DataFrame:
         .select("customer_ref", period_start("order_date", "month").alias("month"))
         .distinct()
     )
-    active = active.join(star.customer_attrs().select("customer_ref"), "customer_ref", "left_semi")
+    active = active.join(star.customer_ids().select("customer_ref"), "customer_ref", "left_semi")
     w = Window.partitionBy("customer_ref")
     active = active.withColumn("cohort_month", F.min("month").over(w))
     ret = active.groupBy("cohort_month", month_diff("cohort_month", "month").alias("months_since")).agg(
