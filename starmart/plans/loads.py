@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import char_length, fold, impossible_int_date
@@ -32,6 +32,8 @@ from starmart.sources.warehouse import Warehouse
 # Rows of one extract that may be set aside before its load fails.
 MAX_SET_ASIDE = 10
 QUARANTINE = "quarantine"
+# Staging table of a gold load's fact, replaced by every load.
+STAGED_FACT = "staged_fact_sales"
 
 
 class LoadRejected(RuntimeError):
@@ -116,62 +118,82 @@ def dimension_violations(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def fact_violations(star: Star, fact: DataFrame) -> dict[str, DataFrame]:
-    """Checks of the fact against already checked dimensions; each DataFrame must be empty.
-
-    Sales keys are assigned in disjoint per-partition ranges, so one pass
-    showing that no key is NULL and that the largest key equals the row
-    count with the smallest at 1 proves them to be exactly 1..N, without a
-    shuffle of every key.
-    """
-    width = char_length(F.col("order_number"))
-    stats = fact.agg(
+def fact_statistics() -> list:
+    """Aggregates observed while the fact is staged: row count, key range, NULL and over-wide order numbers."""
+    return [
         F.count(F.lit(1)).alias("rows"),
         F.count("sales_key").alias("keyed"),
         F.min("sales_key").alias("lo"),
         F.max("sales_key").alias("hi"),
         F.count_if(F.col("order_number").isNull()).alias("null_order_numbers"),
-        F.count_if(width > TEXT_WIDTH).alias("wide_order_numbers"),
-    )
-    keys_ok = (F.col("rows") == 0) | (
-        (F.col("keyed") == F.col("rows")) & (F.col("lo") == 1) & (F.col("hi") == F.col("rows"))
-    )
+        F.count_if(char_length(F.col("order_number")) > TEXT_WIDTH).alias("wide_order_numbers"),
+    ]
+
+
+def fact_problems(stats: dict) -> list[str]:
+    """Violations shown by the staged fact's statistics.
+
+    Sales keys are assigned in disjoint per-partition ranges, so no NULL key,
+    a smallest key of 1 and a largest key equal to the row count prove them
+    to be exactly 1..N, without a shuffle of every key.
+    """
+    problems = []
+    rows = stats["rows"]
+    if rows and not (stats["keyed"] == rows and stats["lo"] == 1 and stats["hi"] == rows):
+        problems.append(f"sales keys are not 1..{rows}: {stats}")
+    if stats["null_order_numbers"]:
+        problems.append(f"{stats['null_order_numbers']} fact rows without an order number")
+    if stats["wide_order_numbers"]:
+        problems.append(f"{stats['wide_order_numbers']} order numbers wider than {TEXT_WIDTH} characters")
+    return problems
+
+
+def fact_violations(star: Star, fact: DataFrame) -> dict[str, DataFrame]:
+    """Foreign-key checks of a fact against its dimensions; each DataFrame must be empty."""
     return {
-        "fact keys and columns": stats.where(
-            ~keys_ok | (F.col("null_order_numbers") > 0) | (F.col("wide_order_numbers") > 0)
-        ),
         "foreign keys": check_foreign_key(fact, "product_key", star.dim_products, "product_key", "product_key").unionByName(
             check_foreign_key(fact, "customer_key", star.dim_customers, "customer_key", "customer_key")
         ),
     }
 
 
-def _reject_if_any(checks: dict[str, DataFrame]) -> None:
-    problems = []
+def _reject_if_any(checks: dict[str, DataFrame], sample: int = 20) -> None:
+    """Evaluates all checks in one job and rejects the load if any returns a row."""
+    found = None
     for check, df in checks.items():
-        sample = df.limit(5).collect()
-        if sample:
-            problems.append(f"{check}: {[tuple(r) for r in sample]}")
+        rows = df.select(F.lit(check).alias("check"), F.to_json(F.struct(*df.columns)).alias("detail"))
+        found = rows if found is None else found.unionByName(rows)
+    problems = found.limit(sample).collect()
     if problems:
-        raise LoadRejected("gold load rejected; " + "; ".join(problems))
+        raise LoadRejected("gold load rejected; " + "; ".join(f"{r['check']}: {r['detail']}" for r in problems))
 
 
 def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> DataFrame:
     """Builds the star from silver, checks it, then replaces the three gold tables.
 
     The dimensions are built without the in-plan guards so that every
-    violation is reported by name. Dimensions are checked first (so the fact
-    lookups cannot fan out), then the fact; any violation rejects the load
-    and leaves all three previous gold tables intact.
+    violation is reported by name, and checked first (so the fact lookups
+    cannot fan out). The fact is computed once into a staging table; its
+    key, NULL and width statistics are observed during that write, its
+    foreign keys are checked on the staged key columns, and the staged rows
+    are what gets published. Any violation rejects the load and leaves all three
+    previous gold tables intact.
     """
     spark = warehouse.spark
+    stamp = F.lit(load_time or _dt.datetime.now()).cast("timestamp_ntz")
     silver = Silver.from_tables(read_layer(warehouse, "silver"))
     star = Star(silver, validate=False)
     _reject_if_any(dimension_violations(star))
-    fact = star.fact(with_key=True)
-    _reject_if_any(fact_violations(star, fact))
-    stamp = F.lit(load_time or _dt.datetime.now()).cast("timestamp_ntz")
-    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": fact}
+    staging = warehouse.path("gold", STAGED_FACT)
+    observed = Observation("staged_fact")
+    fact = star.fact(with_key=True).withColumn("dwh_create_date", stamp).select(*GOLD["fact_sales"].names)
+    fact.observe(observed, *fact_statistics()).write.mode("overwrite").parquet(staging)
+    problems = fact_problems(observed.get)
+    if problems:
+        raise LoadRejected("gold load rejected; " + "; ".join(problems))
+    staged = spark.read.parquet(staging)
+    _reject_if_any(fact_violations(star, staged))
+    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": staged}
     rows = []
     for name, df in tables.items():
         started = time.perf_counter()

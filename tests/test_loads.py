@@ -144,3 +144,18 @@ def test_csv_extracts_load_with_corrupt_rows_set_aside(spark, tmp_path):
     loads.load_silver(wh, as_of=dt.datetime(2025, 1, 1))
     gold = {r["table_name"]: r["row_count"] for r in loads.load_gold(wh).collect()}
     assert gold == {"dim_customers": 2, "dim_products": 1, "fact_sales": 2}
+
+
+def test_missing_order_number_rejects_gold_and_keeps_previous_fact(spark, sf_small, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    loads.refresh_warehouse(wh, sf_small)
+    before = table_rows(wh, "gold", "fact_sales", drop=("dwh_create_date",))
+    sales = spark.read.parquet(f"{sf_small}/crm_sales_details.parquet")
+    # A made-up line without an order number.
+    bad = spark.createDataFrame([(None, "X", 1, 20230101, 20230105, 20230110, 10, 1, 10)], BRONZE["crm_sales_details"])
+    src = copy_extracts(spark, sf_small, tmp_path / "src", {"crm_sales_details": sales.unionByName(bad)})
+    loads.load_bronze(wh, src)
+    loads.load_silver(wh)
+    with pytest.raises(LoadRejected, match="without an order number"):
+        loads.load_gold(wh)
+    assert table_rows(wh, "gold", "fact_sales", drop=("dwh_create_date",)) == before
