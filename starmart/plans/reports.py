@@ -591,3 +591,49 @@ def sales_detail(star: Star) -> DataFrame:
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows of a table, for eyeballing a load."""
     return df.limit(n)
+
+
+# --- purchase behaviour --------------------------------------------------------------------------
+
+
+def basket_size_distribution(star: Star) -> DataFrame:
+    """Orders by their number of lines and of distinct products, with their sales.
+
+    One row per (line_count, distinct_products) that some order has: orders =
+    how many orders have that shape; total_sales = their summed amounts.
+    Lines without an order number are left out.
+    """
+    per_order = (
+        star.lines.where(F.col("order_number").isNotNull())
+        .groupBy("order_number")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.count_distinct("product_ref").cast("long").alias("distinct_products"),
+            long_sum("sales_amount").alias("s"),
+        )
+    )
+    out = per_order.groupBy("line_count", "distinct_products").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("s").alias("total_sales")
+    )
+    return out.orderBy("line_count", "distinct_products")
+
+
+def repeat_purchase_rate(star: Star, months_ahead: int = 3) -> DataFrame:
+    """Per month: known buyers, how many buy again within the next ``months_ahead`` months, and the share.
+
+    A customer's active months come from dated lines; the next active month
+    is found with a window over that customer's (at most one per month) rows.
+    """
+    active = (
+        star.lines.where(F.col("customer_ref").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_ref", period_start("order_date", "month").alias("order_month"))
+        .distinct()
+        .join(star.customer_ids().select("customer_ref"), "customer_ref", "left_semi")
+    )
+    nxt = F.lead("order_month").over(Window.partitionBy("customer_ref").orderBy("order_month"))
+    active = active.withColumn("_gap", month_diff(F.col("order_month"), nxt))
+    out = active.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("buyers"),
+        F.count_if(F.col("_gap") <= months_ahead).alias("repeat_buyers"),
+    )
+    return out.withColumn("repeat_rate", percent("repeat_buyers", "buyers")).orderBy("order_month")

@@ -437,3 +437,14 @@ def stream_category_revenue(
         return spark.read.parquet(f"{out}/results")
     except AnalysisException:
         return spark.createDataFrame([], "category string, total_revenue bigint")
+
+
+# --- purchase behaviour ----------------------------------------------------------------------------
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(star(spark, source_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeat_purchase_rate(star(spark, source_dir))
