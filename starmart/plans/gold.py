@@ -159,19 +159,23 @@ FAN_OUT_STRIDE = 1 << 42
 KEY_MAP_ROW_BYTES = 64
 
 
-def broadcast_limit_rows(spark) -> int:
-    """Largest key map, in rows, that fits the session's broadcast threshold."""
+# Estimated bytes per row of a dimension's full attribute row in a broadcast hash table.
+ATTRIBUTE_ROW_BYTES = 256
+
+
+def broadcast_limit_rows(spark, row_bytes: int = KEY_MAP_ROW_BYTES) -> int:
+    """Largest table, in rows of ``row_bytes``, that fits the session's broadcast threshold."""
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
     try:
         limit = int(str(threshold).lower().rstrip("b"))
     except ValueError:
         limit = 10 * 1024 * 1024
-    return max(limit, 0) // KEY_MAP_ROW_BYTES
+    return max(limit, 0) // row_bytes
 
 
-def sized_broadcast(df: DataFrame, rows: int | None) -> DataFrame:
+def sized_broadcast(df: DataFrame, rows: int | None, row_bytes: int = KEY_MAP_ROW_BYTES) -> DataFrame:
     """Marks ``df`` for broadcast when its known row count fits the threshold; else leaves it to a shuffle join."""
-    if rows is not None and rows <= broadcast_limit_rows(df.sparkSession):
+    if rows is not None and rows <= broadcast_limit_rows(df.sparkSession, row_bytes):
         return F.broadcast(df)
     return df
 

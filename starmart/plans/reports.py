@@ -31,7 +31,7 @@ from starmart.functions import (
     year_diff,
 )
 from starmart.operators import running_int_mean, running_total, share_of_total, top_k, top_k_per_group
-from starmart.plans.gold import Star
+from starmart.plans.gold import ATTRIBUTE_ROW_BYTES, Star, sized_broadcast
 
 # Customer segments: lifespan in months and spending threshold.
 SEGMENT_MONTHS = 12
@@ -558,6 +558,8 @@ def sales_detail(star: Star) -> DataFrame:
         "product_line",
         "cost",
     )
+    customers = sized_broadcast(customers, star.dim_rows("customers"), ATTRIBUTE_ROW_BYTES)
+    products = sized_broadcast(products, star.dim_rows("products"), ATTRIBUTE_ROW_BYTES)
     out = star.lines.join(customers, "customer_ref", "left").join(products, "product_ref", "left")
     return out.select(
         "order_number",
