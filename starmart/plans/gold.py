@@ -109,8 +109,10 @@ def product_rows(silver: Silver, validate: bool = True, load_time: _dt.datetime
     """Product dimension rows without keys: the open version of each raw key.
 
     Category data matches when cat_id equals the lookup id, ignoring case and
-    trailing spaces. With ``validate`` a NULL or repeated product number
-    (case and trailing spaces ignored) fails the job.
+    trailing spaces. With ``validate`` a repeated product number (case and
+    trailing spaces ignored) fails the job, since it would fan out every
+    lookup. A NULL product number matches no sales line, so reports tolerate
+    it; the dimension table itself rejects it (``Star.dim_products_table``).
     """
     cats = silver.categories.select(fold("id").alias("_ck"), "cat", "subcat", "maintenance")
     current = silver.products.where(F.col("prd_end_dt").isNull())
@@ -119,8 +121,8 @@ def product_rows(silver: Silver, validate: bool = True, load_time: _dt.datetime
         per_number = F.count(F.lit(1)).over(Window.partitionBy(fold("prd_key")))
         joined = require(
             joined.withColumn("_pn", per_number),
-            F.col("prd_key").isNotNull() & (F.col("_pn") == 1),
-            "dim_products: product_number is NULL or not unique",
+            F.col("prd_key").isNull() | (F.col("_pn") == 1),
+            "dim_products: product_number is not unique",
         )
     stamp = load_stamp(load_time) if load_time else F.col("dwh_create_date")
     return joined.select(
@@ -396,6 +398,16 @@ class Star:
             self._dim_rows[which] = dim.count()
         return self._dim_rows[which]
 
+    def dim_products_table(self) -> DataFrame:
+        """The product dimension as the gold load writes it: product numbers must be present."""
+        dim = self.dim_products
+        if self.validate:
+            dim = require(dim, F.col("product_number").isNotNull(), "dim_products: product_number is NULL")
+        return dim
+
     def fact_sales(self) -> DataFrame:
-        """The complete fact table as the gold load writes it."""
+        """The complete fact table as the gold load writes it, over dimensions that pass their checks."""
+        if self.validate and not self.is_stored:
+            if not self.dim_products.where(F.col("product_number").isNull()).isEmpty():
+                raise ValueError("dim_products: product_number is NULL")
         return self.fact(with_key=True, require_order_number=self.validate)

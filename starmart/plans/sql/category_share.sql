@@ -1,7 +1,7 @@
 -- Sales per category, the grand total and each category's percentage.
 , per_category AS (
     SELECT min(p.category) AS category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
-    FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+    FROM fact_product_lines f LEFT JOIN dim_products p ON f.product_key = p.product_key
     GROUP BY upper(rtrim(p.category))
 ), with_total AS (
     SELECT *, CAST(sum(total_sales) OVER () AS BIGINT) AS overall_sales FROM per_category

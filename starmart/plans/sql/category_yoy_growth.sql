@@ -2,7 +2,7 @@
 , yearly AS (
     SELECT upper(rtrim(p.category)) AS ck, min(p.category) AS category, CAST(year(f.order_date) AS INTEGER) AS order_year,
            CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
-    FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+    FROM fact_product_lines f LEFT JOIN dim_products p ON f.product_key = p.product_key
     WHERE f.order_date IS NOT NULL
     GROUP BY upper(rtrim(p.category)), year(f.order_date)
 )

@@ -1,8 +1,8 @@
 -- Customers per segment; the NULL customer counts 0.
 , per_customer AS (
-    SELECT customer_key, CAST(sum(sales_amount) AS BIGINT) AS total_spending,
+    SELECT known_customer, CAST(sum(sales_amount) AS BIGINT) AS total_spending,
            min(order_date) AS first_order, max(order_date) AS last_order
-    FROM fact_sales GROUP BY customer_key
+    FROM fact_customer_lines GROUP BY known_customer
 ), lifecycle AS (
     SELECT *, CAST((year(last_order) - year(first_order)) * 12 + month(last_order) - month(first_order) AS INTEGER) AS lifespan
     FROM per_customer
@@ -12,4 +12,4 @@
                    ELSE 'New' END AS customer_segment
     FROM lifecycle
 )
-SELECT customer_segment, count(customer_key) AS total_customers FROM segmented GROUP BY customer_segment
+SELECT customer_segment, count(known_customer) AS total_customers FROM segmented GROUP BY customer_segment

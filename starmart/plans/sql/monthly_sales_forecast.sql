@@ -1,7 +1,7 @@
 -- Least-squares line through monthly sales, six months ahead.
 , monthly AS (
     SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales_amount) AS y
-    FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+    FROM fact_lines WHERE order_date IS NOT NULL GROUP BY 1
 ), points AS (
     SELECT month, CAST(y AS DOUBLE) AS y,
            CAST((year(month) - year(min(month) OVER ())) * 12 + month(month) - month(min(month) OVER ()) AS DOUBLE) AS t

@@ -1,4 +1,4 @@
 -- First and last order date and the month boundaries between them.
 SELECT min(order_date) AS first_order_date, max(order_date) AS last_order_date,
        CAST((year(max(order_date)) - year(min(order_date))) * 12 + month(max(order_date)) - month(min(order_date)) AS INTEGER) AS order_range_months
-FROM fact_sales
+FROM fact_lines

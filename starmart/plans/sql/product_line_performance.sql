@@ -2,7 +2,7 @@
 , per_line AS (
     SELECT min(p.product_line) AS product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
            CAST(sum(f.quantity) AS BIGINT) AS total_quantity
-    FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+    FROM fact_product_lines f LEFT JOIN dim_products p ON f.product_key = p.product_key
     GROUP BY upper(rtrim(p.product_line))
 ), with_total AS (
     SELECT *, CAST(sum(total_sales) OVER () AS BIGINT) AS overall_sales FROM per_line

@@ -2,7 +2,7 @@
 , per_sub AS (
     SELECT upper(rtrim(p.category)) AS ck, min(p.category) AS category, min(p.subcategory) AS subcategory,
            CAST(sum(f.sales_amount) AS BIGINT) AS total_sales
-    FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+    FROM fact_product_lines f LEFT JOIN dim_products p ON f.product_key = p.product_key
     GROUP BY upper(rtrim(p.category)), upper(rtrim(p.subcategory))
 ), with_total AS (
     SELECT *, CAST(sum(total_sales) OVER (PARTITION BY ck) AS BIGINT) AS category_sales FROM per_sub

@@ -86,7 +86,7 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star(spark, source_dir).dim_products
+    return star(spark, source_dir).dim_products_table()
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
