@@ -54,6 +54,10 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
+    def recreate_table(self, layer: str, table: str, schema) -> None:
+        """Replaces a table by an empty one with the declared schema."""
+        self.overwrite(layer, table, self.spark.createDataFrame([], schema))
+
     def overwrite(self, layer: str, table: str, df: DataFrame) -> int:
         """Replaces a table's rows with ``df`` and returns the number of rows written.
 

@@ -159,3 +159,14 @@ def test_missing_order_number_rejects_gold_and_keeps_previous_fact(spark, sf_sma
     with pytest.raises(LoadRejected, match="without an order number"):
         loads.load_gold(wh)
     assert table_rows(wh, "gold", "fact_sales", drop=("dwh_create_date",)) == before
+
+
+def test_recreate_table_leaves_an_empty_table_with_the_declared_schema(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_layers()
+    wh.overwrite("gold", "dim_products", spark.createDataFrame([(1,)], "product_key bigint"))
+    from starmart.schemas import GOLD
+
+    wh.recreate_table("gold", "dim_products", GOLD["dim_products"])
+    df = wh.read("gold", "dim_products")
+    assert df.count() == 0 and df.schema.names == GOLD["dim_products"].names
