@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions import fold, long_sum, month_diff, period_start
 from starmart.plans.gold import Star
-from starmart.plans.reports import _label_groups
 from starmart.session import checkpoint_root
 
 # Relative standard deviation of the distinct-count sketch (1%).

@@ -50,19 +50,6 @@ PRODUCT_COLUMNS = [
     "start_date",
     "dwh_create_date",
 ]
-FACT_COLUMNS = [
-    "order_number",
-    "product_key",
-    "customer_key",
-    "order_date",
-    "shipping_date",
-    "due_date",
-    "sales_amount",
-    "quantity",
-    "price",
-    "dwh_create_date",
-]
-
 
 def customer_rows(silver: Silver, validate: bool = True, load_time: _dt.datetime | None = None) -> DataFrame:
     """Customer dimension rows without keys.

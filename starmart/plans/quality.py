@@ -32,7 +32,7 @@ from starmart.operators import (
 )
 from starmart.plans.gold import Star
 from starmart.plans.silver import EARLIEST_BIRTHDATE
-from starmart.schemas import BRONZE, GOLD, TEXT_WIDTH, text_columns
+from starmart.schemas import BRONZE, TEXT_WIDTH, text_columns
 from starmart.sources.extracts import Extracts
 
 SALES_DATE_COLUMNS = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
@@ -81,16 +81,6 @@ def check_foreign_keys(star: Star) -> DataFrame:
     )
 
 
-def check_gold_widths(star: Star) -> DataFrame:
-    """Text values of the star longer than the declared width."""
-    out = None
-    for name, df in (("dim_customers", star.customers), ("dim_products", star.products), ("fact_sales", star.lines)):
-        cols = [c for c in text_columns(GOLD[name]) if c in df.columns]
-        part = check_max_length(df, cols, name, TEXT_WIDTH)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def check_text_widths(raw: Extracts) -> DataFrame:
     """Per extract and text column: values longer than the declared width and the longest."""
     out = None
