@@ -28,5 +28,10 @@ def reference_sql(name: str) -> str:
     return "WITH\n" + _read("star").strip() + "\n" + body
 
 
+def star_sql(select: str) -> str:
+    """A DuckDB query over the star CTEs, e.g. ``star_sql("SELECT * FROM dim_products")``."""
+    return "WITH\n" + _read("star").strip() + "\n" + select
+
+
 def all_reference_sql() -> dict[str, str]:
     return {name: reference_sql(name) for name in report_names()}
