@@ -119,7 +119,9 @@ def customer_age_range(star: Star, as_of: _dt.date | _dt.datetime | str | None =
 def key_metrics(star: Star) -> DataFrame:
     """Six headline measures as (measure_name, measure_value) rows.
 
-    Each table is scanned once: one aggregation per table, unpivoted.
+    Each table is scanned once: one aggregation per table, unpivoted. The
+    customer count needs only the deduplicated CRM records (one dimension
+    row each), not the ERP lookups.
     """
     fact = star.lines.agg(
         long_sum("sales_amount").alias("Total Sales"),
@@ -128,7 +130,7 @@ def key_metrics(star: Star) -> DataFrame:
         F.count_distinct("order_number").cast("long").alias("Total Orders"),
     )
     products = star.products.agg(F.count_distinct(fold("product_name")).cast("long").alias("Total Products"))
-    customers = star.customers.agg(F.count(F.lit(1)).cast("long").alias("Total Customers"))
+    customers = star.customer_ids().agg(F.count(F.lit(1)).cast("long").alias("Total Customers"))
 
     def stack(df: DataFrame) -> DataFrame:
         return df.unpivot([], df.columns, "measure_name", "measure_value").select(
