@@ -16,6 +16,7 @@ from starmart.operators.windows import (
     running_int_mean,
     running_total,
     share_of_total,
+    stack_measures,
     top_k,
     top_k_per_group,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "running_int_mean",
     "running_total",
     "share_of_total",
+    "stack_measures",
     "top_k",
     "top_k_per_group",
 ]

@@ -73,3 +73,18 @@ def top_k_per_group(
         F.col(value_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in tiebreak]
     )
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)
+
+
+def stack_measures(frames: Sequence[DataFrame], name_col: str, value_col: str, value_type: str = "long") -> DataFrame:
+    """Stacks one-row aggregates into (name, value) rows, one per column.
+
+    Each input is a single-row aggregation (one scan of its table); the
+    column names become the measure names.
+    """
+    out = None
+    for df in frames:
+        rows = df.unpivot([], df.columns, name_col, value_col).select(
+            name_col, F.col(value_col).cast(value_type).alias(value_col)
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -30,7 +30,14 @@ from starmart.functions import (
     period_start,
     year_diff,
 )
-from starmart.operators import running_int_mean, running_total, share_of_total, top_k, top_k_per_group
+from starmart.operators import (
+    running_int_mean,
+    running_total,
+    share_of_total,
+    stack_measures,
+    top_k,
+    top_k_per_group,
+)
 from starmart.plans.gold import ATTRIBUTE_ROW_BYTES, Star, sized_broadcast
 
 # Customer segments: lifespan in months and spending threshold.
@@ -131,13 +138,7 @@ def key_metrics(star: Star) -> DataFrame:
     )
     products = star.products.agg(F.count_distinct(fold("product_name")).cast("long").alias("Total Products"))
     customers = star.customer_ids().agg(F.count(F.lit(1)).cast("long").alias("Total Customers"))
-
-    def stack(df: DataFrame) -> DataFrame:
-        return df.unpivot([], df.columns, "measure_name", "measure_value").select(
-            "measure_name", F.col("measure_value").cast("long").alias("measure_value")
-        )
-
-    return stack(fact).unionByName(stack(products)).unionByName(stack(customers))
+    return stack_measures([fact, products, customers], "measure_name", "measure_value")
 
 
 def products_by_category(star: Star) -> DataFrame:
