@@ -25,6 +25,7 @@ from starmart.functions import (
     int_div,
     int_mean,
     long_sum,
+    min_spelling,
     month_diff,
     percent,
     period_start,
@@ -48,7 +49,7 @@ SEGMENT_SPEND = 5000
 def _label_groups(df: DataFrame, labels: list[str], *aggs: Column) -> DataFrame:
     """Groups by labels compared ignoring case and trailing spaces; shows the smallest spelling."""
     keys = [fold(c).alias(f"_g{i}") for i, c in enumerate(labels)]
-    shown = [F.min(c).alias(c) for c in labels]
+    shown = [min_spelling(c).alias(c) for c in labels]
     out = df.groupBy(*keys).agg(*shown, *aggs)
     return out.drop(*[f"_g{i}" for i in range(len(labels))])
 

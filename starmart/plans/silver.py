@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import (
+    as_date,
     category_id,
     country_name,
     crm_gender,
@@ -83,7 +84,7 @@ def silver_products(
         trim_spaces("prd_nm").alias("prd_nm"),
         F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
         product_line("prd_line").alias("prd_line"),
-        start.cast("date").alias("prd_start_dt"),
+        as_date(start).alias("prd_start_dt"),
         end.alias("prd_end_dt"),
         load_stamp(load_time),
     ]
