@@ -9,7 +9,7 @@ from starmart.operators.checks import (
     require,
     row_too_wide,
 )
-from starmart.operators.keys import assign_ordered_keys, assign_scan_keys
+from starmart.operators.keys import assign_ordered_keys, assign_scan_keys, dense_keys_of
 from starmart.operators.windows import (
     keep_latest,
     next_start_minus_one,
@@ -29,6 +29,7 @@ __all__ = [
     "check_not_null",
     "check_primary_key",
     "check_unique",
+    "dense_keys_of",
     "keep_latest",
     "next_start_minus_one",
     "require",

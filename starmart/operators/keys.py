@@ -64,3 +64,34 @@ def assign_scan_keys(df: DataFrame, key_name: str) -> DataFrame:
     """
     numbered = df.withColumn(_POS, F.monotonically_increasing_id())
     return _add_offsets(numbered, key_name, df.columns)
+
+
+def _before(col: Column, value) -> tuple[Column, Column]:
+    """(col sorts before value, col equals value) in ascending order with NULLs first."""
+    if value is None:
+        return F.lit(False), col.isNull()
+    return col.isNull() | (col < F.lit(value)), col.eqNullSafe(F.lit(value))
+
+
+def dense_keys_of(rows: DataFrame, order: Sequence[str], picked: Sequence[tuple]) -> list[int]:
+    """The keys ``assign_ordered_keys(rows, ..., order)`` would give the ``picked`` rows.
+
+    ``order`` names columns sorted ascending with NULLs first, forming a total
+    order; each picked tuple holds one row's values of those columns. A key
+    is 1 + the number of rows ordered before it, so a handful of keys cost one
+    aggregation over ``rows`` instead of a global sort. Meant for a bounded
+    number of picks (a top-k report).
+    """
+    if not picked:
+        return []
+    counts = []
+    for i, values in enumerate(picked):
+        cond, equal_so_far = None, F.lit(True)
+        for name, value in zip(order, values, strict=True):
+            before, equal = _before(F.col(name), value)
+            term = equal_so_far & before
+            cond = term if cond is None else cond | term
+            equal_so_far = equal_so_far & equal
+        counts.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_k{i}"))
+    row = rows.agg(*counts).first()
+    return [int(row[f"_k{i}"]) + 1 for i in range(len(picked))]

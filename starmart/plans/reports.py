@@ -18,6 +18,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions import (
     date_literal,
@@ -32,6 +33,7 @@ from starmart.functions import (
     year_diff,
 )
 from starmart.operators import (
+    dense_keys_of,
     running_int_mean,
     running_total,
     share_of_total,
@@ -419,12 +421,33 @@ def segment_revenue(star: Star, months: int = SEGMENT_MONTHS, spend: int = SEGME
 
 
 def top_customers(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the most revenue; lines without a customer pool into one NULL customer."""
-    per = _by_customer(star, [long_sum("sales_amount").alias("s")], keyed=True)
-    g = per.groupBy("customer_key").agg(F.sum("s").alias("total_revenue"))
-    best = top_k(g, k, "total_revenue", ["customer_key"])
-    names = star.dim_customers.select("customer_key", "first_name", "last_name")
-    out = F.broadcast(best).join(names, "customer_key", "left")
+    """The ``k`` customers with the most revenue; lines without a customer pool into one NULL customer.
+
+    Revenue is summed per customer id before anything is joined. Only the
+    ``k`` winners need surrogate keys, so on a star built from extracts their
+    keys are counted (1 + customers with a smaller id) in one aggregation
+    instead of keying the whole dimension.
+    """
+    spark = star.lines.sparkSession
+    if star.is_stored:
+        per = _by_customer(star, [long_sum("sales_amount").alias("s")], keyed=True)
+        g = per.groupBy("customer_key").agg(F.sum("s").alias("total_revenue"))
+        best = top_k(g, k, "total_revenue", ["customer_key"])
+        names = star.dim_customers.select("customer_key", "first_name", "last_name")
+        out = F.broadcast(best).join(names, "customer_key", "left")
+    else:
+        per = _by_customer(star, [long_sum("sales_amount").alias("s")], ids_only=True)
+        g = per.groupBy("customer_id").agg(F.sum("s").alias("total_revenue"))
+        winners = top_k(g, k, "total_revenue", ["customer_id"]).collect()
+        ids = [r["customer_id"] for r in winners]
+        known = [i for i in ids if i is not None]
+        keys = dict(zip(known, dense_keys_of(star.customer_ids(), ["customer_id"], [(i,) for i in known]), strict=True))
+        best = spark.createDataFrame(
+            [(r["customer_id"], keys.get(r["customer_id"]), r["total_revenue"]) for r in winners],
+            "customer_id bigint, customer_key bigint, total_revenue bigint",
+        )
+        names = star.customers.select("customer_id", "first_name", "last_name")
+        out = F.broadcast(best).join(names, "customer_id", "left")
     return out.select("customer_key", "first_name", "last_name", "total_revenue").orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()
     )
@@ -482,6 +505,9 @@ def cohort_retention(star: Star) -> DataFrame:
 # --- products ----------------------------------------------------------------------------
 
 
+PRODUCT_KEY_ORDER = ["start_date", "product_number", "product_id"]
+
+
 def _product_revenue(star: Star) -> DataFrame:
     per = _by_product(
         star, [long_sum("sales_amount").alias("total_revenue"), long_sum("quantity").alias("total_quantity")], keyed=True
@@ -489,9 +515,33 @@ def _product_revenue(star: Star) -> DataFrame:
     return per.where(F.col("product_key").isNotNull())
 
 
+def _key_picked_products(star: Star, picked: DataFrame) -> DataFrame:
+    """Adds product_key to a bounded set of product rows by counting the products ordered before each."""
+    rows = picked.collect()
+    order_values = [tuple(r[c] for c in PRODUCT_KEY_ORDER) for r in rows]
+    keys = dense_keys_of(star.products, PRODUCT_KEY_ORDER, order_values)
+    schema = T.StructType([*picked.schema.fields, T.StructField("product_key", T.LongType())])
+    return star.lines.sparkSession.createDataFrame([(*tuple(r), key) for r, key in zip(rows, keys, strict=True)], schema)
+
+
+def _unkeyed_product_revenue(star: Star) -> DataFrame:
+    per = _by_product(star, [long_sum("sales_amount").alias("total_revenue"), long_sum("quantity").alias("total_quantity")])
+    return per.where(F.col("product_number").isNotNull())
+
+
 def top_products(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` current products with the highest revenue."""
-    best = top_k(_product_revenue(star), k, "total_revenue", ["product_key"])
+    """The ``k`` current products with the highest revenue.
+
+    On a star built from extracts only the winners are keyed (by counting),
+    not the whole product dimension.
+    """
+    if star.is_stored:
+        best = top_k(_product_revenue(star), k, "total_revenue", ["product_key"])
+    else:
+        per = _unkeyed_product_revenue(star).select(
+            *PRODUCT_KEY_ORDER, "product_name", "category", "total_revenue", "total_quantity"
+        )
+        best = _key_picked_products(star, top_k(per, k, "total_revenue", PRODUCT_KEY_ORDER))
     return best.select("product_key", "product_name", "category", "total_revenue", "total_quantity").orderBy(
         F.col("total_revenue").desc_nulls_last(), "product_key"
     )
@@ -499,8 +549,15 @@ def top_products(star: Star, k: int = 10) -> DataFrame:
 
 def top_products_per_category(star: Star, k: int = 3) -> DataFrame:
     """The ``k`` products with the highest revenue within each category."""
-    per = _product_revenue(star).withColumn("_g", fold("category"))
-    best = top_k_per_group(per, k, ["_g"], "total_revenue", "rank_in_category", ["product_key"])
+    if star.is_stored:
+        per = _product_revenue(star).withColumn("_g", fold("category"))
+        best = top_k_per_group(per, k, ["_g"], "total_revenue", "rank_in_category", ["product_key"])
+    else:
+        per = _unkeyed_product_revenue(star).withColumn("_g", fold("category"))
+        ranked = top_k_per_group(per, k, ["_g"], "total_revenue", "rank_in_category", PRODUCT_KEY_ORDER)
+        best = _key_picked_products(
+            star, ranked.select(*PRODUCT_KEY_ORDER, "category", "product_name", "total_revenue", "rank_in_category")
+        )
     return best.select("category", "product_key", "product_name", "total_revenue", "rank_in_category").orderBy(
         F.col("category").asc_nulls_first(), "rank_in_category"
     )

@@ -46,3 +46,16 @@ def test_stack_measures(spark):
     b = spark.createDataFrame([(None,)], "z long")
     got = [tuple(r) for r in stack_measures([a, b], "name", "value").collect()]
     assert got == [("x", 1), ("y", 2), ("z", None)]
+
+
+def test_counted_keys_equal_sorted_keys_for_picked_rows(spark):
+    from starmart.operators import dense_keys_of
+
+    rng = random.Random(5)
+    rows = [(rng.choice([None, *range(6)]), rng.choice([None, "a", "b", "c"]), i) for i in range(500)]
+    df = spark.createDataFrame(rows, "a int, b string, id int").repartition(4)
+    order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    keyed = {r["id"]: r["k"] for r in assign_ordered_keys(df, "k", order).collect()}
+    picked = rng.sample(rows, 25)
+    got = dense_keys_of(df, ["a", "b", "id"], picked)
+    assert got == [keyed[p[2]] for p in picked]
