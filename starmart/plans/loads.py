@@ -15,14 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import char_length, fold, impossible_int_date
-from starmart.operators import (
-    check_foreign_key,
-    check_max_length,
-    check_not_null,
-    check_primary_key,
-    check_unique,
-    row_too_wide,
-)
+from starmart.operators import check_foreign_key, check_unique, row_too_wide
 from starmart.plans.gold import Star
 from starmart.plans.silver import Silver
 from starmart.schemas import AUDIT, BRONZE, EXTRACTS, GOLD, TEXT_WIDTH, text_columns
@@ -99,22 +92,47 @@ def load_silver(
     return _audit(spark, rows)
 
 
+def _dimension_stats(df: DataFrame, table: str, key: str, required: list[str], texts: list[str]) -> DataFrame:
+    """One aggregation over a keyed dimension; a row (with its statistics) only if something is wrong.
+
+    Keys are assigned in disjoint per-partition ranges, so no NULL key, a
+    smallest key of 1 and a largest equal to the row count prove 1..N.
+    """
+    aggs = [
+        F.count(F.lit(1)).alias("rows"),
+        F.count(key).alias("keyed"),
+        F.min(key).alias("lo"),
+        F.max(key).alias("hi"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required],
+        *[F.count_if(char_length(F.col(c)) > TEXT_WIDTH).alias(f"wide_{c}") for c in texts],
+    ]
+    stats = df.agg(*aggs)
+    keys_ok = (F.col("rows") == 0) | (
+        (F.col("keyed") == F.col("rows")) & (F.col("lo") == 1) & (F.col("hi") == F.col("rows"))
+    )
+    bad = ~keys_ok
+    for c in [*[f"null_{c}" for c in required], *[f"wide_{c}" for c in texts]]:
+        bad = bad | (F.col(c) > 0)
+    return stats.where(bad).select(F.lit(table).alias("table_name"), F.to_json(F.struct(*stats.columns)).alias("stats"))
+
+
 def dimension_violations(star: Star) -> dict[str, DataFrame]:
     """Checks of the two dimensions; each DataFrame must be empty."""
-    widths = check_max_length(
-        star.dim_customers, text_columns(GOLD["dim_customers"]), "dim_customers", TEXT_WIDTH
-    ).unionByName(check_max_length(star.dim_products, text_columns(GOLD["dim_products"]), "dim_products", TEXT_WIDTH))
     return {
-        "primary keys": check_primary_key(star.dim_customers, "customer_key", "dim_customers").unionByName(
-            check_primary_key(star.dim_products, "product_key", "dim_products")
+        "keys, required columns and widths": _dimension_stats(
+            star.dim_customers, "dim_customers", "customer_key", ["customer_id"], text_columns(GOLD["dim_customers"])
+        ).unionByName(
+            _dimension_stats(
+                star.dim_products,
+                "dim_products",
+                "product_key",
+                ["product_id", "product_number"],
+                text_columns(GOLD["dim_products"]),
+            )
         ),
         "unique business keys": check_unique(star.dim_customers, F.col("customer_id"), "dim_customers").unionByName(
             check_unique(star.dim_products, fold("product_number"), "dim_products")
         ),
-        "required columns": check_not_null(star.dim_customers, ["customer_id"], "dim_customers").unionByName(
-            check_not_null(star.dim_products, ["product_id", "product_number"], "dim_products")
-        ),
-        "text widths": widths,
     }
 
 

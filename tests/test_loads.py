@@ -170,3 +170,26 @@ def test_recreate_table_leaves_an_empty_table_with_the_declared_schema(spark, tm
     wh.recreate_table("gold", "dim_products", GOLD["dim_products"])
     df = wh.read("gold", "dim_products")
     assert df.count() == 0 and df.schema.names == GOLD["dim_products"].names
+
+
+def test_dimension_checks_report_null_ids_and_wide_text(spark):
+    from starmart.plans.gold import Star
+    from starmart.plans.loads import dimension_violations
+
+    # Made-up dimension rows: a NULL customer id and an over-wide product name.
+    customers = spark.createDataFrame(
+        [(1, None, "CU1", "A", "B", None, "Single", "Male", None, None, None)],
+        "customer_key bigint, customer_id bigint, customer_number string, first_name string, last_name string, "
+        "country string, marital_status string, gender string, birthdate date, create_date date, dwh_create_date timestamp_ntz",
+    )
+    products = spark.createDataFrame(
+        [(1, 10, "P1", "x" * 51, None, None, None, None, 1, None, None, None)],
+        "product_key bigint, product_id bigint, product_number string, product_name string, category_id string, "
+        "category string, subcategory string, maintenance string, cost int, product_line string, start_date date, "
+        "dwh_create_date timestamp_ntz",
+    )
+    facts = spark.createDataFrame([], "sales_key bigint")
+    star = Star.stored(customers, products, facts)
+    found = {r["table_name"]: r["stats"] for r in dimension_violations(star)["keys, required columns and widths"].collect()}
+    assert '"null_customer_id":1' in found["dim_customers"]
+    assert '"wide_product_name":1' in found["dim_products"]
