@@ -68,8 +68,8 @@ class Warehouse:
         counted.write.mode("overwrite").parquet(self.path(layer, table))
         full = f"`{self.database(layer)}`.`{table}`"
         if self.spark.catalog.databaseExists(self.database(layer)):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{self.path(layer, table)}'"
-            )
+            location = self.path(layer, table)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {full}")
         return int(obs.get["rows"])

@@ -193,3 +193,12 @@ def test_dimension_checks_report_null_ids_and_wide_text(spark):
     found = {r["table_name"]: r["stats"] for r in dimension_violations(star)["keys, required columns and widths"].collect()}
     assert '"null_customer_id":1' in found["dim_customers"]
     assert '"wide_product_name":1' in found["dim_products"]
+
+
+def test_catalog_tables_follow_the_latest_warehouse(spark, tmp_path):
+    first = Warehouse(spark, str(tmp_path / "one"), prefix="catalogtest_")
+    second = Warehouse(spark, str(tmp_path / "two"), prefix="catalogtest_")
+    for wh, n in ((first, 1), (second, 2)):
+        wh.create_layers()
+        wh.overwrite("gold", "numbers", spark.range(n))
+    assert spark.table("catalogtest_gold.numbers").count() == 2
