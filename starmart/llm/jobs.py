@@ -9,8 +9,9 @@ compare between runs; the operators themselves return texts, spans and rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.llm import simhash
+from starmart.llm import repeats, simhash
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,9 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group (3-word shingles, up to 3 differing bits)."""
     return simhash.near_duplicates(table(spark, source_dir, "documents"), shingle=3, max_distance=3)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document earlier documents hold already in runs of 50 bytes, and a digest of the rest."""
+    cut = repeats.cut_repeats(table(spark, source_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
