@@ -3,16 +3,18 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts in a
 document with a smaller ``doc_id``.
 
-Equal strings have to meet in one place first. Every window of ``length``
-bytes is dealt to a shard by its minimizer, the 16-byte gram with the smallest
-hash inside it, so neighbouring windows travel together as one short segment
-and equal windows always reach the same shard. Segments that are equal within
-one task are reduced to their first document before they are shuffled, which
-keeps very common passages small. Each shard then sorts the suffixes of its
-shared segments, takes the common prefixes of neighbours, and marks every
-window whose run of equal strings starts in a smaller document. A minimizer
-too large for one suffix array is spread over several; windows of the later
-ones are looked up in the earlier ones by binary search.
+Equal strings have to meet in one place first. Neighbouring windows of
+``length`` bytes that share a minimizer, the gram with the smallest hash inside
+them, form a segment, so equal windows always lie in segments with equal
+minimizers. A first pass deals only hashes of segments to shards: it finds the
+segments that a smaller document holds whole, and those whose minimizer other
+documents have in other surroundings. Only the text of the latter travels, about
+a tenth of all segments. Each shard sorts its suffixes, takes the common prefixes of
+neighbours, and marks every window whose run of equal strings starts in a
+smaller document. A minimizer too large for one suffix array is spread over
+several; windows of the later ones are looked up in the earlier ones by binary
+search. Segments that repeat within one task are reduced to their first document
+before any shuffle, which keeps very common passages small.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 16
+# Bytes of a minimizer.
+GRAM = 12
 # Bytes of text that a task handles at once; longer texts are cut into overlapping pieces.
 SLICE = 4 << 20
 # Bytes of one suffix array.
@@ -118,11 +121,11 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
 class Segments:
     """Pieces of documents that hold all their windows with one minimizer: columns plus one byte array."""
 
-    kinds = {"key": "<u8", "doc": "<i8", "at": "<i4", "size": "<u2"}
+    kinds = {"key": "<i8", "doc": "<i8", "at": "<i4", "size": "<u2"}
 
-    def __init__(self, columns: dict[str, np.ndarray], text: np.ndarray):
+    def __init__(self, columns: dict[str, np.ndarray], text: np.ndarray, begin: np.ndarray | None = None):
         self.columns, self.text = columns, text
-        self.begin = np.cumsum(columns["size"], dtype=np.int64) - columns["size"]
+        self.begin = np.cumsum(columns["size"], dtype=np.int64) - columns["size"] if begin is None else begin
 
     def __len__(self) -> int:
         return len(self.begin)
@@ -134,18 +137,6 @@ class Segments:
         columns = {k: v[rows] for k, v in self.columns.items()}
         return Segments(columns, self.text[_spread(self.begin[rows], columns["size"].astype(np.int64))])
 
-    def pack(self) -> bytes:
-        parts = [self.columns[k].astype(kind).tobytes() for k, kind in self.kinds.items()]
-        return b"".join([*parts, self.text.tobytes()])
-
-    @classmethod
-    def unpack(cls, n: int, data: bytes) -> Segments:
-        columns, at = {}, 0
-        for k, kind in cls.kinds.items():
-            columns[k] = np.frombuffer(data, kind, n, at)
-            at += columns[k].nbytes
-        return cls(columns, np.frombuffer(data, np.uint8, offset=at))
-
     @classmethod
     def joined(cls, parts: list[Segments]) -> Segments:
         return cls({k: np.concatenate([p[k] for p in parts]) for k in cls.kinds}, np.concatenate([p.text for p in parts]))
@@ -161,9 +152,9 @@ class Segments:
             h[rows] = x ^ (x >> _U29)
         return h
 
-    def repeated(self) -> tuple[np.ndarray, np.ndarray]:
+    def repeated(self, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Segments worth a closer look, and those that equal a segment of a smaller document."""
-        content, doc = self.content(), self["doc"]
+        doc = self["doc"]
         by = np.lexsort((doc, content))
         starts = _firsts(content[by])
         first = np.repeat(doc[by][starts], np.diff(np.r_[starts, len(by)]))
@@ -174,7 +165,7 @@ class Segments:
 def cut_segments(text: np.ndarray, doc: np.ndarray, at: np.ndarray, size: np.ndarray, length: int) -> Segments:
     """Segments of the pieces of text laid end to end in ``text``; piece i starts at byte ``at[i]`` of ``doc[i]``."""
     words = _words(text)
-    grams = (words * _MIX[0]) ^ ((np.concatenate([words[8:], np.zeros(8, np.uint64)]) + _MIX[2]) * _MIX[1])
+    grams = (words * _MIX[0]) ^ ((np.concatenate([words[GRAM - 8 :], np.zeros(GRAM - 8, np.uint64)]) + _MIX[2]) * _MIX[1])
     grams ^= grams >> _U32
     grams *= _MIX[2]
     n = len(text)
@@ -193,12 +184,8 @@ def cut_segments(text: np.ndarray, doc: np.ndarray, at: np.ndarray, size: np.nda
     begin, windows = starts[first], np.diff(np.r_[first, len(starts)])
     piece = np.searchsorted(np.cumsum(size), begin, side="right")
     offset = begin - (np.cumsum(size) - size)[piece]
-    whole = Segments(
-        {"key": grams[anchor[first]], "doc": doc[piece], "at": at[piece] + offset, "size": windows + length - 1},
-        np.zeros(0, np.uint8),
-    )
-    whole.begin, whole.text = begin, text
-    return whole
+    columns = {"key": grams[anchor[first]], "doc": doc[piece], "at": at[piece] + offset, "size": windows + length - 1}
+    return Segments(columns, text, begin)
 
 
 Spans = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -228,7 +215,7 @@ def find_repeats(segments: Segments, length: int) -> Spans:
     segments = segments.take(by[shared])
     if not len(segments):
         return tuple(np.zeros(0, np.int64) for _ in range(3))
-    rest, whole = segments.repeated()
+    rest, whole = segments.repeated(segments.content())
     found = [(segments["doc"][whole], segments["at"][whole].astype(np.int64), segments["at"][whole] + segments["size"][whole].astype(np.int64))]
     segments = segments.take(rest)
     cuts = np.flatnonzero(np.diff(np.r_[-1, segments.begin // ARRAY])).tolist() + [len(segments)]
@@ -280,10 +267,50 @@ def _repeats_in_array(part: Segments, length: int, earlier: list, more: bool):
 
 # --- the Spark job ------------------------------------------------------------------------------------
 
+# Columns of a hashed segment. The key's 32 bits come on top of those that the shard tells.
+HASHED = {"key": "<u4", "content": "<u4", "more": "<u2", "doc": "<i8", "at": "<i4", "size": "<u2"}
 PACKED = "shard int, n int, bytes int, packed binary"
 SPANS = "doc_id long, start int, stop int"
 
 
+def _pack(shard: int, columns: dict[str, np.ndarray], kinds: dict[str, str], text: bytes = b"") -> dict:
+    """One row for ``shard``; a negative ``n`` marks finished spans, which only pass through."""
+    data = b"".join([*(columns[k].astype(kind).tobytes() for k, kind in kinds.items()), text])
+    n = len(columns["doc"])
+    return {"shard": int(shard), "n": n, "bytes": len(data), "packed": pa.compress(data, "zstd", asbytes=True)}
+
+
+def _unpack(row: dict, kinds: dict[str, str]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    data, at, columns = pa.decompress(row["packed"], row["bytes"], "zstd", asbytes=True), 0, {}
+    for k, kind in kinds.items():
+        columns[k] = np.frombuffer(data, kind, abs(row["n"]), at)
+        at += columns[k].nbytes
+    return columns, np.frombuffer(data, np.uint8, offset=at)
+
+
+def _pack_spans(shard: int, spans: Spans) -> list[dict]:
+    if not len(spans[0]):
+        return []
+    row = _pack(shard, dict(zip(FINISHED, spans, strict=True)), FINISHED)
+    return [row | {"n": -row["n"]}]
+
+
+FINISHED = {"doc": "<i8", "start": "<i4", "stop": "<i4"}
+
+
+def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    by = np.argsort(shard, kind="stable")
+    starts = _firsts(shard[by])
+    for rows in np.split(by, starts[1:]):
+        if len(rows):
+            yield shard[rows[0]], rows
+
+
+def _batch(rows: list[dict]) -> pa.RecordBatch:
+    kinds = [("shard", pa.int32()), ("n", pa.int32()), ("bytes", pa.int32()), ("packed", pa.binary())]
+    return pa.RecordBatch.from_pylist(rows, schema=pa.schema(kinds))
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
     """Texts laid end to end, up to SLICE bytes a time; longer texts in pieces that overlap by a window."""
     texts, ids, ats, held = [], [], [], 0
@@ -304,49 +331,103 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
         yield texts, ids, ats
 
 
+def _hashed_segments(texts: DataFrame, length: int, shards: int) -> DataFrame:
+    """Hashes of all segments, dealt by minimizer."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, (pieces, ids, ats) in enumerate(_pieces(batches, length)):
+            sizes = np.array([len(t) for t in pieces])
+            cut = cut_segments(np.concatenate(pieces), np.array(ids), np.array(ats), sizes, length)
+            content = cut.content()
+            first, later = cut.repeated(content)
+            spans = merged(cut["doc"][later], cut["at"][later], cut["at"][later] + cut["size"][later])
+            key, content = cut["key"][first].astype(np.uint64), content[first]
+            hashed = {k: cut[k][first] for k in ("doc", "at", "size")}
+            hashed |= {"key": (key // np.uint64(shards)) & np.uint64(0xFFFFFFFF), "content": content >> _U32, "more": content & np.uint64(0xFFFF)}
+            rows = [
+                _pack(shard, {k: v[at] for k, v in hashed.items()}, HASHED)
+                for shard, at in _by_shard((key % np.uint64(shards)).astype(np.int64))
+            ]
+            yield _batch(rows + _pack_spans(turn % shards, spans))
+
+    return texts.mapInArrow(run, PACKED)
+
+
+def _compare_hashes(shard: pa.Table, shards: int) -> pa.Table:
+    """Spans that a smaller document holds whole (no key), and segments (with key) whose text has to be compared."""
+    found, parts = [tuple(np.zeros(0, np.int64) for _ in range(4))], []
+    for row in shard.to_pylist():
+        columns, _ = _unpack(row, FINISHED if row["n"] < 0 else HASHED)
+        if row["n"] < 0:
+            found.append((*columns.values(), np.full(-row["n"], -1)))
+        else:
+            parts.append(columns)
+    if parts:
+        number = row["shard"]
+        key, content, more, doc, at, size = (np.concatenate([p[k] for p in parts]) for k in HASHED)
+        content = (key.astype(np.uint64) << _U32) | content
+        by = np.lexsort((doc, more, content))
+        content, more, doc, at, size = content[by], more[by], doc[by], at[by], size[by]
+        starts = _firsts(content, more)
+        later = doc > np.repeat(doc[starts], np.diff(np.r_[starts, len(doc)]))
+        found.append((doc[later], at[later], at[later] + size[later], np.full(later.sum(), -1)))
+        key, doc, at, size = (content[~later] >> _U32).astype(np.int64), doc[~later], at[~later], size[~later]
+        starts = _firsts(key)
+        runs = np.diff(np.r_[starts, len(key)])
+        open_ = np.repeat(np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts), runs)
+        found.append((doc[open_], at[open_], at[open_] + size[open_], key[open_] * shards + number))
+    doc, start, stop, key = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.table({"doc_id": doc, "start": start.astype(np.int32), "stop": stop.astype(np.int32), "key": key})
+
+
+def _deal_texts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Texts of the segments that are still open, dealt by minimizer; finished spans pass through."""
+    for turn, batch in enumerate(batches):
+        ids, texts, spans = batch.columns
+        ids, texts = ids.to_numpy(zero_copy_only=False), texts.cast(pa.large_binary())
+        owner = np.repeat(np.arange(len(ids)), spans.value_lengths().to_numpy(zero_copy_only=False))
+        start, stop, key = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in spans.flatten().flatten())
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :]
+        done, left = np.flatnonzero(key < 0), np.flatnonzero(key >= 0)
+        segments = Segments(
+            {"key": key[left], "doc": ids[owner[left]], "at": start[left], "size": (stop - start)[left]},
+            np.frombuffer(texts.buffers()[2], np.uint8),
+            offsets[owner[left]] + start[left],
+        )
+        rows = []
+        for shard, at in _by_shard(key[left] % shards):
+            part = segments.take(at)
+            rows.append(_pack(shard, part.columns, Segments.kinds, part.text.tobytes()))
+        yield _batch(rows + _pack_spans(turn % shards, merged(ids[owner[done]], start[done], stop[done])))
+
+
+def _compare_texts(shard: pa.Table, length: int) -> pa.Table:
+    found, parts = [], []
+    for row in shard.to_pylist():
+        columns, text = _unpack(row, FINISHED if row["n"] < 0 else Segments.kinds)
+        if row["n"] < 0:
+            found.append(tuple(columns.values()))
+        else:
+            parts.append(Segments(columns, text))
+    if parts:
+        found.append(find_repeats(Segments.joined(parts), length))
+    doc, start, stop = merged(*(np.concatenate(x).astype(np.int64) for x in zip(*found, strict=True)))
+    return pa.table({"doc_id": doc, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
+
+
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Byte spans ``(doc_id, start, stop)`` of texts that smaller documents hold too; they may overlap."""
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = _texts(docs)
+    hashed = _hashed_segments(texts, length, shards).groupBy("shard")
+    compared = hashed.applyInArrow(lambda t: _compare_hashes(t, shards), f"{SPANS}, key long")
+    by_doc = compared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "key")).alias("spans"))
+    dealt = texts.join(by_doc, "doc_id").mapInArrow(lambda batches: _deal_texts(batches, shards), PACKED)
+    return dealt.groupBy("shard").applyInArrow(lambda t: _compare_texts(t, length), SPANS)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, (texts, ids, ats) in enumerate(_pieces(batches, length)):
-            sizes = np.array([len(t) for t in texts])
-            cut = cut_segments(np.concatenate(texts), np.array(ids), np.array(ats), sizes, length)
-            first, later = cut.repeated()
-            spans = merged(cut["doc"][later], cut["at"][later], cut["at"][later] + cut["size"][later])
-            shard = (cut["key"][first] % np.uint64(shards)).astype(np.int64)
-            by = np.argsort(shard, kind="stable")
-            first, shard = first[by], shard[by]
-            starts = _firsts(shard)
-            rows = []
-            for a, b in zip(starts, np.r_[starts[1:], len(first)], strict=True):
-                rows.append((int(shard[a]), int(b - a), cut.take(first[a:b]).pack()))
-            if len(spans[0]):
-                rows.append((turn % shards, -1, b"".join(x.astype("<i8").tobytes() for x in spans)))
-            yield pa.RecordBatch.from_pylist(
-                [{"shard": s, "n": n, "bytes": len(p), "packed": pa.compress(p, "zstd", asbytes=True)} for s, n, p in rows],
-                schema=pa.schema([("shard", pa.int32()), ("n", pa.int32()), ("bytes", pa.int32()), ("packed", pa.binary())]),
-            )
-
-    def search(shard: pa.Table) -> pa.Table:
-        parts, found = [], []
-        for row in shard.to_pylist():
-            data = pa.decompress(row["packed"], row["bytes"], "zstd", asbytes=True)
-            if row["n"] < 0:
-                found.append(tuple(np.frombuffer(data, "<i8").reshape(3, -1)))
-            else:
-                parts.append(Segments.unpack(row["n"], data))
-        if parts:
-            found.append(find_repeats(Segments.joined(parts), length))
-        doc, start, stop = merged(*(np.concatenate(x) for x in zip(*found, strict=True)))
-        return pa.table({"doc_id": doc, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
-
-    packed = (
-        docs.where("doc_id IS NOT NULL")
-        .select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-        .mapInArrow(deal, PACKED)
-    )
-    return packed.groupBy("shard").applyInArrow(search, SPANS)
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
 
 
 def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -360,7 +441,9 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     none removes bytes of another.
     """
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    unnamed = docs.where("doc_id IS NULL").select(
+        F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.lit(None).alias("spans")
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -369,7 +452,7 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             arrays = [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, n))]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return _texts(docs).join(spans, "doc_id", "left").unionByName(unnamed).mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 
