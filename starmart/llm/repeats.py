@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of a minimizer.
-GRAM = 12
+GRAM = 16
 # Bytes of text that a task handles at once; longer texts are cut into overlapping pieces.
 SLICE = 4 << 20
 # Bytes of one suffix array.
