@@ -422,12 +422,13 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     hashed = _hashed_segments(texts, length, shards).groupBy("shard")
     compared = hashed.applyInArrow(lambda t: _compare_hashes(t, shards), f"{SPANS}, key long")
     by_doc = compared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "key")).alias("spans"))
-    dealt = texts.join(by_doc, "doc_id").mapInArrow(lambda batches: _deal_texts(batches, shards), PACKED)
+    dealt = texts.join(by_doc, F.col("id") == F.col("doc_id")).select("id", "utf8", "spans").mapInArrow(lambda batches: _deal_texts(batches, shards), PACKED)
     return dealt.groupBy("shard").applyInArrow(lambda t: _compare_texts(t, length), SPANS)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    """Ids and bytes. Both joins take them in this very form, so Spark shuffles the texts once and reads them twice."""
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("utf8"))
 
 
 def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -442,7 +443,7 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     unnamed = docs.where("doc_id IS NULL").select(
-        F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), F.lit(None).alias("spans")
+        F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("utf8"), F.lit(None).alias("spans")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -452,7 +453,8 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             arrays = [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, n))]
             yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return _texts(docs).join(spans, "doc_id", "left").unionByName(unnamed).mapInArrow(
+    named = _texts(docs).join(spans, F.col("id") == F.col("doc_id"), "left").select("id", "utf8", "spans")
+    return named.unionByName(unnamed).mapInArrow(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 
