@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import repeats, simhash
+from starmart.llm import contamination, quality, repeats, simhash
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,21 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document earlier documents hold already in runs of 50 bytes, and a digest of the rest."""
     cut = repeats.cut_repeats(table(spark, source_dir, "documents"), length=50)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document lie in ten-word windows of benchmark items, and a digest of those items."""
+    found = contamination.find_passages(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text measures of every document and whether the quality rules keep it."""
+    return quality.judge(table(spark, source_dir, "documents"))
