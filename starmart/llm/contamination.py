@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.native import ascii_lower, broadcast_if_small, let, text_of, words
+from starmart.session import checkpoint_root
 
 WINDOW = 10
 # ASCII characters other than letters and digits.
@@ -67,20 +68,21 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     as strings, of the items with an occurring window). NULL and empty texts
     have no words; a NULL ``item_id`` counts as a hit but is not listed.
     """
-    wanted = broadcast_if_small(prefixes(item_windows(items, window), docs))
+    checkpoint_root(docs.sparkSession)
+    wanted = broadcast_if_small(prefixes(item_windows(items, window), docs).checkpoint())
     start = F.col("at") - F.col("offset")
     places = (
         _word_rows(docs).join(wanted, "key").where((start >= 0) & (start + F.size("window") <= F.col("n")))
         .groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), "window", "items")).alias("places"))
     )
-    rows = docs.select(F.struct("*").alias("row"), text_of().alias("text"), F.xxhash64("doc_id", "text").alias("doc"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
 
     def found(w: Column) -> Column:
         return F.filter("places", lambda p: F.slice(w, p["start"] + 1, F.size(p["window"])) == p["window"])
 
     split = rows.join(places, "doc", "left").select(
-        "row", F.size(words(F.col("text"), SEPARATORS)).alias("n_words"),
-        F.when(F.col("places").isNotNull(), let(words(ascii_lower(F.col("text")), SEPARATORS), found)).alias("hits"),
+        "row", F.size(words(text_of("row.text"), SEPARATORS)).alias("n_words"),
+        F.when(F.col("places").isNotNull(), let(words(ascii_lower(text_of("row.text")), SEPARATORS), found)).alias("hits"),
     )
     hits = split.select("row", "n_words", F.coalesce("hits", F.array()).alias("hits"))
     covered = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + F.size(h["window"]) - 1))

@@ -8,10 +8,13 @@ compare between runs; the operators themselves return texts, spans and rows.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, quality, repeats, simhash
+from starmart.llm import contamination, quality, repeats, scoring, simhash, tokens
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,3 +48,24 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
     return quality.judge(table(spark, source_dir, "documents"))
+
+
+def remainder(column: str, n: int):
+    """A fixed assignment of ids to ``n`` folds: the CRC-32 of the id's decimal text modulo ``n``."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % n
+
+
+def token_counts(spark: SparkSession, source_dir: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
+    """Tokens of every document and whether they exceed ``limit``.
+
+    ``tokenizer`` is a tokenizer file on the driver; by default
+    ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = tokens.count_tokens(table(spark, source_dir, "documents"), Path(path).read_text(encoding="utf-8"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document; a fifth of them is held out from training."""
+    return scoring.score(table(spark, source_dir, "documents"), held_out=remainder("doc_id", 5) == 1)
