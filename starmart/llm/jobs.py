@@ -14,7 +14,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, quality, repeats, scoring, simhash, tokens
+from starmart.llm import contamination, mixing, quality, repeats, scoring, simhash, tokens, urls
+
+# Hosts (with their subdomains) and path prefixes with a known verdict.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -69,3 +72,14 @@ def token_counts(spark: SparkSession, source_dir: str, tokenizer: str | None = N
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document; a fifth of them is held out from training."""
     return scoring.score(table(spark, source_dir, "documents"), held_out=remainder("doc_id", 5) == 1)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's URL."""
+    return urls.filter_urls(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def mixed_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents sampled towards flatter shares of sources, languages and topics, about half of all tokens."""
+    sample = mixing.sample_mix(table(spark, source_dir, "documents"), share=0.5)
+    return sample.select("row.doc_id", "row.source", "row.lang", "topic", "expected", "copies")

@@ -44,6 +44,26 @@ def _lengths(shared: dict, texts: list[str]) -> list[int]:
     return [len(e.ids) for e in _tokenizer(shared).encode_batch(texts, add_special_tokens=False)]
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else one from U+0100 on."""
+    letters, spare = {}, 0x100
+    for byte in range(256):
+        if 33 <= byte <= 126 or (byte >= 161 and byte != 173):
+            letters[byte] = chr(byte)
+        else:
+            letters[byte], spare = chr(spare), spare + 1
+    return letters
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def pre_token_lengths(shared: dict, parts: list[str]) -> list[int]:
+    """Tokens of single pre-tokens, which need no further splitting."""
+    encode = _tokenizer(shared).model.tokenize
+    return [len(encode(p.encode().decode("latin-1").translate(BYTE_LETTERS))) for p in parts]
+
+
 def count_text(shared: dict, text: str, split, unsure, added: list[str]) -> int:
     """Tokens of one text, from the table and the worker's cache where they have its pre-tokens."""
     if unsure.search(text) or any(a in text for a in added):
@@ -58,22 +78,25 @@ def count_text(shared: dict, text: str, split, unsure, added: list[str]) -> int:
             if len(cache) > CACHE_SIZE:
                 cache.clear()
                 new = list(set(rare))
-            cache.update(zip(new, _lengths(shared, new), strict=True))
+            cache.update(zip(new, pre_token_lengths(shared, new), strict=True))
         return sum(n for n in counts if n is not None) + sum(map(cache.__getitem__, rare))
     return sum(counts)
 
 
 def frequent_pre_tokens(docs: DataFrame, size: int = TABLE_SIZE) -> list[str]:
-    """The most frequent pre-tokens of all texts, near enough: every task reports its own ``size`` most frequent."""
+    """The most frequent words of all texts with the blank before them, which most pre-tokens are.
+
+    Near enough: every task reports its own ``size`` most frequent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = regex.compile(PRE_TOKENS), Counter()
+        counts: Counter = Counter()
         for batch in batches:
             for text in batch.column(0):
-                counts.update(split.findall(text.as_py() or ""))
+                counts.update((text.as_py() or "").split(" "))
                 if len(counts) > 8 * size:
                     counts = Counter(dict(counts.most_common(4 * size)))
-        top = counts.most_common(size)
+        top = [(f" {word}", n) for word, n in counts.most_common(size) if word.isalpha() and word.isascii()]
         yield pa.RecordBatch.from_arrays(
             [pa.array([t for t, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["token", "n"]
         )
@@ -92,7 +115,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
     shared = {"json": tokenizer_json, "table": {}, "cache": {}}
     table = frequent_pre_tokens(docs)
-    lengths = dict(zip(table, _lengths(dict(shared), table), strict=True))
+    lengths = dict(zip(table, pre_token_lengths(dict(shared), table), strict=True))
     data = docs.sparkSession.sparkContext.broadcast(shared | {"table": lengths})
     added = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
 
