@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, mixing, quality, repeats, scoring, simhash, tokens, urls
+from starmart.llm import contamination, mixing, quality, repeats, scoring, simhash, tokens, toxicity, urls
 
 # Hosts (with their subdomains) and path prefixes with a known verdict.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -83,3 +83,11 @@ def mixed_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents sampled towards flatter shares of sources, languages and topics, about half of all tokens."""
     sample = mixing.sample_mix(table(spark, source_dir, "documents"), share=0.5)
     return sample.select("row.doc_id", "row.source", "row.lang", "topic", "expected", "copies")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of them is held out from the training labels."""
+    held_out = F.coalesce(remainder("doc_id", 3) == 1, F.lit(False))
+    labels = table(spark, source_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(table(spark, source_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.native import broadcast_if_small, text_of, words
+from starmart.llm.native import broadcast_if_small, let, text_of, words
 from starmart.session import checkpoint_root
 
 MIN_WORDS = 50
@@ -33,53 +33,59 @@ def measure(docs: DataFrame) -> DataFrame:
     and ``n_repeat_words`` words inside three-word windows that occur at least
     twice. A NULL text has no words.
     """
-    blank = " \t\n\x0b\f\r"
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(blank)) != "")
-    split = docs.select(F.struct("*").alias("row"), text_of().alias("text")).select(
-        "row", words(F.col("text"), " \\t-\\r").alias("words"), lines.alias("lines"),
-        (F.size(F.split("text", "[#*$%&|<>]")) - 1).alias("n_symbols"),
-    )
-    # A window's hash keeps its high bits; the low ones, as many as positions need, hold its position.
-    # Sorting then brings equal windows together.
-    n = F.size("words")
-    bits = F.length(F.bin(n))
-    sized = split.withColumn("n", n).withColumn("bits", bits).withColumn("low", F.expr("shiftleft(1L, bits) - 1"))
-    window = lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))
-    keys = F.transform(
-        F.slice("words", 1, F.greatest(F.col("n") - 2, F.lit(0))),
-        lambda w, i: window(w, i).bitwiseAND(F.bitwise_not("low")).bitwiseOR(i.cast("long")),
-    )
-    keyed = sized.withColumn("keys", F.sort_array(keys))
-    same = lambda key, other: F.coalesce(key.bitwiseXOR(F.get("keys", other)).between(F.lit(0), F.col("low")), F.lit(False))
-    repeated = F.transform(
-        F.filter("keys", lambda key, i: same(key, i - 1) | same(key, i + 1)), lambda key: key.bitwiseAND(F.col("low"))
-    )
-    covered = F.size(F.array_distinct(F.flatten(F.transform(repeated, lambda at: F.array(at, at + 1, at + 2)))))
-    return keyed.select(
-        "row",
-        F.struct(
-            F.col("n").cast("long").alias("n_words"),
-            F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.col("n_symbols").cast("long").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            covered.cast("long").alias("n_repeat_words"),
-        ).alias("counts"),
+    return docs.select(F.struct("*").alias("row"), let(text_of(), _counts).alias("counts"))
+
+
+def _counts(text: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(" \t\n\x0b\f\r")) != "")
+    symbols = F.size(F.split(text, "[#*$%&|<>]")) - 1
+    repeated_lines = let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    measured = lambda w: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        symbols.cast("long").alias("n_symbols"),
+        repeated_lines.cast("long").alias("n_dup_lines"),
+        _repeated_words(w).cast("long").alias("n_repeat_words"),
     )
+    judged = lambda c: F.struct(*[c[x].alias(x) for x in COUNTS], base_failure(c).alias("base_failed"), any_failure(c).alias("failed"))
+    return let(let(words(text, " \\t-\\r"), measured), judged)
+
+
+def _repeated_words(w: Column) -> Column:
+    """Words inside three-word windows that occur at least twice.
+
+    A window's hash keeps its high bits; the low ones, as many as positions
+    need, hold its position. Sorting then brings equal windows together.
+    """
+    low = F.pow(F.lit(2), F.length(F.bin(F.size(w)))).cast("long") - 1
+    first = F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0)))
+
+    def count(mask: Column) -> Column:
+        key = lambda word, i: F.xxhash64(word, F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))
+        return let(F.sort_array(F.transform(first, key)), lambda keys: _covered(keys, mask))
+
+    return let(low, count)
+
+
+def _covered(keys: Column, mask: Column) -> Column:
+    same = lambda key, other: F.coalesce(key.bitwiseXOR(F.get(keys, other)).between(F.lit(0), mask), F.lit(False))
+    repeated = F.filter(keys, lambda key, i: same(key, i - 1) | same(key, i + 1))
+    places = F.transform(repeated, lambda key: key.bitwiseAND(mask))
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
 
 
-def base_failure() -> Column:
+def base_failure(counts: Column) -> Column:
     """Too few words, or too many of them in repeated windows."""
-    n, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    return (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED * n)
+    return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED * counts["n_words"])
 
 
-def any_failure() -> Column:
+def any_failure(counts: Column) -> Column:
     """A base failure, mostly symbols, mostly repeated lines, or words of implausible mean length."""
-    n, chars = F.col("counts.n_words"), F.col("counts.word_chars")
+    n, chars = counts["n_words"], counts["word_chars"]
     return (
-        base_failure()
-        | (F.col("counts.n_symbols") > n)
-        | (2 * F.col("counts.n_dup_lines") > n)
+        base_failure(counts)
+        | (counts["n_symbols"] > n)
+        | (2 * counts["n_dup_lines"] > n)
         | (chars < 2 * n)
         | (chars > 20 * n)
     )
@@ -111,7 +117,7 @@ def judge(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame
     checkpoint_root(docs.sparkSession)
     rows = measure(docs.select("doc_id", "text", "source")).select(
         F.col("row.doc_id").alias("doc_id"), F.col("row.source").alias("host"), "counts",
-        base_failure().alias("base_failed"), any_failure().alias("failed"),
+        "counts.base_failed", "counts.failed",
     ).checkpoint()
     verdicts = rejected_hosts(rows, max_failures).withColumn("rejected", F.lit(True))
     return rows.join(broadcast_if_small(verdicts), "host", "left").select(
@@ -122,7 +128,7 @@ def judge(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame
 def keep_good(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
     rows = measure(docs)
-    judged = rows.select(F.col("row.source").alias("host"), any_failure().alias("failed"))
+    judged = rows.select(F.col("row.source").alias("host"), F.col("counts.failed"))
     hosts = broadcast_if_small(rejected_hosts(judged, max_failures))
-    passed = rows.where(~base_failure()).select("row")
+    passed = rows.where(~F.col("counts.base_failed")).select("row")
     return passed.join(hosts, F.col("row.source") == F.col("host"), "left_anti").select("row.*")

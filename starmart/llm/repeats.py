@@ -467,3 +467,23 @@ def _without(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int, in
     edges = [0, *np.stack([start, stop], 1).ravel().tolist(), len(text)]
     kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
     return kept, len(text), len(text) - len(kept), len(start)
+
+
+def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` with repeated bytes cut out of ``text`` and ``n_chars`` counted anew; documents left empty go.
+
+    Characters that a cut splits are dropped, as are replacement characters in
+    such texts. Rows that repeat a ``doc_id`` are
+    taken as copies, of which one stays. Documents that were empty before stay.
+    """
+    cut = cut_repeats(docs.select("doc_id", "text"), length).where("n_removed > 0")
+    changed = cut.dropDuplicates(["doc_id"]).select("doc_id", F.col("kept").alias("remaining"))
+    valid = F.replace(F.make_valid_utf8(F.col("remaining").cast("string")), F.lit("\ufffd"), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    joined = rows.join(changed.withColumnRenamed("doc_id", "id"), "id", "left").select(
+        "row", "remaining", F.coalesce(valid, "row.text").alias("text")
+    )
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return joined.where("remaining IS NULL OR length(trim(text)) > 0").select(
+        *[F.when(F.col("remaining").isNotNull(), new[c]).otherwise(F.col(f"row.`{c}`")).alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns]
+    )
