@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import char_length, fold, impossible_int_date
@@ -25,8 +25,6 @@ from starmart.sources.warehouse import Warehouse
 # Rows of one extract that may be set aside before its load fails.
 MAX_SET_ASIDE = 10
 QUARANTINE = "quarantine"
-# Staging table of a gold load's fact, replaced by every load.
-STAGED_FACT = "staged_fact_sales"
 
 
 class LoadRejected(RuntimeError):
@@ -43,28 +41,33 @@ def load_bronze(
     """Loads the six extracts into bronze tables, values unchanged.
 
     A row that does not fit the schema (CSV) or holds text longer than the
-    declared width is set aside in a quarantine table instead; that table is
-    written first, and more than ``max_set_aside`` such rows in one extract
-    fail the load before its bronze table is touched.
+    declared width is set aside in a quarantine table instead. More than
+    ``max_set_aside`` such rows in one extract fail the load: only that
+    quarantine table is published then. Otherwise all tables change together.
     """
     spark = warehouse.spark
     warehouse.create_layers()
-    rows = []
+    rows, versions = [], {}
     for name in EXTRACTS:
         started = time.perf_counter()
         schema = BRONZE[name]
         df = read_extract(spark, extract_path(source_dir, name, fmt), schema, fmt)
         bad = F.col(CORRUPT).isNotNull() | row_too_wide(text_columns(schema), TEXT_WIDTH)
-        set_aside = warehouse.overwrite("bronze", f"{QUARANTINE}_{name}", df.where(bad))
-        if set_aside > max_set_aside:
-            raise LoadRejected(f"bronze {name}: {set_aside} rows set aside, more than {max_set_aside}")
-        written = warehouse.overwrite("bronze", name, df.where(~bad).select(*schema.names))
-        rows.append(("bronze", name, written, time.perf_counter() - started))
+        aside = f"{QUARANTINE}_{name}"
+        versions[aside], seen = warehouse.stage("bronze", aside, df.where(bad))
+        if seen["rows"] > max_set_aside:
+            warehouse.publish("bronze", {aside: versions[aside]})
+            raise LoadRejected(f"bronze {name}: {seen['rows']} rows set aside, more than {max_set_aside}")
+        versions[name], seen = warehouse.stage("bronze", name, df.where(~bad).select(*schema.names))
+        rows.append(("bronze", name, int(seen["rows"]), time.perf_counter() - started))
+    warehouse.publish("bronze", versions)
     return _audit(spark, rows)
 
 
 def read_layer(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
-    return {name: warehouse.read(layer, name) for name in EXTRACTS}
+    """The layer's tables of one moment, also while another load replaces them."""
+    current = warehouse.current(layer)
+    return {name: warehouse.spark.read.parquet(current[name]) for name in EXTRACTS}
 
 
 def load_silver(
@@ -84,11 +87,12 @@ def load_silver(
     if not impossible.isEmpty():
         raise LoadRejected("silver crm_sales_details: an 8-digit sales date is no calendar date")
     silver = Silver.build(bronze, as_of=as_of or load_time, load_time=load_time)
-    rows = []
+    rows, versions = [], {}
     for name, df in silver.by_name().items():
         started = time.perf_counter()
-        written = warehouse.overwrite("silver", name, df)
-        rows.append(("silver", name, written, time.perf_counter() - started))
+        versions[name], seen = warehouse.stage("silver", name, df)
+        rows.append(("silver", name, int(seen["rows"]), time.perf_counter() - started))
+    warehouse.publish("silver", versions)
     return _audit(spark, rows)
 
 
@@ -139,7 +143,6 @@ def dimension_violations(star: Star) -> dict[str, DataFrame]:
 def fact_statistics() -> list:
     """Aggregates observed while the fact is staged: row count, key range, NULL and over-wide order numbers."""
     return [
-        F.count(F.lit(1)).alias("rows"),
         F.count("sales_key").alias("keyed"),
         F.min("sales_key").alias("lo"),
         F.max("sales_key").alias("hi"),
@@ -191,7 +194,7 @@ def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> Da
 
     The dimensions are built without the in-plan guards so that every
     violation is reported by name, and checked first (so the fact lookups
-    cannot fan out). The fact is computed once into a staging table; its
+    cannot fan out). The fact is computed once, as an unpublished version; its
     key, NULL and width statistics are observed during that write, its
     foreign keys are checked on the staged key columns, and the staged rows
     are what gets published. Any violation rejects the load and leaves all three
@@ -202,22 +205,23 @@ def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> Da
     silver = Silver.from_tables(read_layer(warehouse, "silver"))
     star = Star(silver, validate=False)
     _reject_if_any(dimension_violations(star))
-    staging = warehouse.path("gold", STAGED_FACT)
-    observed = Observation("staged_fact")
+    started = time.perf_counter()
     fact = star.fact(with_key=True).withColumn("dwh_create_date", stamp).select(*GOLD["fact_sales"].names)
-    fact.observe(observed, *fact_statistics()).write.mode("overwrite").parquet(staging)
-    problems = fact_problems(observed.get)
+    version, seen = warehouse.stage("gold", "fact_sales", fact, *fact_statistics())
+    problems = fact_problems(seen)
     if problems:
         raise LoadRejected("gold load rejected; " + "; ".join(problems))
-    staged = spark.read.parquet(staging)
+    staged = warehouse.read_version("gold", "fact_sales", version)
     _reject_if_any(fact_violations(star, staged))
-    tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": staged}
-    rows = []
-    for name, df in tables.items():
+    fact_row = ("gold", "fact_sales", int(seen["rows"]), time.perf_counter() - started)
+    rows, versions = [], {"fact_sales": version}
+    for name, df in {"dim_customers": star.dim_customers, "dim_products": star.dim_products}.items():
         started = time.perf_counter()
         out = df.withColumn("dwh_create_date", stamp).select(*GOLD[name].names)
-        written = warehouse.overwrite("gold", name, out)
-        rows.append(("gold", name, written, time.perf_counter() - started))
+        versions[name], seen = warehouse.stage("gold", name, out)
+        rows.append(("gold", name, int(seen["rows"]), time.perf_counter() - started))
+    rows.append(fact_row)
+    warehouse.publish("gold", versions)
     return _audit(spark, rows)
 
 
@@ -239,7 +243,6 @@ def refresh_warehouse(
 
 
 def stored_star(warehouse: Warehouse) -> Star:
-    """The star as last written by a gold load."""
-    return Star.stored(
-        warehouse.read("gold", "dim_customers"), warehouse.read("gold", "dim_products"), warehouse.read("gold", "fact_sales")
-    )
+    """The star as last written by a gold load, all three tables of the same one."""
+    current = warehouse.current("gold")
+    return Star.stored(*(warehouse.spark.read.parquet(current[t]) for t in ("dim_customers", "dim_products", "fact_sales")))

@@ -1,17 +1,22 @@
 """The warehouse's storage: three layer namespaces of Parquet tables.
 
-Each layer (bronze, silver, gold) is a database whose tables live under
-``<root>/<layer>/<table>``. Tables are always fully replaced; reads go by
-path so that a new session sees the tables without a persistent metastore.
+Each layer (bronze, silver, gold) is a database. Tables are always fully
+replaced: every write goes to a version folder of its own,
+``<root>/<layer>/<table>/<version>``, and becomes the table only when a new list
+of the layer's versions appears in ``<root>/<layer>/_versions``, by one rename.
+Readers follow the list with the highest number. A write that fails, or one that runs beside another, never touches rows that
+readers see, and several tables can change together. Superseded versions stay
+until the storage's own retention removes them, since readers may still use them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -34,8 +39,32 @@ class Warehouse:
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
+    def _file(self, path: str):
+        """A Hadoop path and its file system, which may be any that Spark can write to."""
+        file = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return file, file.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def current(self, layer: str) -> dict[str, str]:
+        """Folder of each table of the layer, as last published."""
+        folder, fs = self._file(f"{self.root}/{layer}/_versions")
+        if not fs.exists(folder):
+            return {}
+        lists = [file.getPath() for file in fs.listStatus(folder) if file.getPath().getName().endswith(".json")]
+        if not lists:
+            return {}
+        stream = fs.open(max(lists, key=lambda path: path.getName()))
+        try:
+            versions = json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+        return {table: f"{self.root}/{layer}/{table}/{version}" for table, version in versions.items()}
+
     def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        """Folder of the table's published rows."""
+        try:
+            return self.current(layer)[table]
+        except KeyError:
+            raise LookupError(f"{self.database(layer)}.{table} has not been loaded") from None
 
     def create_layers(self) -> None:
         """Creates the three layer namespaces if absent."""
@@ -45,11 +74,7 @@ class Warehouse:
             )
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-        except AnalysisException:
-            return False
-        return True
+        return table in self.current(layer)
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
@@ -58,18 +83,39 @@ class Warehouse:
         """Replaces a table by an empty one with the declared schema."""
         self.overwrite(layer, table, self.spark.createDataFrame([], schema))
 
-    def overwrite(self, layer: str, table: str, df: DataFrame) -> int:
-        """Replaces a table's rows with ``df`` and returns the number of rows written.
-
-        The count is observed during the write itself, not by a second pass.
-        """
-        obs = Observation(f"{layer}_{table}_rows")
-        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").parquet(self.path(layer, table))
-        full = f"`{self.database(layer)}`.`{table}`"
+    def stage(self, layer: str, table: str, df: DataFrame, *observed: Column) -> tuple[str, dict]:
+        """Writes ``df`` as a new, unpublished version; returns it and what the write observed, ``rows`` at least."""
+        version = uuid.uuid4().hex
+        obs = Observation(f"{layer}_{table}_{version}")
+        counted = df.observe(obs, F.count(F.lit(1)).alias("rows"), *observed)
+        counted.write.parquet(f"{self.root}/{layer}/{table}/{version}")
+        return version, obs.get
+
+    def read_version(self, layer: str, table: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{layer}/{table}/{version}")
+
+    def publish(self, layer: str, versions: dict[str, str]) -> None:
+        """Makes staged versions the layer's tables, all in one step; its other tables stay."""
+        kept = {table: path.rsplit("/", 1)[1] for table, path in self.current(layer).items()}
+        folder, fs = self._file(f"{self.root}/{layer}/_versions")
+        fs.mkdirs(folder)
+        numbers = [int(file.getPath().getName().split("-")[0]) for file in fs.listStatus(folder)]
+        name = f"{folder.toString()}/{max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex}"
+        draft, _ = self._file(f"{name}.draft")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(kept | versions, indent=1, sort_keys=True).encode()))
+        stream.close()
+        if not fs.rename(draft, self._file(f"{name}.json")[0]):
+            raise OSError(f"cannot publish {name}.json")
         if self.spark.catalog.databaseExists(self.database(layer)):
-            location = self.path(layer, table)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
-            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-            self.spark.sql(f"REFRESH TABLE {full}")
-        return int(obs.get["rows"])
+            for table, version in versions.items():
+                full, location = f"`{self.database(layer)}`.`{table}`", f"{self.root}/{layer}/{table}/{version}"
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+                self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+                self.spark.sql(f"REFRESH TABLE {full}")
+
+    def overwrite(self, layer: str, table: str, df: DataFrame) -> int:
+        """Replaces one table's rows with ``df`` and returns the number of rows, observed during the write."""
+        version, seen = self.stage(layer, table, df)
+        self.publish(layer, {table: version})
+        return int(seen["rows"])

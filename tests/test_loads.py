@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,3 +203,21 @@ def test_catalog_tables_follow_the_latest_warehouse(spark, tmp_path):
         wh.create_layers()
         wh.overwrite("gold", "numbers", spark.range(n))
     assert spark.table("catalogtest_gold.numbers").count() == 2
+
+
+def test_loads_started_together_all_succeed(spark, sf_small, tmp_path):
+    root = str(tmp_path / "wh")
+    jobs = (queries.load_bronze, queries.load_silver, queries.load_gold, queries.refresh_warehouse)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        started = [pool.submit(lambda job=job: job(spark, sf_small, root).count()) for job in jobs]
+    assert [job.result() for job in started] == [6, 6, 3, 15]
+    wh = Warehouse(spark, root)
+    assert loads.stored_star(wh).dim_products.count() == wh.read("gold", "dim_products").count() > 0
+
+
+def test_a_write_that_fails_leaves_the_table_readable(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.overwrite("silver", "numbers", spark.range(5))
+    with pytest.raises(Exception, match="stop here"):
+        wh.overwrite("silver", "numbers", spark.range(5).where(F.when(F.col("id") == 3, F.raise_error(F.lit("stop here"))).otherwise(True)))
+    assert wh.read("silver", "numbers").count() == 5
