@@ -259,7 +259,7 @@ def _repeats_in_array(part: Segments, length: int, earlier: list, more: bool):
         seen = as_keys(order[runs[held]]), first[held]
     at = np.flatnonzero(repeat)
     begins = _firsts(at - np.arange(len(at)))
-    ends = np.r_[begins[1:], len(at)] - 1
+    ends = np.r_[begins[1:], len(at)][: len(begins)] - 1
     seg = owner[at[begins]]
     shift = part["at"][seg] - part.begin[seg]
     return part["doc"][seg], at[begins] + shift, at[ends] + length + shift, seen
