@@ -71,8 +71,8 @@ def approx_frequent_products(star: Star, share: float = 0.01) -> DataFrame:
     counts = star.lines.groupBy(F.col("product_ref").alias("product_number")).agg(
         F.count(F.lit(1)).alias("approx_lines")
     )
-    total = F.sum("approx_lines").over(Window.partitionBy())
-    out = counts.withColumn("_n", total).where(F.col("approx_lines") >= F.col("_n") * share)
+    total = counts.agg(F.sum("approx_lines").alias("_n"))
+    out = counts.join(F.broadcast(total)).where(F.col("approx_lines") >= F.col("_n") * share)
     return out.drop("_n").orderBy(F.col("approx_lines").desc(), "product_number")
 
 
@@ -111,6 +111,8 @@ def _nearest(centroids: list[tuple[float, float]]) -> Column:
 def _farthest_first(points: DataFrame, k: int) -> list[tuple[float, float]]:
     """Deterministic seeding: the smallest point, then repeatedly the point farthest from those chosen."""
     first = points.orderBy("x", "y").select("x", "y").first()
+    if first is None:
+        return []
     chosen = [(first["x"], first["y"])]
     while len(chosen) < k:
         dists = [(F.col("x") - cx) ** 2 + (F.col("y") - cy) ** 2 for cx, cy in chosen]
@@ -135,7 +137,7 @@ def spend_points(star: Star) -> DataFrame:
     )
 
 
-def customer_spend_clusters(star: Star, k: int = 4, max_iter: int = 100) -> DataFrame:
+def customer_spend_clusters(star: Star, k: int = 4) -> DataFrame:
     """Customers grouped into ``k`` clusters by spending and order frequency.
 
     Lloyd's algorithm to a fixed point: every customer is in the cluster with
@@ -147,7 +149,7 @@ def customer_spend_clusters(star: Star, k: int = 4, max_iter: int = 100) -> Data
     checkpoint_root(star.lines.sparkSession)
     points = spend_points(star).checkpoint(eager=True)
     centroids = _farthest_first(points, k)
-    for _ in range(max_iter):
+    while centroids:
         assigned = points.withColumn("cluster", _nearest(centroids))
         stats = {
             r["cluster"]: (r["cx"], r["cy"])
