@@ -20,14 +20,21 @@ DISTINCT_RSD = 0.01
 
 
 def approx_monthly_customers(star: Star, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per month with dated sales: an HLL++ estimate of distinct known customers and exact sales."""
+    """Per month with dated sales: an HLL++ estimate of distinct known customers and exact sales.
+
+    Lines are summed per customer and month before customers are looked up,
+    so neither a hot customer nor lines without one are shuffled line by line.
+    """
     known = star.customer_ids().select("customer_ref", F.lit(True).alias("_known"))
-    lines = star.lines.where(F.col("order_date").isNotNull()).join(known, "customer_ref", "left")
-    g = lines.groupBy(period_start("order_date", "month").alias("order_date")).agg(
+    dated = star.lines.where(F.col("order_date").isNotNull())
+    per = dated.groupBy("customer_ref", period_start("order_date", "month").alias("order_date")).agg(
+        long_sum("sales_amount").alias("sales")
+    )
+    g = per.join(known, "customer_ref", "left").groupBy("order_date").agg(
         F.approx_count_distinct(F.when(F.col("_known"), F.col("customer_ref")), rsd).cast("long").alias(
             "approx_customers"
         ),
-        long_sum("sales_amount").alias("total_sales"),
+        F.sum("sales").alias("total_sales"),
     )
     return g.orderBy("order_date")
 
@@ -84,8 +91,7 @@ def stratified_sales_sample(star: Star, fraction: float = 0.01, seed: int = 42)
     """
     sample = star.lines.where(F.rand(seed) < F.lit(fraction))
     products = star.product_attrs(keyed=True).select("product_ref", "product_key", "category")
-    customers = star.customer_attrs(keyed=True).select("customer_ref", "customer_key")
-    out = sample.join(products, "product_ref", "left").join(customers, "customer_ref", "left")
+    out = sample.join(products, "product_ref", "left").join(star.customer_keys, "customer_ref", "left")
     return out.select(
         "order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity", "price", "category"
     )
@@ -129,8 +135,7 @@ def spend_points(star: Star) -> DataFrame:
     per = star.lines.where(F.col("customer_ref").isNotNull()).groupBy("customer_ref").agg(
         long_sum("sales_amount").alias("spending"), F.count_distinct("order_number").alias("orders")
     )
-    keys = star.customer_attrs(keyed=True).select("customer_ref", "customer_key")
-    return per.join(keys, "customer_ref", "inner").select(
+    return per.join(star.customer_keys, "customer_ref", "inner").select(
         "customer_key",
         F.log10(F.lit(1.0) + F.coalesce(F.col("spending"), F.lit(0)).cast("double")).alias("x"),
         F.log10(F.lit(1.0) + F.col("orders").cast("double")).alias("y"),

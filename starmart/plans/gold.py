@@ -51,42 +51,55 @@ PRODUCT_COLUMNS = [
     "dwh_create_date",
 ]
 
-def customer_rows(silver: Silver, validate: bool = True, load_time: _dt.datetime | None = None) -> DataFrame:
+# ERP tables that complete a customer, with the columns they add.
+ERP_LOOKUPS = {"demographics": ("bdate", "gen"), "locations": ("cntry",)}
+
+
+def _look_up(customers: DataFrame, side: DataFrame, columns: tuple[str, ...], validate: bool) -> DataFrame:
+    cid = fold("cid").alias("_cid")
+    if not validate:
+        return customers.join(side.select(cid, *columns), fold("cst_key") == F.col("_cid"), "left").drop("_cid")
+    single = side.groupBy(cid).agg(F.count(F.lit(1)).alias("_n"), *[F.max(c).alias(c) for c in columns])
+    joined = customers.join(single, fold("cst_key") == F.col("_cid"), "left")
+    matched_once = F.coalesce(F.col("_n"), F.lit(0)) <= 1
+    return require(joined, matched_once, "dim_customers: a customer matches more than one ERP row").drop("_cid", "_n")
+
+
+def customer_rows(
+    silver: Silver,
+    validate: bool = True,
+    load_time: _dt.datetime | None = None,
+    lookups: Iterable[str] = tuple(ERP_LOOKUPS),
+) -> DataFrame:
     """Customer dimension rows without keys.
 
+    ``lookups`` names the ERP tables to join; a report that asks for fewer
+    neither reads nor checks the others, and their columns are left out.
+
     ERP rows match when the customer number equals their cid, ignoring case
     and trailing spaces. With ``validate`` each ERP side is first reduced to
     one row per folded cid with a match count, and a customer matching more
     than one row fails the job; without it, duplicate ERP rows fan out, as a
     plain join does (used to report such problems).
     """
-    demo, loc = silver.demographics, silver.locations
+    joined = silver.customers
+    for name in lookups:
+        joined = _look_up(joined, getattr(silver, name), ERP_LOOKUPS[name], validate)
     if validate:
-        demo = demo.groupBy(fold("cid").alias("_dk")).agg(
-            F.count(F.lit(1)).alias("_dn"), F.max("bdate").alias("bdate"), F.max("gen").alias("gen")
-        )
-        loc = loc.groupBy(fold("cid").alias("_lk")).agg(
-            F.count(F.lit(1)).alias("_ln"), F.max("cntry").alias("cntry")
-        )
-    else:
-        demo = demo.select(fold("cid").alias("_dk"), "bdate", "gen")
-        loc = loc.select(fold("cid").alias("_lk"), "cntry")
-    key = fold("cst_key")
-    joined = silver.customers.join(demo, key == F.col("_dk"), "left").join(loc, key == F.col("_lk"), "left")
-    if validate:
-        single = (F.coalesce(F.col("_dn"), F.lit(0)) <= 1) & (F.coalesce(F.col("_ln"), F.lit(0)) <= 1)
-        joined = require(joined, single, "dim_customers: a customer matches more than one ERP row")
         joined = require(joined, F.col("cst_id").isNotNull(), "dim_customers: customer_id is NULL")
     stamp = load_stamp(load_time) if load_time else F.col("dwh_create_date")
+    looked_up = []
+    if "demographics" in lookups:
+        looked_up += [resolve_gender("cst_gndr", "gen").alias("gender"), F.col("bdate").alias("birthdate")]
+    if "locations" in lookups:
+        looked_up.append(F.col("cntry").alias("country"))
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
         F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
         F.col("cst_marital_status").alias("marital_status"),
-        resolve_gender("cst_gndr", "gen").alias("gender"),
-        F.col("bdate").alias("birthdate"),
+        *looked_up,
         F.col("cst_create_date").alias("create_date"),
         stamp.alias("dwh_create_date"),
     )
@@ -279,6 +292,14 @@ class Star:
     def stored(cls, dim_customers: DataFrame, dim_products: DataFrame, fact_sales: DataFrame) -> Star:
         return cls(tables={"dim_customers": dim_customers, "dim_products": dim_products, "fact_sales": fact_sales})
 
+    def hold(self, **dimensions: DataFrame) -> Star:
+        """Takes ``dim_customers`` or ``dim_products`` from given tables instead of building them from the extracts."""
+        for name, table in dimensions.items():
+            rows = name.removeprefix("dim_")
+            setattr(self, name, table)
+            setattr(self, rows, table.drop(f"{rows.removesuffix('s')}_key"))
+        return self
+
     @property
     def is_stored(self) -> bool:
         return bool(self._tables)
@@ -344,6 +365,23 @@ class Star:
         rows = self.dim_products if keyed else self.products
         return rows.withColumn("product_ref", fold("product_number"))
 
+    def customers_with(self, *lookups: str) -> DataFrame:
+        """Customer attributes of the CRM and of the named ERP tables (see ``ERP_LOOKUPS``) only."""
+        return self.customers if self.is_stored else customer_rows(self.silver, self.validate, lookups=lookups)
+
+    def customer_refs(self, *lookups: str) -> DataFrame:
+        """As :meth:`customers_with`, with ``customer_ref``."""
+        if self.is_stored:
+            return self.customer_attrs()
+        return self.customers_with(*lookups).withColumn("customer_ref", F.col("customer_id"))
+
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        """(customer_ref, customer_key) of every customer; numbers the ids alone, not whole rows."""
+        if self.is_stored or not self.validate or "dim_customers" in vars(self):
+            return self.customer_attrs(keyed=True).select("customer_ref", "customer_key")
+        return key_customers(self.customer_ids().select("customer_id")).withColumnRenamed("customer_id", "customer_ref")
+
     def customer_attrs(self, keyed: bool = False) -> DataFrame:
         """Customer dimension rows with ``customer_ref`` (and customer_key when ``keyed``)."""
         if self.is_stored:

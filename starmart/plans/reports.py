@@ -62,13 +62,10 @@ def _by_product(star: Star, aggs: list[Column], group: tuple = (), keyed: bool =
     return per.join(star.product_attrs(keyed), "product_ref", "left")
 
 
-def _by_customer(
-    star: Star, aggs: list[Column], group: tuple = (), keyed: bool = False, lines=None, ids_only: bool = False
-) -> DataFrame:
+def _by_customer(star: Star, aggs: list[Column], customers: DataFrame, group: tuple = (), lines=None) -> DataFrame:
+    """Lines summed per customer, with the columns of ``customers`` (which has ``customer_ref``)."""
     lines = star.lines if lines is None else lines
-    per = lines.groupBy("customer_ref", *group).agg(*aggs)
-    attrs = star.customer_ids() if ids_only else star.customer_attrs(keyed)
-    return per.join(attrs, "customer_ref", "left")
+    return lines.groupBy("customer_ref", *group).agg(*aggs).join(customers, "customer_ref", "left")
 
 
 def _dated(star: Star) -> DataFrame:
@@ -86,12 +83,12 @@ def _share(df: DataFrame, label: str, extra: tuple = ()) -> DataFrame:
 
 def distinct_countries(star: Star) -> DataFrame:
     """Distinct customer countries, ascending with NULL first; NULL and 'n/a' are separate values."""
-    return _label_groups(star.customers, ["country"]).orderBy(F.col("country").asc_nulls_first())
+    return _label_groups(star.customers_with("locations"), ["country"]).orderBy(F.col("country").asc_nulls_first())
 
 
 def distinct_marital_statuses(star: Star) -> DataFrame:
     """Distinct customer marital statuses, ascending."""
-    return _label_groups(star.customers, ["marital_status"]).orderBy(F.col("marital_status").asc_nulls_first())
+    return _label_groups(star.customers_with(), ["marital_status"]).orderBy(F.col("marital_status").asc_nulls_first())
 
 
 def product_hierarchy(star: Star) -> DataFrame:
@@ -114,7 +111,9 @@ def order_date_range(star: Star) -> DataFrame:
 def customer_age_range(star: Star, as_of: _dt.date | _dt.datetime | str | None = None) -> DataFrame:
     """Oldest and youngest birthdates and their ages in calendar years at ``as_of`` (one row)."""
     today = date_literal(as_of or _dt.date.today())
-    r = star.customers.agg(F.min("birthdate").alias("oldest_birthdate"), F.max("birthdate").alias("youngest_birthdate"))
+    r = star.customers_with("demographics").agg(
+        F.min("birthdate").alias("oldest_birthdate"), F.max("birthdate").alias("youngest_birthdate")
+    )
     return r.select(
         "oldest_birthdate",
         year_diff("oldest_birthdate", today).alias("oldest_age"),
@@ -158,7 +157,7 @@ def avg_cost_by_category(star: Star) -> DataFrame:
 
 def customers_by_country(star: Star) -> DataFrame:
     """Customers per country, buyers or not; NULL (no location) and 'n/a' are separate groups."""
-    g = _label_groups(star.customers, ["country"], F.count(F.lit(1)).alias("total_customers"))
+    g = _label_groups(star.customers_with("locations"), ["country"], F.count(F.lit(1)).alias("total_customers"))
     return g.orderBy(F.col("total_customers").desc(), F.col("country").asc_nulls_first())
 
 
@@ -174,7 +173,7 @@ def revenue_by_category(star: Star) -> DataFrame:
 
 def items_by_country(star: Star) -> DataFrame:
     """Units sold per customer country; no customer or no location form the NULL group."""
-    per = _by_customer(star, [long_sum("quantity").alias("q")])
+    per = _by_customer(star, [long_sum("quantity").alias("q")], star.customer_refs("locations"))
     g = _label_groups(per, ["country"], F.sum("q").alias("total_sold_items"))
     return g.orderBy(F.col("total_sold_items").desc_nulls_last(), F.col("country").asc_nulls_first())
 
@@ -188,7 +187,7 @@ def category_share(star: Star) -> DataFrame:
 
 def country_share(star: Star) -> DataFrame:
     """Sales per customer country with the grand total and each country's percentage."""
-    per = _by_customer(star, [long_sum("sales_amount").alias("s")])
+    per = _by_customer(star, [long_sum("sales_amount").alias("s")], star.customer_refs("locations"))
     out = _share(per, "country").select("country", "total_sales", "overall_sales", "percentage_of_total")
     return out.orderBy(F.col("total_sales").desc_nulls_last(), F.col("country").asc_nulls_first())
 
@@ -204,6 +203,8 @@ def product_line_performance(star: Star) -> DataFrame:
 def subcategory_share(star: Star) -> DataFrame:
     """Each subcategory's sales and its share within its category."""
     per = _by_product(star, [long_sum("sales_amount").alias("s")])
+    # Whatever has no category forms one group.
+    per = per.withColumn("subcategory", F.when(F.col("category").isNotNull(), F.col("subcategory")))
     g = _label_groups(per, ["category", "subcategory"], F.sum("s").alias("total_sales"))
     g = g.withColumn("category_sales", F.sum("total_sales").over(Window.partitionBy(fold("category"))))
     out = g.withColumn("percentage_of_category", percent("total_sales", "category_sales"))
@@ -215,7 +216,7 @@ def subcategory_share(star: Star) -> DataFrame:
 def country_category_rollup(star: Star) -> DataFrame:
     """Revenue by (country, category) with per-country subtotals and a grand total."""
     per = star.lines.groupBy("customer_ref", "product_ref").agg(long_sum("sales_amount").alias("s"))
-    per = per.join(star.customer_attrs().select("customer_ref", "country"), "customer_ref", "left")
+    per = per.join(star.customer_refs("locations").select("customer_ref", "country"), "customer_ref", "left")
     per = per.join(star.product_attrs().select("product_ref", "category"), "product_ref", "left")
     r = per.rollup(fold("country").alias("_c"), fold("category").alias("_k")).agg(
         F.grouping_id().alias("_level"),
@@ -238,7 +239,7 @@ def country_category_rollup(star: Star) -> DataFrame:
 
 def sales_by_gender_and_marital_status(star: Star) -> DataFrame:
     """Buyers and revenue per (gender, marital_status); lines without a customer form (NULL, NULL)."""
-    per = _by_customer(star, [long_sum("sales_amount").alias("s")])
+    per = _by_customer(star, [long_sum("sales_amount").alias("s")], star.customer_refs("demographics"))
     g = _label_groups(
         per, ["gender", "marital_status"], F.count("customer_id").alias("buyers"), F.sum("s").alias("total_sales")
     )
@@ -253,9 +254,9 @@ def monthly_sales(star: Star) -> DataFrame:
     per = _by_customer(
         star,
         [long_sum("sales_amount").alias("s"), long_sum("quantity").alias("q")],
+        star.customer_ids(),
         group=(period_start("order_date", "month").alias("order_date"),),
         lines=_dated(star),
-        ids_only=True,
     )
     g = per.groupBy("order_date").agg(
         F.sum("s").alias("total_sales"),
@@ -329,6 +330,7 @@ def yearly_country_sales(star: Star) -> DataFrame:
     per = _by_customer(
         star,
         [long_sum("sales_amount").alias("s"), long_sum("quantity").alias("q")],
+        star.customer_refs("locations"),
         group=(F.year("order_date").alias("order_year"),),
         lines=_dated(star),
     )
@@ -368,8 +370,7 @@ def _lifecycle_rows(star: Star, keyed: bool) -> DataFrame:
     per = _by_customer(
         star,
         [long_sum("sales_amount").alias("sp"), F.min("order_date").alias("fo"), F.max("order_date").alias("lo")],
-        keyed=keyed,
-        ids_only=not keyed,
+        star.customer_keys if keyed else star.customer_ids(),
     )
     g = per.groupBy(F.col(who).alias("_who")).agg(
         F.sum("sp").alias("total_spending"), F.min("fo").alias("first_order"), F.max("lo").alias("last_order")
@@ -430,13 +431,13 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
     """
     spark = star.lines.sparkSession
     if star.is_stored:
-        per = _by_customer(star, [long_sum("sales_amount").alias("s")], keyed=True)
+        per = _by_customer(star, [long_sum("sales_amount").alias("s")], star.customer_keys)
         g = per.groupBy("customer_key").agg(F.sum("s").alias("total_revenue"))
         best = top_k(g, k, "total_revenue", ["customer_key"])
         names = star.dim_customers.select("customer_key", "first_name", "last_name")
-        out = F.broadcast(best).join(names, "customer_key", "left")
+        out = best.join(F.broadcast(names.join(F.broadcast(best), "customer_key", "left_semi")), "customer_key", "left")
     else:
-        per = _by_customer(star, [long_sum("sales_amount").alias("s")], ids_only=True)
+        per = _by_customer(star, [long_sum("sales_amount").alias("s")], star.customer_ids())
         g = per.groupBy("customer_id").agg(F.sum("s").alias("total_revenue"))
         winners = top_k(g, k, "total_revenue", ["customer_id"]).collect()
         ids = [r["customer_id"] for r in winners]
@@ -446,8 +447,8 @@ def top_customers(star: Star, k: int = 10) -> DataFrame:
             [(r["customer_id"], keys.get(r["customer_id"]), r["total_revenue"]) for r in winners],
             "customer_id bigint, customer_key bigint, total_revenue bigint",
         )
-        names = star.customers.select("customer_id", "first_name", "last_name")
-        out = F.broadcast(best).join(names, "customer_id", "left")
+        names = star.customers_with().where(F.col("customer_id").isin(known)).select("customer_id", "first_name", "last_name")
+        out = best.join(F.broadcast(names), "customer_id", "left")
     return out.select("customer_key", "first_name", "last_name", "total_revenue").orderBy(
         F.col("total_revenue").desc_nulls_last(), F.col("customer_key").asc_nulls_first()
     )
@@ -463,8 +464,7 @@ def days_between_orders(star: Star) -> DataFrame:
     per = days.groupBy("customer_ref").agg(
         F.count(F.lit(1)).alias("order_days"), F.min("order_date").alias("_first"), F.max("order_date").alias("_last")
     )
-    keys = star.customer_attrs(keyed=True).select("customer_ref", "customer_key")
-    out = per.join(keys, "customer_ref", "inner")
+    out = per.join(star.customer_keys, "customer_ref", "inner")
     gap = F.when(
         F.col("order_days") > 1, F.datediff("_last", "_first").cast("double") / (F.col("order_days") - 1)
     )

@@ -47,6 +47,24 @@ def test_category_share_prunes_the_sales_scan_and_aggregates_before_joining(spar
     assert "partial_sum" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "unread"),
+    [
+        ("country_share", "bdate"),
+        ("items_by_country", "bdate"),
+        ("distinct_countries", "bdate"),
+        ("customers_by_country", "bdate"),
+        ("yearly_country_sales", "bdate"),
+        ("country_category_rollup", "bdate"),
+        ("customer_age_range", "cntry"),
+        ("distinct_marital_statuses", "cid"),
+    ],
+)
+def test_customer_reports_scan_only_the_lookups_they_show(spark, sf_small, name, unread):
+    plan = plan_text(getattr(queries, name)(spark, sf_small))
+    assert not [line for line in plan.splitlines() if "ReadSchema" in line and f"{unread}:" in line]
+
+
 def test_order_date_range_reads_one_sales_column(spark, sf_small):
     plan = plan_text(queries.order_date_range(spark, sf_small))
     schemas = [line.split("ReadSchema:")[1].strip() for line in plan.splitlines() if "ReadSchema" in line]

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart import queries
+from starmart.operators import check_foreign_key, check_primary_key
 from starmart.plans import quality, reports
 from starmart.plans.gold import Star
 from starmart.schemas import BRONZE
@@ -108,6 +109,30 @@ def test_duplicate_location_rows_fail_the_customer_dimension(spark):
     assert [(r["table_name"], r["key_value"], r["row_count"]) for r in dupes] == [("dim_customers", "1", 2)]
 
 
+def test_duplicates_in_an_unread_extract_do_not_stop_a_report(spark):
+    star = base_star(spark, sales=[sale("SO1", "P1", 1, 20240105, 30)], demographics=[("CU1", None, "F"), ("NASCU1", None, "M")])
+    assert [(r["country"], r["total_sales"]) for r in reports.country_share(star).collect()] == [("Germany", 30)]
+    assert [r["customer_key"] for r in reports.days_between_orders(star).collect()] == [1]
+
+
+def test_key_checks_list_null_repeated_and_dangling_keys(spark):
+    keys = spark.createDataFrame([(1,), (1,), (3,), (None,)], "k long")
+    repeated = {(r["key_value"], r["row_count"]) for r in check_primary_key(keys, "k", "t").collect()}
+    assert repeated == {(1, 2), (None, 1)}
+    parents = spark.createDataFrame([(3,), (None,)], "k long")
+    dangling = check_foreign_key(keys, "k", parents, "k", "parent").collect()
+    assert [tuple(r) for r in dangling] == [("parent", 1, 2)]
+
+
+def test_products_without_a_category_form_one_subcategory_group(spark):
+    sales = [sale("SO1", "Q1", 1, 20240105, 30), sale("SO2", "C1", 1, 20240105, 10)]
+    star = base_star(spark, sales=sales)
+    # A made-up lookup row with a subcategory but no category.
+    rows = star.products.withColumn("category", F.lit(None).cast("string"))
+    star.products = rows
+    assert [(r["category"], r["subcategory"], r["total_sales"]) for r in reports.subcategory_share(star).collect()] == [(None, None, 40)]
+
+
 def test_product_number_under_two_raw_keys_fails_the_product_dimension(spark):
     products = base_products() + [(14, "CC-DD-P1", "Other One", 1, "M", TS(2021, 1, 1), None)]
     with pytest.raises(PySparkException, match="not unique"):
