@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import char_length, fold, impossible_int_date
-from starmart.operators import check_foreign_key, check_unique, row_too_wide
+from starmart.operators import check_foreign_key, check_primary_key, check_unique, row_too_wide
 from starmart.plans.gold import Star
 from starmart.plans.silver import Silver
 from starmart.schemas import AUDIT, BRONZE, EXTRACTS, GOLD, TEXT_WIDTH, text_columns
@@ -97,11 +97,7 @@ def load_silver(
 
 
 def _dimension_stats(df: DataFrame, table: str, key: str, required: list[str], texts: list[str]) -> DataFrame:
-    """One aggregation over a keyed dimension; a row (with its statistics) only if something is wrong.
-
-    Keys are assigned in disjoint per-partition ranges, so no NULL key, a
-    smallest key of 1 and a largest equal to the row count prove 1..N.
-    """
+    """One aggregation over a keyed dimension; a row (with its statistics) only if something is wrong."""
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count(key).alias("keyed"),
@@ -134,15 +130,24 @@ def dimension_violations(star: Star) -> dict[str, DataFrame]:
                 text_columns(GOLD["dim_products"]),
             )
         ),
+        "unique surrogate keys": check_primary_key(star.dim_customers, "customer_key", "dim_customers").unionByName(
+            check_primary_key(star.dim_products, "product_key", "dim_products")
+        ),
         "unique business keys": check_unique(star.dim_customers, F.col("customer_id"), "dim_customers").unionByName(
             check_unique(star.dim_products, fold("product_number"), "dim_products")
         ),
     }
 
 
+def _key_digest(column: str) -> Column:
+    """Hashes of all keys combined, in any order."""
+    return F.bit_xor(F.xxhash64(F.col(column).cast("long")))
+
+
 def fact_statistics() -> list:
-    """Aggregates observed while the fact is staged: row count, key range, NULL and over-wide order numbers."""
+    """Aggregates observed while the fact is staged: key range and digest, NULL and over-wide order numbers."""
     return [
+        _key_digest("sales_key").alias("digest"),
         F.count("sales_key").alias("keyed"),
         F.min("sales_key").alias("lo"),
         F.max("sales_key").alias("hi"),
@@ -151,16 +156,16 @@ def fact_statistics() -> list:
     ]
 
 
-def fact_problems(stats: dict) -> list[str]:
+def fact_problems(spark: SparkSession, stats: dict) -> list[str]:
     """Violations shown by the staged fact's statistics.
 
-    Sales keys are assigned in disjoint per-partition ranges, so no NULL key,
-    a smallest key of 1 and a largest key equal to the row count prove them
-    to be exactly 1..N, without a shuffle of every key.
+    Keys are exactly 1..N if there are N of them and their digest is that of
+    1..N, so repeated keys show without a shuffle of every key.
     """
     problems = []
     rows = stats["rows"]
-    if rows and not (stats["keyed"] == rows and stats["lo"] == 1 and stats["hi"] == rows):
+    dense = spark.range(1, rows + 1).agg(_key_digest("id")).first()[0]
+    if rows and not (stats["keyed"] == rows and stats["lo"] == 1 and stats["hi"] == rows and stats["digest"] == dense):
         problems.append(f"sales keys are not 1..{rows}: {stats}")
     if stats["null_order_numbers"]:
         problems.append(f"{stats['null_order_numbers']} fact rows without an order number")
@@ -208,7 +213,7 @@ def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> Da
     started = time.perf_counter()
     fact = star.fact(with_key=True).withColumn("dwh_create_date", stamp).select(*GOLD["fact_sales"].names)
     version, seen = warehouse.stage("gold", "fact_sales", fact, *fact_statistics())
-    problems = fact_problems(seen)
+    problems = fact_problems(spark, seen)
     if problems:
         raise LoadRejected("gold load rejected; " + "; ".join(problems))
     staged = warehouse.read_version("gold", "fact_sales", version)

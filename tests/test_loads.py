@@ -196,6 +196,14 @@ def test_dimension_checks_report_null_ids_and_wide_text(spark):
     assert '"wide_product_name":1' in found["dim_products"]
 
 
+def test_repeated_fact_keys_are_reported(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for keys, problems in (([2, 1, 3], 0), ([1, 1, 3], 1), ([], 0)):
+        fact = spark.createDataFrame([(k, "SO1") for k in keys], "sales_key long, order_number string")
+        _, seen = wh.stage("gold", "fact_sales", fact, *loads.fact_statistics())
+        assert len(loads.fact_problems(spark, seen)) == problems
+
+
 def test_catalog_tables_follow_the_latest_warehouse(spark, tmp_path):
     first = Warehouse(spark, str(tmp_path / "one"), prefix="catalogtest_")
     second = Warehouse(spark, str(tmp_path / "two"), prefix="catalogtest_")
