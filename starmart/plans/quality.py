@@ -211,6 +211,14 @@ def duplicate_customer_records(raw: Extracts) -> DataFrame:
     return g.where(F.col("row_count") > 1).orderBy("cst_id")
 
 
+def repeated_sales_lines(raw: Extracts) -> DataFrame:
+    """Sales lines that arrive more than once, equal in every column, and the amount that their repeats add."""
+    copies = F.count(F.lit(1))
+    lines = raw.sales_details.groupBy(*BRONZE["crm_sales_details"].names).agg(copies.alias("copies")).where("copies > 1")
+    amount = repair_sales(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")).cast("long")
+    return lines.withColumn("extra_sales", (F.col("copies") - 1) * amount)
+
+
 def invalid_sales_dates(raw: Extracts) -> DataFrame:
     """Raw sales date values that cleaning turns into NULL, per column and value."""
     stacked = raw.sales_details.select(*SALES_DATE_COLUMNS).unpivot([], list(SALES_DATE_COLUMNS), "column_name", "raw_value")

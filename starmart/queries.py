@@ -15,7 +15,7 @@ import hashlib
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import approx, loads, quality, reports
+from starmart.plans import approx, history, loads, quality, reports
 from starmart.plans.gold import Star
 from starmart.plans.silver import (
     silver_categories as _silver_categories,
@@ -97,6 +97,14 @@ def preview_fact_sales(spark: SparkSession, source_dir: str, n: int = 10) -> Dat
     return reports.preview(star(spark, source_dir).fact_sales(), n)
 
 
+def preview_dim_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return reports.preview(star(spark, source_dir).dim_customers, n)
+
+
+def preview_dim_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return reports.preview(star(spark, source_dir).dim_products_table(), n)
+
+
 def sales_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_detail(star(spark, source_dir))
 
@@ -292,9 +300,28 @@ def invalid_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.invalid_sales_dates(extracts(spark, source_dir))
 
 
+def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.repeated_sales_lines(extracts(spark, source_dir))
+
+
 def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = extracts(spark, source_dir)
-    return quality.layer_reconciliation(raw, Star.build(raw))
+    return quality.layer_reconciliation(raw, Star.build(raw, validate=False))
+
+
+# --- history --------------------------------------------------------------------------------------
+
+
+def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.product_cost_changes(extracts(spark, source_dir).prd_info)
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_history(extracts(spark, source_dir).cust_info)
+
+
+def gross_profit_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.gross_profit_by_category(star(spark, source_dir))
 
 
 # --- approximate, sampled and learned -------------------------------------------------------------
@@ -337,8 +364,11 @@ def _has_layer(wh: Warehouse, layer: str) -> bool:
     return all(wh.exists(layer, name) for name in EXTRACTS)
 
 
-def load_bronze(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    return loads.load_bronze(_warehouse(spark, source_dir, warehouse_root), source_dir)
+def load_bronze(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """Loads the extracts, which are files of format ``fmt`` (parquet or csv)."""
+    return loads.load_bronze(_warehouse(spark, source_dir, warehouse_root), source_dir, fmt)
 
 
 def load_silver(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
@@ -359,9 +389,10 @@ def load_gold(spark: SparkSession, source_dir: str, warehouse_root: str | None =
     return loads.load_gold(wh)
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    return loads.refresh_warehouse(_warehouse(spark, source_dir, warehouse_root), source_dir)
-
+def refresh_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    return loads.refresh_warehouse(_warehouse(spark, source_dir, warehouse_root), source_dir, fmt)
 
 
 # --- streaming jobs (run until caught up with the files present, then read the result) --------
@@ -375,6 +406,15 @@ def _stream_locations(spark: SparkSession, source_dir: str, job: str, warehouse_
     return f"{wh.root}/streams/{job}", checkpoint
 
 
+def _held_star(spark: SparkSession, source_dir: str, job: str, warehouse_root: str | None, *dimensions: str) -> Star:
+    """A star whose named dimensions stay those of the job's first start, however the extracts change later."""
+    wh, layer = _warehouse(spark, source_dir, warehouse_root), f"streams_{job}"
+    built = star(spark, source_dir)
+    if not all(wh.exists(layer, name) for name in dimensions):
+        wh.publish(layer, {name: wh.stage(layer, name, getattr(built, name))[0] for name in dimensions})
+    return built.hold(**{name: wh.read(layer, name) for name in dimensions})
+
+
 def stream_ingest_sales(
     spark: SparkSession, source_dir: str, warehouse_root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -398,7 +438,7 @@ def stream_fact_sales(
 ) -> DataFrame:
     out, ckpt = _stream_locations(spark, source_dir, "fact_sales", warehouse_root)
     stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
-    dims = star(spark, source_dir)
+    dims = _held_star(spark, source_dir, "fact_sales", warehouse_root, "dim_customers", "dim_products")
     stream_jobs.append_fact(stream, dims, f"{out}/fact", f"{out}/quarantine", ckpt).awaitTermination()
     return stream_jobs.read_appended(spark, f"{out}/fact", GOLD["fact_sales"])
 
@@ -417,7 +457,7 @@ def stream_monthly_sales(
 ) -> DataFrame:
     out, ckpt = _stream_locations(spark, source_dir, "monthly_sales", warehouse_root)
     stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
-    dims = star(spark, source_dir)
+    dims = _held_star(spark, source_dir, "monthly_sales", warehouse_root, "dim_customers")
     stream_jobs.monthly_sales(stream, dims, f"{out}/pairs", f"{out}/results", ckpt).awaitTermination()
     try:
         results = spark.read.parquet(f"{out}/results")
@@ -431,7 +471,7 @@ def stream_category_revenue(
 ) -> DataFrame:
     out, ckpt = _stream_locations(spark, source_dir, "category_revenue", warehouse_root)
     stream = stream_jobs.extract_stream(spark, source_dir, "crm_sales_details", max_files_per_trigger)
-    dims = star(spark, source_dir)
+    dims = _held_star(spark, source_dir, "category_revenue", warehouse_root, "dim_products")
     stream_jobs.category_revenue(stream, dims, f"{out}/results", ckpt).awaitTermination()
     try:
         return spark.read.parquet(f"{out}/results")
