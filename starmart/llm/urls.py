@@ -109,6 +109,6 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
         .groupBy("tokens").agg(F.max("mined").alias("best"))
         .select("tokens", F.col("best.verdict").alias("mined"))
     )
-    return judged.join(best, "tokens", "left").select(
+    return judged.join(broadcast_if_small(best), "tokens", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("listed", "mined", F.lit(default)).alias("verdict")
     )
