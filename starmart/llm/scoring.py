@@ -1,12 +1,18 @@
 """Log probabilities of texts under a language model learned from the corpus.
 
-A text is a sequence of words and a final end. A word's probability comes from
-its count in the training texts, smoothed by how likely a probabilistic suffix
-tree spells it: ``(count + weight * spelled) / (total + weight)``, where the
-weight is the number of words seen once, which estimates how much of new text
-is unseen. The tree predicts each byte of a word from the longest suffix of the
-bytes before it that the tree retained. A suffix is retained if it is frequent
-and its next-byte distribution differs enough from that of the next shorter one.
+A text is a sequence of words and a final end. Two probabilistic suffix trees
+predict it. Each retains a context if it is frequent and the distribution of
+what follows differs enough from that after the next shorter context, and each
+predicts from the longest retained suffix of what came before.
+
+- The spelling tree predicts the bytes of a word. A word's own probability is
+  ``(count + weight * spelled) / (total + weight)``, where the weight is the
+  number of words seen once, which estimates how much of new text is unseen.
+- The word tree predicts a word's symbol from the symbols of the two words
+  before it. The symbol of a very frequent word is the word itself, that of any
+  other its first two bytes. Given its symbol, a word keeps its own probability.
+
+Together they give all possible next words a probability of one.
 
 Everything is counted over all training texts. Only words and suffixes above a
 fixed share of the corpus are broadcast, so their number is bounded at any size;
@@ -32,11 +38,16 @@ FREQUENT = 1e-6
 # Bytes of the longest context, and the share of all bytes from which a context's successor is kept.
 DEPTH = 6
 KEPT = 1e-6
-# Bits by which a context's own distribution has to shorten the training text, per context.
+# Bits by which a context's own distribution has to shorten the training text to be retained.
 DIVERGENCE = 16.0
+# Share of all tokens from which a word is a symbol of its own, and the bits of a symbol: 65,536 pairs of bytes, then words.
+NAMED = 1e-3
+SYMBOL = 17
+PAIRS = 1 << 16
+# Tokens whose symbols a task counts at a time.
+HELD_TOKENS = 2_000_000
 # Words counted by a task before it hands on what it has.
 HELD_WORDS = 500_000
-_BYTE = np.uint64(8)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -77,9 +88,9 @@ def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return window, place, np.repeat(np.arange(len(words)), sizes)
 
 
-def _last(window: np.ndarray, n: int) -> np.ndarray:
-    """The last ``n`` bytes of each window."""
-    return window & np.uint64((1 << (8 * n)) - 1)
+def _last(window: np.ndarray, n: int, bits: int = 8) -> np.ndarray:
+    """The last ``n`` bytes, or symbols of so many bits, of each window."""
+    return window & np.uint64((1 << (bits * n)) - 1)
 
 
 def gram_counts(counts: DataFrame, depth: int) -> DataFrame:
@@ -105,43 +116,58 @@ def gram_counts(counts: DataFrame, depth: int) -> DataFrame:
 class SuffixTree:
     """Retained contexts by length: successors' log10 probabilities, and what each context leaves to the shorter one."""
 
-    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]]):
-        """``grams[d]``: sorted context-and-successor keys and counts; ``totals[d]``: sorted contexts and counts."""
-        root = np.ones(256)
-        root[(grams[0][0]).astype(np.int64)] += grams[0][1]
-        self.root = np.log10(root / root.sum())
+    def __init__(
+        self,
+        grams: list[tuple[np.ndarray, np.ndarray]],
+        totals: list[tuple[np.ndarray, np.ndarray]],
+        bits: int = 8,
+        root: np.ndarray | None = None,
+    ):
+        """``grams[d]``: sorted context-and-successor keys and counts; ``totals[d]``: sorted contexts and counts.
+
+        ``root`` gives the successors' log10 probabilities without context, by default those of their counts.
+        """
+        if root is None:
+            seen = np.ones(1 << bits)
+            seen[(grams[0][0]).astype(np.int64)] += grams[0][1]
+            root = np.log10(seen / seen.sum())
+        self.root, self.bits, shift = root, bits, np.uint64(bits)
         self.levels: list[tuple[np.ndarray, ...]] = []
         for size in range(1, len(grams)):
             (key, n), (context, total) = grams[size], totals[size]
             if not len(key):
                 break
-            at = np.searchsorted(context, key >> _BYTE)
-            shorter = self.log_next(_last(key, size), size - 1)
-            # A context hands the share of its rare successors, and one more observation, to the shorter one.
-            left = total - np.bincount(at, n, len(context)) + 1
-            p = np.log10((n + left[at] * 10**shorter) / (total[at] + 1))
-            gain = np.bincount(at, n * (p - shorter), len(context)) * np.log2(10)
+            at = np.searchsorted(context, key >> shift)
+            shorter = self.log_next(_last(key, size, bits), size - 1)
+            # A context hands the share of its rare successors, and one observation per known one, to the shorter one.
+            known = np.bincount(at, minlength=len(context))
+            left = total - np.bincount(at, n, len(context)) + known
+            own = n + left[at] * 10**shorter
+            p = np.log10(own / (total + known)[at])
+            # Each occurrence is predicted from the others, or contexts seen a few times would seem to tell a lot.
+            others = np.log10((own - 1 + 1e-9) / (total + known - 1 + 1e-9)[at])
+            gain = np.bincount(at, n * (others - shorter), len(context)) * np.log2(10)
             keep = gain > DIVERGENCE
-            back = np.log10(left / (total + 1))
+            back = np.log10(np.maximum(left, 1e-9) / np.maximum(total + known, 1))
             self.levels.append((key[keep[at]], p[keep[at]], context[keep], back[keep]))
 
     def log_next(self, window: np.ndarray, depth: int) -> np.ndarray:
-        """log10 P(last byte | longest retained suffix of up to ``depth`` bytes before it)."""
-        result = np.zeros(len(window))
+        """log10 P(last byte or symbol | longest retained suffix of up to ``depth`` of those before it)."""
+        result, shift = np.zeros(len(window)), np.uint64(self.bits)
         left = np.arange(len(window))
         for size in range(min(depth, len(self.levels)), 0, -1):
             key, p, context, back = self.levels[size - 1]
             if not len(key):
                 continue
-            gram = _last(window[left], size + 1)
+            gram = _last(window[left], size + 1, self.bits)
             at = np.minimum(np.searchsorted(key, gram), len(key) - 1)
             hit = key[at] == gram
             result[left[hit]] += p[at[hit]]
             left, gram = left[~hit], gram[~hit]
-            at = np.minimum(np.searchsorted(context, gram >> _BYTE), len(context) - 1)
-            held = context[at] == gram >> _BYTE
+            at = np.minimum(np.searchsorted(context, gram >> shift), len(context) - 1)
+            held = context[at] == gram >> shift
             result[left[held]] += back[at[held]]
-        result[left] += self.root[_last(window[left], 1).astype(np.int64)]
+        result[left] += self.root[_last(window[left], 1, self.bits).astype(np.int64)]
         return result
 
     def spell(self, words: list[bytes]) -> np.ndarray:
@@ -159,26 +185,90 @@ class SuffixTree:
         return np.bincount(word, result, len(words))
 
 
-def grow_tree(counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
-    """The suffix tree of a table of word counts.
+def _by_size(df: DataFrame, least: float, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted keys and their counts per length, of the rows that count at least ``least``."""
+    rows = df.where(F.col("n") >= least).toArrow()
+    size, gram, n = (rows[c].to_numpy() for c in ("size", "gram", "n"))
+    found = []
+    for d in range(depth + 1):
+        key = gram[size == d].astype(np.uint64)
+        found.append((np.sort(key), n[size == d][np.argsort(key)].astype(float)))
+    return found
 
-    Successors and contexts above a fixed share of all bytes come to the driver:
-    at most ``(depth + 1) / KEPT`` each.
-    """
-    grams = gram_counts(counts, depth).checkpoint()
+
+def _frequent_grams(grams: DataFrame, depth: int, bits: int) -> tuple[list, list]:
+    """Successors in context, and contexts, above a fixed share of all places: at most ``(depth + 1) / KEPT`` each."""
     least = KEPT * (grams.where("size = 0").agg(F.sum("n")).first()[0] or 0)
-    contexts = grams.groupBy("size", F.expr("shiftright(gram, 8)").alias("gram")).agg(F.sum("n").alias("n"))
+    contexts = grams.groupBy("size", F.shiftright("gram", bits).alias("gram")).agg(F.sum("n").alias("n"))
+    return _by_size(grams, least, depth), _by_size(contexts, least, depth)
+
+
+def grow_tree(counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
+    """The spelling tree of a table of word counts."""
+    return SuffixTree(*_frequent_grams(gram_counts(counts, depth).checkpoint(), depth, 8))
+
+
+# --- words in context ---------------------------------------------------------------------------------
+
+
+def _symbols(words: list[bytes], named: dict[bytes, int]) -> np.ndarray:
+    """Each word's symbol: its own if it has one, else its first two bytes (one byte and a blank for the shortest)."""
+    return np.array([named.get(w) or int.from_bytes((w + b" ")[:2], "big") for w in words], np.uint64)
 
-    def by_size(df: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-        rows = df.where(F.col("n") >= least).toArrow()
-        size, gram, n = (rows[c].to_numpy() for c in ("size", "gram", "n"))
-        found = []
-        for d in range(depth + 1):
-            key = gram[size == d].astype(np.uint64)
-            found.append((np.sort(key), n[size == d][np.argsort(key)].astype(float)))
-        return found
 
-    return SuffixTree(by_size(grams), by_size(contexts))
+def _in_context(symbols: np.ndarray) -> np.ndarray:
+    """Every symbol behind the two before it; zeros stand before the first."""
+    before, bits = np.concatenate([np.zeros(2, np.uint64), symbols]), np.uint64(SYMBOL)
+    return (((before[:-2] << bits) | before[1:-1]) << bits) | symbols
+
+
+def symbol_counts(texts: DataFrame, named: dict[bytes, int]) -> DataFrame:
+    """How often each symbol follows each context of up to two symbols, over the binary column ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.zeros(0, np.uint64)], 0
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            window = np.concatenate(held)
+            del held[1:]
+            for size in range(3):
+                keys, n = np.unique(_last(window, size + 1, SYMBOL), return_counts=True)
+                arrays = [pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(arrays, names=["size", "gram", "n"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(_in_context(_symbols(tokens(text.as_py()), named)))
+                size += len(held[-1])
+                if size > HELD_TOKENS:
+                    yield from flush()
+                    size = 0
+        yield from flush()
+
+    return texts.select("text").mapInArrow(run, "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+
+
+def grow_word_tree(texts: DataFrame, named: dict[bytes, int], spelling: SuffixTree, weight: float) -> SuffixTree:
+    """The word tree of the training texts.
+
+    ``weight`` is how many tokens all spelled words count as together. Without
+    context, a symbol is as likely as all its words together.
+    """
+    grams = symbol_counts(texts, named).checkpoint()
+    single = grams.where("size = 0").toArrow()
+    pair, byte, blank = np.arange(PAIRS, dtype=np.uint64), np.uint64(8), np.uint64(ord(" "))
+    first = spelling.log_next((blank << byte) | (pair >> byte), 1)
+    amount = np.zeros(1 << SYMBOL)
+    amount[:PAIRS] = np.where(pair >> byte == blank, 0, 10 ** (first + spelling.log_next((blank << np.uint64(16)) | pair, 2)))
+    own = 10 ** spelling.spell(list(named))
+    # A word with a symbol of its own takes its part from its pair's; the end, an empty word, has none there.
+    starts = _symbols(list(named), {}).astype(np.int64)
+    amount -= np.bincount(starts, own * (starts >= 256), len(amount))
+    amount[list(named.values())] = own
+    amount = weight * np.maximum(amount, 0)
+    amount[single["gram"].to_numpy()] += single["n"].to_numpy()
+    root = np.log10(np.maximum(amount, 1e-300) / amount.sum())
+    return SuffixTree(*_frequent_grams(grams, 2, SYMBOL), SYMBOL, root)
 
 
 # --- scores -------------------------------------------------------------------------------------------
@@ -230,31 +320,40 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     frequent = counts.where(F.col("n") >= max(1, FREQUENT * total)).toArrow()
     known = frequent["n"].to_numpy().astype(float)
     names = frequent["word"].to_pylist()
+    named = {b"": PAIRS}
+    for word in (w for w, n in zip(names, known, strict=True) if w and n >= NAMED * total):
+        named[word] = PAIRS + len(named)
     shared = spark.sparkContext.broadcast(
         {
             "index": {w: i for i, w in enumerate(names)},
             "base": np.log10(known + 0.5),
             "model": np.log10(known + weight * 10 ** tree.spell(names)),
-            "root": tree.root,
-            "levels": tree.levels,
+            "symbol": _symbols(names, named),
+            "named": named,
+            "spelling": tree,
+            "words": grow_word_tree(rows.where("NOT held_out"), named, tree, weight),
         }
     )
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, base, model = (shared.value[k] for k in ("index", "base", "model"))
+        index, base, model, symbol, named, tree = (shared.value[k] for k in ("index", "base", "model", "symbol", "named", "words"))
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
             sizes, sums, rare, owner = [], [], [], []
             for i, text in enumerate(batch.column(2)):
                 words = tokens(text.as_py())
                 at = np.array([index.get(w, -1) for w in words])
-                found = at[at >= 0]
+                found, missed = at[at >= 0], np.flatnonzero(at < 0)
+                unknown = [words[j] for j in missed]
+                symbols = np.zeros(len(words), np.uint64)
+                symbols[at >= 0], symbols[missed] = symbol[found], _symbols(unknown, named)
+                # What the words before each one add to its own log probability.
+                context = tree.log_next(_in_context(symbols), 2) - tree.root[symbols.astype(np.int64)]
                 sizes.append(len(words))
-                sums.append((len(found), base[found].sum(), model[found].sum()))
-                if len(found) < len(words):
-                    missed = np.flatnonzero(at < 0)
-                    rare.extend([words[j] for j in missed])
+                sums.append((len(found), base[found].sum(), model[found].sum() + context.sum()))
+                if unknown:
+                    rare.extend(unknown)
                     owner.append(np.full(len(missed), i))
             n_known, b, m = zip(*sums, strict=True) if sums else ((), (), ())
             numbers = np.arange(len(sizes)) + first
@@ -275,8 +374,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema(kinds))
 
     def count_rare(bucket: pa.Table) -> pa.Table:
-        tree = SuffixTree.__new__(SuffixTree)
-        tree.root, tree.levels = shared.value["root"], shared.value["levels"]
+        tree = shared.value["spelling"]
         out, parts, owners = [_parts([], [], [], [])], [], []
         for row in bucket.to_pylist():
             part = pa.ipc.open_stream(row["packed"]).read_all()

@@ -171,6 +171,29 @@ def test_suffix_tree_probabilities_add_up_to_one(spark):
     assert tree.spell([b"banana"])[0] > tree.spell([b"qqqqqq"])[0]
 
 
+def test_words_in_context_add_up_to_one_and_beat_their_counts(spark):
+    import numpy as np
+
+    # Made-up texts in two "languages" that share no words.
+    rng = np.random.default_rng(3)
+    lexicon = [[f"{a}{b}{c}" for a in start for b in "aeiou" for c in "kl"] for start in (("ba", "do"), ("fi", "gu"))]
+    texts = [(i, " ".join(rng.choice(lexicon[i % 2], 60))) for i in range(300)] + [(300, "a"), (301, None)]
+    scores = scoring.score(spark.createDataFrame(texts, "doc_id long, text string"), F.expr("doc_id % 5 = 1"))
+    sums = scores.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    # Knowing the language halves the choice of words.
+    assert sums[0] > sums[1] + 0.2 * sums[2]
+
+    counts = spark.createDataFrame([(b"", 3), (b"banana", 9), (b"bo", 5), (b"a", 2), (b"nab", 7)], "word binary, n long")
+    named = {b"": scoring.PAIRS, b"banana": scoring.PAIRS + 1, b"a": scoring.PAIRS + 2}
+    rows = spark.createDataFrame([(b"banana bo a nab",), (b"banana bo nab",), (b"nab " * 40 + b"banana bo",)], "text binary")
+    tree = scoring.grow_word_tree(rows, named, scoring.grow_tree(counts), 4.0)
+    every = np.arange(1 << scoring.SYMBOL, dtype=np.uint64)
+    nab = np.uint64(int.from_bytes(b"na", "big"))
+    for before in (np.uint64(0), nab, np.uint64(scoring.PAIRS + 1)):
+        window = (((before << np.uint64(scoring.SYMBOL)) | nab) << np.uint64(scoring.SYMBOL)) | every
+        assert abs((10 ** tree.log_next(window, 2)).sum() - 1) < 1e-6
+
+
 def test_toxic_words_are_learned_and_clean_texts_left_alone(spark, docs):
     # Made-up texts: "grobvok" and its endings stand for abuse.
     text = lambda i: f"plain words number {i} and more" + (f" grobvok{'aeiou'[i % 5]}" if i % 4 == 0 else "")
