@@ -275,7 +275,8 @@ def grow_word_tree(texts: DataFrame, named: dict[bytes, int], spelling: SuffixTr
 
 
 PACKED = "bucket int, first long, n int, packed binary"
-PARTS = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double"
+SUMMED = "first long, packed binary"
+SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double"
 
 
 def _parts(row, n_known, base, model, doc_id=None, held_out=None, n_tokens=None) -> pa.Table:
@@ -356,8 +357,7 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                     rare.extend(unknown)
                     owner.append(np.full(len(missed), i))
             n_known, b, m = zip(*sums, strict=True) if sums else ((), (), ())
-            numbers = np.arange(len(sizes)) + first
-            own = _parts(numbers, n_known, b, m, batch.column(0), batch.column(1), sizes)
+            own = _parts(np.arange(len(sizes)), n_known, b, m, batch.column(0), batch.column(1), sizes)
             out = [{"bucket": int(first // (1 << 40)) % buckets, "first": first, "n": -1, "packed": _table_bytes(own)}]
             if rare:
                 # A word's hash picks its bucket; training rows are marked, so a bucket can count its words itself.
@@ -375,14 +375,14 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def count_rare(bucket: pa.Table) -> pa.Table:
         tree = shared.value["spelling"]
-        out, parts, owners = [_parts([], [], [], [])], [], []
+        out, parts, owners, firsts = [], [], [], []
         for row in bucket.to_pylist():
-            part = pa.ipc.open_stream(row["packed"]).read_all()
             if row["n"] < 0:
-                out.append(part)
-            else:
-                parts.append(part)
-                owners.append(part["row"].to_numpy().astype(np.int64) + row["first"])
+                out.append({"first": row["first"], "packed": row["packed"]})
+                continue
+            parts.append(pa.ipc.open_stream(row["packed"]).read_all())
+            owners.append(parts[-1]["row"].to_numpy().astype(np.int64) | len(firsts) << 32)
+            firsts.append(row["first"])
         if parts:
             part, owner = pa.concat_tables(parts), np.concatenate(owners)
             coded = part["word"].combine_chunks().dictionary_encode()
@@ -391,15 +391,23 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
             n = np.bincount(word, part["train"].to_numpy(), len(names))
             base, model = np.log10(n + 0.5), np.log10(n + weight * 10 ** tree.spell(names))
             numbers, at = np.unique(owner, return_inverse=True)
-            sums = [np.bincount(at, x[word], len(numbers)) for x in (n > 0, base, model)]
-            out.append(_parts(numbers, sums[0].astype(np.int64), *sums[1:]))
-        return pa.concat_tables(out)
-
-    parts = rows.mapInArrow(look_up, PACKED).groupBy("bucket").applyInArrow(count_rare, PARTS)
-    sums = parts.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"),
-        *[F.sum(c).alias(c) for c in ("n_known", "base", "model")],
-    )
+            n_known, b, m = (np.bincount(at, x[word], len(numbers)) for x in (n > 0, base, model))
+            # The sums go back together to the batch of texts that they came from.
+            cuts = np.searchsorted(numbers, np.arange(len(firsts) + 1) << 32)
+            for first, start, end in zip(firsts, cuts, cuts[1:]):
+                rows = numbers[start:end] & 0xFFFFFFFF
+                out.append({"first": first, "packed": _table_bytes(_parts(rows, n_known[start:end].astype(np.int64), b[start:end], m[start:end]))})
+        return pa.Table.from_pylist(out, schema=pa.schema([("first", pa.int64()), ("packed", pa.binary())]))
+
+    def add_up(batch: pa.Table) -> pa.Table:
+        parts = pa.concat_tables([pa.ipc.open_stream(p.as_py()).read_all() for p in batch["packed"]])
+        own = parts.filter(parts["n_tokens"].is_valid())
+        n_known, base, model = (np.bincount(parts["row"].to_numpy(), parts[c].to_numpy(), len(own)) for c in ("n_known", "base", "model"))
+        columns = [own["doc_id"], own["held_out"], own["n_tokens"], n_known.astype(np.int64), base, model]
+        return pa.table(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "base", "model"])
+
+    summed = rows.mapInArrow(look_up, PACKED).groupBy("bucket").applyInArrow(count_rare, SUMMED)
+    sums = summed.groupBy("first").applyInArrow(add_up, SCORED)
     base_norm, model_norm = float(np.log10(total + 0.5 * (distinct + 1))), float(np.log10(total + weight))
     return sums.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
