@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions import fold, long_sum, month_diff, period_start
 from starmart.plans.gold import Star
 from starmart.session import checkpoint_root
+from starmart.sources.extracts import Extracts
 
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -83,15 +84,15 @@ def approx_frequent_products(star: Star, share: float = 0.01) -> DataFrame:
     return out.drop("_n").orderBy(F.col("approx_lines").desc(), "product_number")
 
 
-def stratified_sales_sample(star: Star, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def stratified_sales_sample(raw: Extracts, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each fact row kept independently with probability ``fraction``, with its product category.
 
-    Rows are drawn before any shuffle, so the same seed over the same input
-    files gives the same sample; only the sample is joined to the dimensions.
+    Lines are drawn where they are read, so the same seed over the same input
+    files gives the same sample; only the sample is cleaned and joined to the dimensions.
     """
-    sample = star.lines.where(F.rand(seed) < F.lit(fraction))
+    star = Star.build(raw.sample_sales(fraction, seed))
     products = star.product_attrs(keyed=True).select("product_ref", "product_key", "category")
-    out = sample.join(products, "product_ref", "left").join(star.customer_keys, "customer_ref", "left")
+    out = star.lines.join(products, "product_ref", "left").join(star.customer_keys, "customer_ref", "left")
     return out.select(
         "order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity", "price", "category"
     )

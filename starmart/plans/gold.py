@@ -14,6 +14,7 @@ sort-merges, splitting the partition of a hot product across tasks.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from collections.abc import Iterable
 from functools import cached_property
 
@@ -167,12 +168,9 @@ ATTRIBUTE_ROW_BYTES = 256
 
 def broadcast_limit_rows(spark, row_bytes: int = KEY_MAP_ROW_BYTES) -> int:
     """Largest table, in rows of ``row_bytes``, that fits the session's broadcast threshold."""
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        limit = int(str(threshold).lower().rstrip("b"))
-    except ValueError:
-        limit = 10 * 1024 * 1024
-    return max(limit, 0) // row_bytes
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)i?b?", threshold).groups()
+    return max(int(number) * 1024 ** " kmgtp".index(unit or " "), 0) // row_bytes
 
 
 def sized_broadcast(df: DataFrame, rows: int | None, row_bytes: int = KEY_MAP_ROW_BYTES) -> DataFrame:

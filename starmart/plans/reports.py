@@ -214,11 +214,16 @@ def subcategory_share(star: Star) -> DataFrame:
 
 
 def country_category_rollup(star: Star) -> DataFrame:
-    """Revenue by (country, category) with per-country subtotals and a grand total."""
+    """Revenue by (country, category) with per-country subtotals and a grand total.
+
+    Sales are summed per country and product before products are looked up, so
+    a product that holds a large share of all lines adds one row per country.
+    """
     per = star.lines.groupBy("customer_ref", "product_ref").agg(long_sum("sales_amount").alias("s"))
     per = per.join(star.customer_refs("locations").select("customer_ref", "country"), "customer_ref", "left")
+    per = per.groupBy(fold("country").alias("_c"), "product_ref").agg(F.min("country").alias("country"), F.sum("s").alias("s"))
     per = per.join(star.product_attrs().select("product_ref", "category"), "product_ref", "left")
-    r = per.rollup(fold("country").alias("_c"), fold("category").alias("_k")).agg(
+    r = per.rollup("_c", fold("category").alias("_k")).agg(
         F.grouping_id().alias("_level"),
         F.min("country").alias("country"),
         F.min("category").alias("category"),

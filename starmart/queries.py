@@ -340,7 +340,7 @@ def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stratified_sales_sample(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return approx.stratified_sales_sample(star(spark, source_dir), fraction, seed)
+    return approx.stratified_sales_sample(extracts(spark, source_dir), fraction, seed)
 
 
 def customer_spend_clusters(spark: SparkSession, source_dir: str, k: int = 4) -> DataFrame:

@@ -105,5 +105,15 @@ class Extracts:
     def from_tables(cls, frames: dict[str, DataFrame]) -> Extracts:
         return cls({name: (lambda df=frames[name]: df) for name in EXTRACTS})
 
+    def sample_sales(self, fraction: float, seed: int) -> Extracts:
+        """The same extracts with each sales line kept independently with probability ``fraction``.
+
+        A line is drawn by its file and its place there, so the sample does not
+        depend on how Spark splits the files. The extracts have to be Parquet files.
+        """
+        place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        drawn = F.pmod(place, F.lit(1 << 32)) < F.lit(fraction * (1 << 32))
+        return Extracts({**self._readers, "crm_sales_details": lambda: self.sales_details.where(drawn)})
+
     def by_name(self) -> dict[str, DataFrame]:
         return {name: self._get(name) for name in EXTRACTS}

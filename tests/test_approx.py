@@ -58,9 +58,15 @@ def test_frequent_products_are_exactly_the_heavy_hitters(spark, sf_small):
 
 def test_stratified_sample_is_repeatable_and_near_one_percent(spark, sf_medium):
     star = queries.star(spark, sf_medium)
-    first = approx.stratified_sales_sample(star, 0.01, seed=7)
-    again = approx.stratified_sales_sample(queries.star(spark, sf_medium), 0.01, seed=7)
-    assert sorted(map(repr, first.collect())) == sorted(map(repr, again.collect()))
+    first = approx.stratified_sales_sample(queries.extracts(spark, sf_medium), 0.01, seed=7)
+    rows = sorted(map(repr, first.collect()))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        again = approx.stratified_sales_sample(queries.extracts(spark, sf_medium), 0.01, seed=7)
+        assert sorted(map(repr, again.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
     sizes = {r["category"]: r["count"] for r in first.groupBy("category").count().collect()}
     per_category = {
         r["category"]: r["count"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart import queries
 from starmart.operators import check_foreign_key, check_primary_key
-from starmart.plans import quality, reports
+from starmart.plans import gold, quality, reports
 from starmart.plans.gold import Star
 from starmart.schemas import BRONZE
 from starmart.sources.extracts import Extracts
@@ -219,3 +219,14 @@ def test_star_invariants(spark, sf_small):
     assert total == sum(r["total_sales"] for r in reports.country_share(star).collect())
     metrics = {r["measure_name"]: r["measure_value"] for r in reports.key_metrics(star).collect()}
     assert metrics["Total Sales"] == total
+
+
+def test_broadcast_limit_understands_size_units(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        for text, limit in {"100MB": 100 << 20, "1g": 1 << 30, "2048": 2048, "-1": 0, "10485760b": 10 << 20}.items():
+            spark.conf.set(key, text)
+            assert gold.broadcast_limit_rows(spark, 1) == limit
+    finally:
+        spark.conf.set(key, before)
