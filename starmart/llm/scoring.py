@@ -1,51 +1,55 @@
 """Log probabilities of texts under a language model learned from the corpus.
 
 A text is a sequence of words and a final end. Two probabilistic suffix trees
-predict it. Each retains a context if it is frequent and the distribution of
-what follows differs enough from that after the next shorter context, and each
-predicts from the longest retained suffix of what came before.
+predict it. Each retains a context if the distribution of what follows differs
+enough from that after the next shorter context, and each predicts from the
+longest retained suffix of what came before.
 
 - The spelling tree predicts the bytes of a word. A word's own probability is
   ``(count + weight * spelled) / (total + weight)``, where the weight is the
   number of words seen once, which estimates how much of new text is unseen.
-- The word tree predicts a word's symbol from the symbols of the two words
-  before it. The symbol of a very frequent word is the word itself, that of any
-  other its first two bytes. Given its symbol, a word keeps its own probability.
+- The word tree predicts a word from the two words before it. It knows every
+  pair and triple of words that occurs at least twice, at any size of the corpus.
 
 Together they give all possible next words a probability of one.
 
-Everything is counted over all training texts. Only words and suffixes above a
-fixed share of the corpus are broadcast, so their number is bounded at any size;
-the other words meet by hash.
+Everything is counted over all training texts. The word tree is a table: what
+each context and each of its successors adds to a word's log probability, by
+hash. Only what a fixed share of the corpus consists of is broadcast; all other
+words, contexts and successors meet by hash. A bitmap of fixed size saves
+sending most of those that the table does not hold, which changes no score.
 """
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.native import broadcast_if_small
 from starmart.session import checkpoint_root
 
-# Share of all tokens from which a word counts as frequent; at most 1 / share words can be.
+# Share of all tokens from which a word, context or successor counts as frequent; at most 1 / share of each can be.
 FREQUENT = 1e-6
 # Bytes of the longest context, and the share of all bytes from which a context's successor is kept.
 DEPTH = 6
 KEPT = 1e-6
 # Bits by which a context's own distribution has to shorten the training text to be retained.
 DIVERGENCE = 16.0
-# Share of all tokens from which a word is a symbol of its own, and the bits of a symbol: 65,536 pairs of bytes, then words.
-NAMED = 1e-3
-SYMBOL = 17
-PAIRS = 1 << 16
-# Tokens whose symbols a task counts at a time.
-HELD_TOKENS = 2_000_000
+# Occurrences from which a pair or triple of words is known.
+REPEATED = 2
+# Tokens that a task handles at a time.
+HELD_TOKENS = 1_000_000
+# Bits of the hashes that tell apart what the bitmap holds.
+FILTER_BITS = 27
 # Words counted by a task before it hands on what it has.
 HELD_WORDS = 500_000
 
@@ -88,9 +92,9 @@ def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return window, place, np.repeat(np.arange(len(words)), sizes)
 
 
-def _last(window: np.ndarray, n: int, bits: int = 8) -> np.ndarray:
-    """The last ``n`` bytes, or symbols of so many bits, of each window."""
-    return window & np.uint64((1 << (bits * n)) - 1)
+def _last(window: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` bytes of each window."""
+    return window & np.uint64((1 << (8 * n)) - 1)
 
 
 def gram_counts(counts: DataFrame, depth: int) -> DataFrame:
@@ -116,29 +120,18 @@ def gram_counts(counts: DataFrame, depth: int) -> DataFrame:
 class SuffixTree:
     """Retained contexts by length: successors' log10 probabilities, and what each context leaves to the shorter one."""
 
-    def __init__(
-        self,
-        grams: list[tuple[np.ndarray, np.ndarray]],
-        totals: list[tuple[np.ndarray, np.ndarray]],
-        bits: int = 8,
-        root: np.ndarray | None = None,
-    ):
-        """``grams[d]``: sorted context-and-successor keys and counts; ``totals[d]``: sorted contexts and counts.
-
-        ``root`` gives the successors' log10 probabilities without context, by default those of their counts.
-        """
-        if root is None:
-            seen = np.ones(1 << bits)
-            seen[(grams[0][0]).astype(np.int64)] += grams[0][1]
-            root = np.log10(seen / seen.sum())
-        self.root, self.bits, shift = root, bits, np.uint64(bits)
+    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], totals: list[tuple[np.ndarray, np.ndarray]]):
+        """``grams[d]``: sorted context-and-successor keys and counts; ``totals[d]``: sorted contexts and counts."""
+        seen = np.ones(256)
+        seen[(grams[0][0]).astype(np.int64)] += grams[0][1]
+        self.root, shift = np.log10(seen / seen.sum()), np.uint64(8)
         self.levels: list[tuple[np.ndarray, ...]] = []
         for size in range(1, len(grams)):
             (key, n), (context, total) = grams[size], totals[size]
             if not len(key):
                 break
             at = np.searchsorted(context, key >> shift)
-            shorter = self.log_next(_last(key, size, bits), size - 1)
+            shorter = self.log_next(_last(key, size), size - 1)
             # A context hands the share of its rare successors, and one observation per known one, to the shorter one.
             known = np.bincount(at, minlength=len(context))
             left = total - np.bincount(at, n, len(context)) + known
@@ -152,14 +145,14 @@ class SuffixTree:
             self.levels.append((key[keep[at]], p[keep[at]], context[keep], back[keep]))
 
     def log_next(self, window: np.ndarray, depth: int) -> np.ndarray:
-        """log10 P(last byte or symbol | longest retained suffix of up to ``depth`` of those before it)."""
-        result, shift = np.zeros(len(window)), np.uint64(self.bits)
+        """log10 P(last byte | longest retained suffix of up to ``depth`` of those before it)."""
+        result, shift = np.zeros(len(window)), np.uint64(8)
         left = np.arange(len(window))
         for size in range(min(depth, len(self.levels)), 0, -1):
             key, p, context, back = self.levels[size - 1]
             if not len(key):
                 continue
-            gram = _last(window[left], size + 1, self.bits)
+            gram = _last(window[left], size + 1)
             at = np.minimum(np.searchsorted(key, gram), len(key) - 1)
             hit = key[at] == gram
             result[left[hit]] += p[at[hit]]
@@ -167,7 +160,7 @@ class SuffixTree:
             at = np.minimum(np.searchsorted(context, gram >> shift), len(context) - 1)
             held = context[at] == gram >> shift
             result[left[held]] += back[at[held]]
-        result[left] += self.root[_last(window[left], 1, self.bits).astype(np.int64)]
+        result[left] += self.root[_last(window[left], 1).astype(np.int64)]
         return result
 
     def spell(self, words: list[bytes]) -> np.ndarray:
@@ -196,79 +189,169 @@ def _by_size(df: DataFrame, least: float, depth: int) -> list[tuple[np.ndarray,
     return found
 
 
-def _frequent_grams(grams: DataFrame, depth: int, bits: int) -> tuple[list, list]:
-    """Successors in context, and contexts, above a fixed share of all places: at most ``(depth + 1) / KEPT`` each."""
+def grow_tree(counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
+    """The spelling tree of a table of word counts, from contexts and successors above a fixed share of all places."""
+    grams = gram_counts(counts, depth).checkpoint()
     least = KEPT * (grams.where("size = 0").agg(F.sum("n")).first()[0] or 0)
-    contexts = grams.groupBy("size", F.shiftright("gram", bits).alias("gram")).agg(F.sum("n").alias("n"))
-    return _by_size(grams, least, depth), _by_size(contexts, least, depth)
+    contexts = grams.groupBy("size", F.shiftright("gram", 8).alias("gram")).agg(F.sum("n").alias("n"))
+    return SuffixTree(_by_size(grams, least, depth), _by_size(contexts, least, depth))
 
 
-def grow_tree(counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
-    """The spelling tree of a table of word counts."""
-    return SuffixTree(*_frequent_grams(gram_counts(counts, depth).checkpoint(), depth, 8))
+# --- words in context ---------------------------------------------------------------------------------
 
+# What tells a context's key from that of the same words as a successor, by number of words.
+AS_CONTEXT = {1: 0x5851F42D4C957F2D, 2: 0x14057B7EF767814F}
+_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
-# --- words in context ---------------------------------------------------------------------------------
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64)
 
-def _symbols(words: list[bytes], named: dict[bytes, int]) -> np.ndarray:
-    """Each word's symbol: its own if it has one, else its first two bytes (one byte and a blank for the shortest)."""
-    return np.array([named.get(w) or int.from_bytes((w + b" ")[:2], "big") for w in words], np.uint64)
 
+def _joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The hash of a context with its successor, from the context's and that of the successor in the next shorter context."""
+    x = context * _MIX[0] + shorter
+    x = (x ^ (x >> np.uint64(32))) * _MIX[1]
+    return x ^ (x >> np.uint64(29))
 
-def _in_context(symbols: np.ndarray) -> np.ndarray:
-    """Every symbol behind the two before it; zeros stand before the first."""
-    before, bits = np.concatenate([np.zeros(2, np.uint64), symbols]), np.uint64(SYMBOL)
-    return (((before[:-2] << bits) | before[1:-1]) << bits) | symbols
 
+def _buckets(key: np.ndarray, buckets: int) -> np.ndarray:
+    """Ranges of hashes, so sorted keys are sorted by bucket."""
+    return ((key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
-def symbol_counts(texts: DataFrame, named: dict[bytes, int]) -> DataFrame:
-    """How often each symbol follows each context of up to two symbols, over the binary column ``text``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [np.zeros(0, np.uint64)], 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            window = np.concatenate(held)
-            del held[1:]
-            for size in range(3):
-                keys, n = np.unique(_last(window, size + 1, SYMBOL), return_counts=True)
-                arrays = [pa.array(np.full(len(keys), size, np.int32)), pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))]
-                yield pa.RecordBatch.from_arrays(arrays, names=["size", "gram", "n"])
+def _cuts(sorted_values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start, and the end."""
+    return np.r_[np.flatnonzero(np.r_[True, sorted_values[1:] != sorted_values[:-1]][: len(sorted_values)]), len(sorted_values)]
 
-        for batch in batches:
-            for text in batch.column(0):
-                held.append(_in_context(_symbols(tokens(text.as_py()), named)))
-                size += len(held[-1])
-                if size > HELD_TOKENS:
-                    yield from flush()
-                    size = 0
-        yield from flush()
 
-    return texts.select("text").mapInArrow(run, "size int, gram long, n long").groupBy("size", "gram").agg(F.sum("n").alias("n"))
+def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[bytes], np.ndarray]]:
+    """Texts up to HELD_TOKENS at a time: the first one's place, their sizes, their distinct words and each token's word."""
+    first, sizes, held = 0, [], []
+    for i, text in enumerate(texts):
+        words = tokens(text.as_py())
+        sizes.append(len(words))
+        held += words
+        if len(held) >= HELD_TOKENS or i + 1 == len(texts):
+            coded = pa.array(held, pa.binary()).dictionary_encode()
+            yield first, np.array(sizes), coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            first, sizes, held = i + 1, [], []
+
+
+def _in_context(word: np.ndarray, sizes: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """By number of words before: each token's context, and the token in the next shorter one. Zero stands for a text's start."""
+    starts = np.cumsum(sizes) - sizes
+
+    def before(x: np.ndarray) -> np.ndarray:
+        x = np.r_[np.uint64(0), x[:-1]]
+        x[starts] = 0
+        return x
+
+    pair = _joined(before(word), word)
+    return {1: (before(word), word), 2: (before(pair), pair)}
+
+
+def _bitmap(keys: DataFrame) -> np.ndarray:
+    """A bit for the low FILTER_BITS of every ``key``."""
+    low = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    found = keys.select(low.alias("low")).groupBy(F.shiftright("low", 3).alias("at")).agg(F.expr("bit_or(shiftleft(1, int(low & 7)))").alias("bits"))
+    rows = found.toArrow()
+    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    return bitmap
+
 
+def _maybe(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """False only for keys that the bitmap was not made of."""
+    low = (key & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
+    return (bitmap[low >> 3] >> (low & 7).astype(np.uint8)) & 1 > 0
 
-def grow_word_tree(texts: DataFrame, named: dict[bytes, int], spelling: SuffixTree, weight: float) -> SuffixTree:
-    """The word tree of the training texts.
 
-    ``weight`` is how many tokens all spelled words count as together. Without
-    context, a symbol is as likely as all its words together.
+def successor_counts(texts: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
+    """Successors that follow a context of ``size`` words at least REPEATED times in the binary column ``text``.
+
+    Returns ``context``, ``shorter`` (the successor in the next shorter context),
+    ``key`` (the successor in this one) and ``n``. ``shorter`` is the result for
+    the next smaller size: a triple repeats only if both of its pairs do.
+    """
+    spark = texts.sparkSession
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    repeated = None if shorter is None else spark.sparkContext.broadcast(_bitmap(shorter))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, sizes, names, code in _slices(batch.column(0)):
+                context, short = _in_context(_hashes(names)[code], sizes)[size]
+                if repeated:
+                    likely = _maybe(repeated.value, context) & _maybe(repeated.value, short)
+                    context, short = context[likely], short[likely]
+                key, at, n = np.unique(_joined(context, short), return_index=True, return_counts=True)
+                bucket, rows = _buckets(key, buckets), []
+                cuts = _cuts(bucket)
+                for a, b in zip(cuts, cuts[1:]):
+                    part = pa.table({"context": context[at[a:b]], "shorter": short[at[a:b]], "n": n[a:b].astype(np.int32)})
+                    rows.append({"bucket": int(bucket[a]), "packed": _table_bytes(part)})
+                yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("bucket", pa.int32()), ("packed", pa.binary())]))
+
+    def add(bucket: pa.Table) -> pa.Table:
+        parts = pa.concat_tables([pa.ipc.open_stream(p.as_py()).read_all() for p in bucket["packed"]])
+        context, short, n = (parts[c].to_numpy() for c in ("context", "shorter", "n"))
+        key = _joined(context, short)
+        by = np.argsort(key)
+        starts = _cuts(key[by])[:-1]
+        total = np.add.reduceat(n[by].astype(np.int64), starts)
+        rows = by[starts[total >= REPEATED]]
+        arrays = [x[rows].view(np.int64) for x in (context, short, key)]
+        return pa.table([*arrays, total[total >= REPEATED]], names=["context", "shorter", "key", "n"])
+
+    packed = texts.select("text").mapInArrow(run, "bucket int, packed binary")
+    return packed.groupBy("bucket").applyInArrow(add, "context long, shorter long, key long, n long").checkpoint()
+
+
+def retain(successors: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Log10 probabilities ``p`` of ``successors``, and whether their context is ``retained``.
+
+    ``shorter`` has ``key``, ``n`` and ``p`` of all successors in the next shorter
+    context. Adds ``total`` (the context's occurrences), ``p_shorter`` and
+    ``back``, the log10 share that the context leaves to the shorter one. A
+    context that is not retained leaves everything to it.
     """
-    grams = symbol_counts(texts, named).checkpoint()
-    single = grams.where("size = 0").toArrow()
-    pair, byte, blank = np.arange(PAIRS, dtype=np.uint64), np.uint64(8), np.uint64(ord(" "))
-    first = spelling.log_next((blank << byte) | (pair >> byte), 1)
-    amount = np.zeros(1 << SYMBOL)
-    amount[:PAIRS] = np.where(pair >> byte == blank, 0, 10 ** (first + spelling.log_next((blank << np.uint64(16)) | pair, 2)))
-    own = 10 ** spelling.spell(list(named))
-    # A word with a symbol of its own takes its part from its pair's; the end, an empty word, has none there.
-    starts = _symbols(list(named), {}).astype(np.int64)
-    amount -= np.bincount(starts, own * (starts >= 256), len(amount))
-    amount[list(named.values())] = own
-    amount = weight * np.maximum(amount, 0)
-    amount[single["gram"].to_numpy()] += single["n"].to_numpy()
-    root = np.log10(np.maximum(amount, 1e-300) / amount.sum())
-    return SuffixTree(*_frequent_grams(grams, 2, SYMBOL), SYMBOL, root)
+    sums = successors.groupBy("context").agg(F.sum("n").alias("seen"), F.count(F.lit(1)).alias("known"))
+    totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
+    known = shorter.select(F.col("key").alias("shorter"), F.col("p").alias("p_shorter"))
+    rows = successors.join(sums.join(totals, "context"), "context").join(known, "shorter").drop("shorter").checkpoint()
+    # A context hands the share of its rare successors, and one observation per known one, to the shorter one.
+    rare, places = F.col("total") - F.col("seen"), F.col("total") + F.col("known")
+    left = rare + F.col("known")
+    own = F.col("n") + left * F.pow(F.lit(10.0), "p_shorter")
+    # Each occurrence is predicted from the others, or contexts seen a few times would seem to tell a lot.
+    told = F.sum(F.col("n") * (F.log2((own - 1) / (places - 1)) - F.col("p_shorter") * float(np.log2(10))))
+    lost = F.when(rare > 0, rare * F.log2((left - 1) / (places - 1))).otherwise(0.0)
+    gains = rows.groupBy("context", "total", "seen", "known").agg(told.alias("told")).where(F.col("told") + lost > DIVERGENCE)
+    retained = F.col("retained").isNotNull()
+    return rows.join(broadcast_if_small(gains.select("context", F.lit(True).alias("retained"))), "context", "left").select(
+        "context", "key", "n", "total", "p_shorter", retained.alias("retained"),
+        F.when(retained, F.log10(own / places)).otherwise(F.col("p_shorter")).alias("p"),
+        F.when(retained, F.log10(left / places)).otherwise(0.0).alias("back"),
+    )
+
+
+def word_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The word tree of the training texts as ``key``, ``n`` and ``value``.
+
+    ``words`` has ``key``, ``n`` and ``p`` of all words seen REPEATED times, and
+    of a text's start. A token's log10 probability is its word's own plus the
+    values of its contexts and of itself as their successor, where there are any.
+    """
+    found, shorter, pairs = [], words, None
+    for size in AS_CONTEXT:
+        pairs = successor_counts(texts, size, pairs)
+        shorter = retain(pairs, shorter)
+        kept = shorter.where("retained")
+        found.append(kept.select("key", "n", (F.col("p") - F.col("p_shorter") - F.col("back")).alias("value")))
+        key = F.col("context").bitwiseXOR(F.lit(AS_CONTEXT[size]))
+        found.append(kept.groupBy(key.alias("key")).agg(F.first("total").alias("n"), F.first("back").alias("value")))
+    return functools.reduce(DataFrame.unionByName, found).checkpoint()
 
 
 # --- scores -------------------------------------------------------------------------------------------
@@ -294,6 +377,16 @@ def _parts(row, n_known, base, model, doc_id=None, held_out=None, n_tokens=None)
     )
 
 
+def _values(table: tuple[np.ndarray, np.ndarray], key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's value in sorted keys and their values, zero if it has none, and whether it has one."""
+    keys, values = table
+    if not len(keys):
+        return np.zeros(len(key)), np.zeros(len(key), bool)
+    at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+    hit = keys[at] == key
+    return np.where(hit, values[at], 0.0), hit
+
+
 def _table_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -321,65 +414,90 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     frequent = counts.where(F.col("n") >= max(1, FREQUENT * total)).toArrow()
     known = frequent["n"].to_numpy().astype(float)
     names = frequent["word"].to_pylist()
-    named = {b"": PAIRS}
-    for word in (w for w, n in zip(names, known, strict=True) if w and n >= NAMED * total):
-        named[word] = PAIRS + len(named)
+
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, n = batch.column(0).to_pylist(), batch.column(1)
+            p = np.log10(n.to_numpy() + weight * 10 ** tree.spell(words)) - np.log10(total + weight)
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(words).view(np.int64)), n, pa.array(p)], names=["key", "n", "p"])
+
+    # Every text has one start and one end, the empty word.
+    start = counts.where("word = X''").select(F.lit(0).cast("long").alias("key"), "n", F.lit(0.0).alias("p"))
+    words = counts.where(F.col("n") >= REPEATED).mapInArrow(own, "key long, n long, p double").unionByName(start).checkpoint()
+    context = word_tree(rows.where("NOT held_out"), words)
+    common = context.where(F.col("n") >= max(1, FREQUENT * total)).toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast(
         {
             "index": {w: i for i, w in enumerate(names)},
             "base": np.log10(known + 0.5),
             "model": np.log10(known + weight * 10 ** tree.spell(names)),
-            "symbol": _symbols(names, named),
-            "named": named,
             "spelling": tree,
-            "words": grow_word_tree(rows.where("NOT held_out"), named, tree, weight),
+            "common": (common["key"].to_numpy(), common["value"].to_numpy()),
+            "held": _bitmap(context),
         }
     )
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, base, model, symbol, named, tree = (shared.value[k] for k in ("index", "base", "model", "symbol", "named", "words"))
+        index, base, model, common, held = (shared.value[k] for k in ("index", "base", "model", "common", "held"))
         first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            sizes, sums, rare, owner = [], [], [], []
-            for i, text in enumerate(batch.column(2)):
-                words = tokens(text.as_py())
-                at = np.array([index.get(w, -1) for w in words])
-                found, missed = at[at >= 0], np.flatnonzero(at < 0)
-                unknown = [words[j] for j in missed]
-                symbols = np.zeros(len(words), np.uint64)
-                symbols[at >= 0], symbols[missed] = symbol[found], _symbols(unknown, named)
+            for start, sizes, names, code in _slices(batch.column(2)):
+                count = len(sizes)
+                owner = np.repeat(np.arange(count), sizes)
+                at = np.array([index.get(w, -1) for w in names])[code]
+                found, missed = at >= 0, np.flatnonzero(at < 0)
+                n_known, b, m = (np.bincount(owner[found], x, count) for x in (None, base[at[found]], model[at[found]]))
                 # What the words before each one add to its own log probability.
-                context = tree.log_next(_in_context(symbols), 2) - tree.root[symbols.astype(np.int64)]
-                sizes.append(len(words))
-                sums.append((len(found), base[found].sum(), model[found].sum() + context.sum()))
-                if unknown:
-                    rare.extend(unknown)
-                    owner.append(np.full(len(missed), i))
-            n_known, b, m = zip(*sums, strict=True) if sums else ((), (), ())
-            own = _parts(np.arange(len(sizes)), n_known, b, m, batch.column(0), batch.column(1), sizes)
-            out = [{"bucket": int(first // (1 << 40)) % buckets, "first": first, "n": -1, "packed": _table_bytes(own)}]
-            if rare:
-                # A word's hash picks its bucket; training rows are marked, so a bucket can count its words itself.
-                where = np.array([zlib.crc32(w) for w in rare]) % buckets
-                owners = np.concatenate(owner)
-                trains = ~np.array(batch.column(1).to_pylist(), bool)[owners]
-                by = np.argsort(where, kind="stable")
-                cuts = np.flatnonzero(np.r_[True, np.diff(where[by]) != 0])
-                for at in np.split(by, cuts[1:]):
-                    part = pa.table({"word": pa.array([rare[j] for j in at], pa.binary()), "row": owners[at].astype(np.int32), "train": trains[at]})
-                    out.append({"bucket": int(where[at[0]]), "first": first, "n": len(at), "packed": _table_bytes(part)})
-            first += len(sizes)
-            kinds = [("bucket", pa.int32()), ("first", pa.int64()), ("n", pa.int32()), ("packed", pa.binary())]
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema(kinds))
-
-    def count_rare(bucket: pa.Table) -> pa.Table:
+                rare, rare_owner = [], []
+                for size, (context, shorter) in _in_context(_hashes(names)[code], sizes).items():
+                    for key in (context ^ np.uint64(AS_CONTEXT[size]), _joined(context, shorter)):
+                        likely = np.flatnonzero(_maybe(held, key))
+                        value, hit = _values(common, key[likely].view(np.int64))
+                        m = m + np.bincount(owner[likely], value, count)
+                        rare.append(key[likely[~hit]])
+                        rare_owner.append(owner[likely[~hit]])
+                ids, outs = batch.column(0).slice(start, count), batch.column(1).slice(start, count)
+                parts = _parts(np.arange(count), n_known.astype(np.int64), b, m, ids, outs, sizes)
+                out = [{"bucket": int(first // (1 << 40)) % buckets, "first": first, "n": -1, "packed": _table_bytes(parts)}]
+                # A hash picks the bucket; training rows are marked, so a bucket can count its words itself.
+                trains = ~np.array(outs.to_pylist(), bool)
+                where = (np.array([zlib.crc32(w) for w in names]) % buckets)[code[missed]]
+                missed = missed[np.argsort(where, kind="stable")]
+                where.sort()
+                cuts = _cuts(where)
+                for a, z in zip(cuts, cuts[1:]):
+                    rows = missed[a:z]
+                    part = pa.table({"word": pa.array([names[j] for j in code[rows]], pa.binary()), "row": owner[rows].astype(np.int32), "train": trains[owner[rows]]})
+                    out.append({"bucket": int(where[a]), "first": first, "n": z - a, "packed": _table_bytes(part)})
+                key, row = np.concatenate(rare), np.concatenate(rare_owner).astype(np.int32)
+                by = np.argsort(key)
+                key, row = key[by], row[by]
+                where = _buckets(key, buckets)
+                cuts = _cuts(where)
+                for a, z in zip(cuts, cuts[1:]):
+                    part = pa.table({"key": key[a:z].view(np.int64), "row": row[a:z]})
+                    out.append({"bucket": int(where[a]), "first": first, "n": 0, "packed": _table_bytes(part)})
+                first += count
+                kinds = [("bucket", pa.int32()), ("first", pa.int64()), ("n", pa.int32()), ("packed", pa.binary())]
+                yield pa.RecordBatch.from_pylist(out, schema=pa.schema(kinds))
+
+    def count_rare(bucket: pa.Table, context: pa.Table) -> pa.Table:
         tree = shared.value["spelling"]
         out, parts, owners, firsts = [], [], [], []
+        context = context.sort_by("key")
+        values = context["key"].to_numpy(), context["value"].to_numpy()
         for row in bucket.to_pylist():
             if row["n"] < 0:
                 out.append({"first": row["first"], "packed": row["packed"]})
                 continue
+            if row["n"] == 0:
+                part = pa.ipc.open_stream(row["packed"]).read_all()
+                value, hit = _values(values, part["key"].to_numpy())
+                numbers, at = np.unique(part["row"].to_numpy()[hit], return_inverse=True)
+                none = np.zeros(len(numbers), np.int64)
+                out.append({"first": row["first"], "packed": _table_bytes(_parts(numbers, none, none, np.bincount(at, value[hit], len(numbers))))})
+                continue
             parts.append(pa.ipc.open_stream(row["packed"]).read_all())
             owners.append(parts[-1]["row"].to_numpy().astype(np.int64) | len(firsts) << 32)
             firsts.append(row["first"])
@@ -406,7 +524,9 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
         columns = [own["doc_id"], own["held_out"], own["n_tokens"], n_known.astype(np.int64), base, model]
         return pa.table(columns, names=["doc_id", "held_out", "n_tokens", "n_known", "base", "model"])
 
-    summed = rows.mapInArrow(look_up, PACKED).groupBy("bucket").applyInArrow(count_rare, SUMMED)
+    bucket = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32).cast("int")
+    by_bucket = context.select(bucket.alias("bucket"), "key", "value").groupBy("bucket")
+    summed = rows.mapInArrow(look_up, PACKED).groupBy("bucket").cogroup(by_bucket).applyInArrow(count_rare, SUMMED)
     sums = summed.groupBy("first").applyInArrow(add_up, SCORED)
     base_norm, model_norm = float(np.log10(total + 0.5 * (distinct + 1))), float(np.log10(total + weight))
     return sums.select(

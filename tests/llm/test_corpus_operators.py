@@ -183,15 +183,30 @@ def test_words_in_context_add_up_to_one_and_beat_their_counts(spark):
     # Knowing the language halves the choice of words.
     assert sums[0] > sums[1] + 0.2 * sums[2]
 
-    counts = spark.createDataFrame([(b"", 3), (b"banana", 9), (b"bo", 5), (b"a", 2), (b"nab", 7)], "word binary, n long")
-    named = {b"": scoring.PAIRS, b"banana": scoring.PAIRS + 1, b"a": scoring.PAIRS + 2}
-    rows = spark.createDataFrame([(b"banana bo a nab",), (b"banana bo nab",), (b"nab " * 40 + b"banana bo",)], "text binary")
-    tree = scoring.grow_word_tree(rows, named, scoring.grow_tree(counts), 4.0)
-    every = np.arange(1 << scoring.SYMBOL, dtype=np.uint64)
-    nab = np.uint64(int.from_bytes(b"na", "big"))
-    for before in (np.uint64(0), nab, np.uint64(scoring.PAIRS + 1)):
-        window = (((before << np.uint64(scoring.SYMBOL)) | nab) << np.uint64(scoring.SYMBOL)) | every
-        assert abs((10 ** tree.log_next(window, 2)).sum() - 1) < 1e-6
+    # Every retained context gives its known successors and all others together a probability of one.
+    rows = spark.createDataFrame([(t.encode(),) for _, t in texts[:300]], "text binary")
+    counts = Counter(w for _, t in texts[:300] for w in [*t.encode().split(), b""])
+    total = sum(counts.values())
+    words = [(int(scoring._hashes([w]).view(np.int64)[0]), n, math.log10(n / total)) for w, n in counts.items()] + [(0, 300, 0.0)]
+    shorter, pairs = spark.createDataFrame(words, "key long, n long, p double"), None
+    for size in (1, 2):
+        pairs = scoring.successor_counts(rows, size, pairs)
+        shorter = scoring.retain(pairs, shorter)
+        contexts = defaultdict(list)
+        for r in shorter.where("retained").collect():
+            contexts[r["context"]].append(r)
+        assert contexts or size == 2
+        for found in contexts.values():
+            rest = 1 - sum(10 ** r["p_shorter"] for r in found)
+            assert abs(sum(10 ** r["p"] for r in found) + 10 ** found[0]["back"] * rest - 1) < 1e-6
+
+
+def test_phrases_seen_three_times_count_in_a_large_corpus(spark):
+    # Made-up texts: millions of other words around a phrase that three texts hold.
+    rows = [(i, "ba do " * 700_000 + "quorl vimp zazz") for i in range(3)] + [(10, "quorl vimp zazz"), (11, "zazz vimp quorl")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in scoring.score(frame, F.expr("doc_id >= 10")).collect()}
+    assert scores[10] > scores[11] + 5
 
 
 def test_toxic_words_are_learned_and_clean_texts_left_alone(spark, docs):
