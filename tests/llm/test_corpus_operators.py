@@ -209,6 +209,24 @@ def test_phrases_seen_three_times_count_in_a_large_corpus(spark):
     assert scores[10] > scores[11] + 5
 
 
+def test_rare_words_are_told_apart_by_context_at_any_size(spark, monkeypatch):
+    # Made-up texts: a phrase of rare words that share their first letters, in a few of many texts.
+    noise = lambda i: " ".join(f"w{(i * 7919 + j * j * 31) % 5003}" for j in range(400))
+    phrase = ["quorl", "quimp", "quazz", "quend"]
+    texts = [(i, noise(i) + (" " + " ".join(phrase) if i % 100 == 0 else "")) for i in range(1000)]
+    texts += [(5000, " ".join(phrase)), (5001, "quorl quazz quimp quend")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    run = lambda: {r["doc_id"]: r["score"] for r in scoring.score(frame, F.expr("doc_id >= 5000")).collect()}
+    scores = run()
+    assert scores[5000] > scores[5001] + 5
+    # What is broadcast, and what the bitmap tells apart, changes no score.
+    monkeypatch.setattr(scoring, "FREQUENT", 1.0)
+    monkeypatch.setattr(scoring, "FILTER_BITS", 4)
+    monkeypatch.setattr(scoring, "HELD_TOKENS", 5000)
+    other = run()
+    assert all(abs(other[i] - scores[i]) < 1e-6 for i in scores) and len(other) == len(texts)
+
+
 def test_toxic_words_are_learned_and_clean_texts_left_alone(spark, docs):
     # Made-up texts: "grobvok" and its endings stand for abuse.
     text = lambda i: f"plain words number {i} and more" + (f" grobvok{'aeiou'[i % 5]}" if i % 4 == 0 else "")
