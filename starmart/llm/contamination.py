@@ -93,10 +93,5 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without those that hold a full window of an item.
-
-    Items shorter than a window are left out here: their few words occur by
-    chance in clean documents.
-    """
-    long_items = items.where(F.size(words(text_of(), SEPARATORS)) >= window)
-    return find_passages(docs, long_items, window).where("n_hit = 0").select("row.*")
+    """``docs`` without those that hold a full window of an item, or the whole of a shorter one."""
+    return find_passages(docs, items, window).where("n_hit = 0").select("row.*")

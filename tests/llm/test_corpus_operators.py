@@ -135,6 +135,10 @@ def test_benchmark_passages_match_every_window(spark, docs, made_up, no_docs):
     assert Counter((*r[:3], tuple(r[3])) for r in got) == Counter((r[0], *find(r[1])) for r in made_up)
     assert contamination.find_passages(docs, frame.limit(0)).where("n_hit > 0").count() == 0
     assert contamination.drop_contaminated(no_docs, frame).count() == 0
+    # Short items count as a whole.
+    kept = contamination.drop_contaminated(docs, frame.where("item_id = 3")).select("doc_id").collect()
+    assert Counter(r[0] for r in kept) == Counter(r[0] for r in made_up if "3" not in find(r[1])[2])
+    assert len(kept) < len(made_up)
 
 
 def test_token_counts_equal_the_tokenizers_own(docs, made_up):
