@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import re
@@ -277,3 +278,17 @@ def test_chat_examples_round_trip(spark):
         assert [tuple(t) for t in row["turns"]] == [w[1:] for w in want]
     for e in chat.expand_examples(made).join(made.withColumnRenamed("conv_id", "c"), F.expr("conv_id <=> c")).collect():
         assert e["formatted"][e["context_chars"] :].startswith(e["reply"] + chat.END)
+
+
+def test_chat_digests_read_replies_behind_their_contexts(spark, monkeypatch):
+    # Made-up turns; the third conversation has no reply.
+    turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s> é"), (1, 2, "assistant", ""), (1, 3, "user", "x"), (1, 4, "assistant", "b")]
+    turns += [(2, 0, "assistant", "alone"), (3, 0, "user", "hm")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    run = lambda: {r["conv_id"]: (r["loss_chars"], r["loss_sha256"]) for r in chat.digest(frame).collect()}
+    sha = lambda text: (len(text), hashlib.sha256(text.encode()).hexdigest())
+    assert run() == {1: sha("</s> éb"), 2: sha("alone"), 3: sha("")}
+    made = chat.format_conversations
+    moved = F.transform("examples", lambda e: e.withField("context_chars", e["context_chars"] + 1))
+    monkeypatch.setattr(chat, "format_conversations", lambda rows: made(rows).withColumn("examples", moved))
+    assert run()[1] != sha("</s> éb")
