@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import char_length, fold, impossible_int_date
@@ -35,6 +36,22 @@ def _audit(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT)
 
 
+def stage_extract(warehouse: Warehouse, name: str, df: DataFrame, *observed: Column) -> tuple[str, str, dict]:
+    """Writes the good rows of an extract and those set aside; returns both parts and the counts ``rows`` and ``aside``.
+
+    Rows set aside are counted while the good ones are written, and the extract is
+    read again only if there are any.
+    """
+    columns = BRONZE[name].names
+    bad = F.col(CORRUPT).isNotNull() | row_too_wide(text_columns(BRONZE[name]), TEXT_WIDTH)
+    counts = Observation(f"aside_{name}_{uuid.uuid4().hex}")
+    good = df.observe(counts, F.count_if(bad).alias("aside")).where(~bad).select(*columns)
+    part, seen = warehouse.stage("bronze", name, good, *observed)
+    n = counts.get["aside"]
+    aside, _ = warehouse.stage("bronze", f"{QUARANTINE}_{name}", df.where(bad if n else F.lit(False)))
+    return part, aside, {**seen, "aside": n}
+
+
 def load_bronze(
     warehouse: Warehouse, source_dir: str, fmt: str = "parquet", max_set_aside: int = MAX_SET_ASIDE
 ) -> DataFrame:
@@ -50,15 +67,12 @@ def load_bronze(
     rows, versions = [], {}
     for name in EXTRACTS:
         started = time.perf_counter()
-        schema = BRONZE[name]
-        df = read_extract(spark, extract_path(source_dir, name, fmt), schema, fmt)
-        bad = F.col(CORRUPT).isNotNull() | row_too_wide(text_columns(schema), TEXT_WIDTH)
-        aside = f"{QUARANTINE}_{name}"
-        versions[aside], seen = warehouse.stage("bronze", aside, df.where(bad))
-        if seen["rows"] > max_set_aside:
-            warehouse.publish("bronze", {aside: versions[aside]})
-            raise LoadRejected(f"bronze {name}: {seen['rows']} rows set aside, more than {max_set_aside}")
-        versions[name], seen = warehouse.stage("bronze", name, df.where(~bad).select(*schema.names))
+        df = read_extract(spark, extract_path(source_dir, name, fmt), BRONZE[name], fmt)
+        versions[name], aside, seen = stage_extract(warehouse, name, df)
+        versions[f"{QUARANTINE}_{name}"] = aside
+        if seen["aside"] > max_set_aside:
+            warehouse.publish("bronze", {f"{QUARANTINE}_{name}": aside})
+            raise LoadRejected(f"bronze {name}: {seen['aside']} rows set aside, more than {max_set_aside}")
         rows.append(("bronze", name, int(seen["rows"]), time.perf_counter() - started))
     warehouse.publish("bronze", versions)
     return _audit(spark, rows)
@@ -66,8 +80,8 @@ def load_bronze(
 
 def read_layer(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
     """The layer's tables of one moment, also while another load replaces them."""
-    current = warehouse.current(layer)
-    return {name: warehouse.spark.read.parquet(current[name]) for name in EXTRACTS}
+    state = warehouse.state()
+    return {name: warehouse.read(layer, name, state) for name in EXTRACTS}
 
 
 def load_silver(
@@ -249,5 +263,5 @@ def refresh_warehouse(
 
 def stored_star(warehouse: Warehouse) -> Star:
     """The star as last written by a gold load, all three tables of the same one."""
-    current = warehouse.current("gold")
-    return Star.stored(*(warehouse.spark.read.parquet(current[t]) for t in ("dim_customers", "dim_products", "fact_sales")))
+    state = warehouse.state()
+    return Star.stored(*(warehouse.read("gold", t, state) for t in ("dim_customers", "dim_products", "fact_sales")))

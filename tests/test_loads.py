@@ -12,9 +12,9 @@ from starmart import queries
 from starmart.plans import loads, reports
 from starmart.plans.loads import LoadRejected
 from starmart.schemas import BRONZE, EXTRACTS
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Superseded, Warehouse
 
-from conftest import write_extracts
+from helpers import write_extracts
 
 
 def table_rows(wh: Warehouse, layer: str, name: str, drop=("dwh_create_date",)):
@@ -229,3 +229,16 @@ def test_a_write_that_fails_leaves_the_table_readable(spark, tmp_path):
     with pytest.raises(Exception, match="stop here"):
         wh.overwrite("silver", "numbers", spark.range(5).where(F.when(F.col("id") == 3, F.raise_error(F.lit("stop here"))).otherwise(True)))
     assert wh.read("silver", "numbers").count() == 5
+
+
+def test_parallel_writes_keep_every_table(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), prefix="parallel_")
+    names = [f"numbers_{i}" for i in range(8)]
+    with ThreadPoolExecutor(8) as pool:
+        assert list(pool.map(lambda name: wh.overwrite("silver", name, spark.range(3)), names)) == [3] * 8
+    assert set(wh.current("silver")) == set(names)
+    stale = wh.state()
+    wh.overwrite("silver", "numbers_0", spark.range(4))
+    with pytest.raises(Superseded):
+        wh.commit({"silver": {"numbers_1": []}}, base=stale)
+    assert wh.read("silver", "numbers_0").count() == 4 and wh.read("silver", "numbers_0", stale).count() == 3

@@ -10,7 +10,7 @@ import pytest
 from starmart import queries
 from starmart.plans.sql import star_sql
 
-from conftest import duck
+from helpers import duck
 
 TABLES = {
     "silver_customers": ("silver_customers", "cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gndr, cst_create_date"),
