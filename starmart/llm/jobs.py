@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, mixing, quality, repeats, scoring, simhash, tokens, toxicity, urls
+from starmart.llm import contamination, merkle, mixing, quality, repeats, scoring, simhash, tokens, toxicity, urls
 
 # Hosts (with their subdomains) and path prefixes with a known verdict.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -91,3 +91,24 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = table(spark, source_dir, "labels").where(~held_out)
     scores = toxicity.score_toxicity(table(spark, source_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """Whether every document, as found, still belongs to the dataset that the manifest of ``docs`` describes.
+
+    ``found_n_chars`` is the character count as found later; a row that differs
+    from the one in the manifest leads to another root.
+    """
+    leaf = merkle.leaf_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")])
+    found = merkle.leaf_digest([F.col(c) for c in ("doc_id", "source", "lang", "found_n_chars", "text")])
+    leaves = docs.select(F.col("lang").alias("part"), F.col("doc_id").alias("id"), leaf.alias("digest"), found.alias("found"))
+    rows = merkle.prove(leaves).withColumn("folded_root", merkle.folded(F.col("found"), F.col("proof")))
+    return rows.select(
+        F.col("id").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
