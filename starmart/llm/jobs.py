@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, merkle, mixing, quality, repeats, scoring, simhash, tokens, toxicity, urls
+from starmart.llm import contamination, debruijn, merkle, mixing, quality, repeats, scoring, simhash, tokens, toxicity, urls
 
 # Hosts (with their subdomains) and path prefixes with a known verdict.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -35,6 +35,12 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_word_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document earlier documents hold already in runs of 50 words, and a digest of the rest."""
+    cut = debruijn.cut_repeated_words(table(spark, source_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word windows of benchmark items, and a digest of those items."""
     found = contamination.find_passages(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
