@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import contamination, debruijn, merkle, mixing, quality, repeats, scoring, simhash, tokens, toxicity, urls
+from starmart.llm import alignment, contamination, debruijn, merkle, mixing, quality, repeats, scoring, simhash, tokens, toxicity, urls
 
 # Hosts (with their subdomains) and path prefixes with a known verdict.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -75,6 +75,17 @@ def token_counts(spark: SparkSession, source_dir: str, tokenizer: str | None = N
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def tokenizer_links(spark: SparkSession, source_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in every document.
+
+    ``tokenizers`` is a folder on the driver with ``byte_bpe_50k.json`` and
+    ``piece_bpe_32k.model``; by default the one named by TOKENIZER_DIR.
+    """
+    folder = Path(tokenizers or os.environ["TOKENIZER_DIR"])
+    first, second = (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
+    return alignment.score_links(table(spark, source_dir, "documents"), alignment.Tokenizers(first, second))
+
+
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document; a fifth of them is held out from training."""
     return scoring.score(table(spark, source_dir, "documents"), held_out=remainder("doc_id", 5) == 1)
