@@ -19,7 +19,7 @@ import hashlib
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import assign_ordered_keys
@@ -91,11 +91,16 @@ def _tops(nodes: DataFrame, level: int) -> DataFrame:
         return pa.Table.from_pylist([{**row, "rank": row["block"], "digest": digest}]).select(kinds.names)
 
     kinds = nodes.select("tree", "size", "height", "rank", "digest").schema
-    return nodes.withColumn("block", _block(nodes)).groupBy("tree", "block").applyInArrow(top, kinds)
+    return _by_subtree(nodes, F.shiftright("rank", LEVELS)).applyInArrow(top, kinds)
 
 
-def _block(nodes: DataFrame) -> Column:
-    return F.shiftright(nodes["rank"], LEVELS)
+def _by_subtree(nodes: DataFrame, block: Column) -> GroupedData:
+    """``nodes`` grouped by tree and ``block``.
+
+    The key is one text, so Spark cannot take rows that already lie together by
+    tree for grouped, which would leave a large tree to one task.
+    """
+    return nodes.withColumn("block", block).groupBy(F.concat(F.col("block").cast("string"), F.lit(" "), "tree"))
 
 
 def _paths(nodes: DataFrame, above: DataFrame, level: int) -> DataFrame:
@@ -113,8 +118,8 @@ def _paths(nodes: DataFrame, above: DataFrame, level: int) -> DataFrame:
 
     out = nodes.select(*kept, F.lit(None).cast(PATH).alias("path"), F.lit("").alias("root"))
     kinds = _arrow(out)
-    tops = above.select("tree", F.col("rank").alias("block"), "path", "root").groupBy("tree", "block")
-    return nodes.withColumn("block", _block(nodes)).groupBy("tree", "block").cogroup(tops).applyInArrow(attach, out.schema)
+    tops = _by_subtree(above.select("tree", "rank", "path", "root"), F.col("rank"))
+    return _by_subtree(nodes, F.shiftright("rank", LEVELS)).cogroup(tops).applyInArrow(attach, out.schema)
 
 
 def _arrow(df: DataFrame) -> pa.Schema:
