@@ -16,7 +16,7 @@ size; rarer ones, none of which many documents share, are joined.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tokens import BYTE_LETTERS
+from starmart.llm.tokens import BYTE_LETTERS, PRE_TOKENS
 from starmart.session import checkpoint_root
 
 # Bytes of text encoded at once.
@@ -43,7 +43,11 @@ ALIGNED = (
 
 
 class Tokenizers:
-    """Both tokenizers and the bytes of their entries, built from the files' content on first use in a process."""
+    """Both tokenizers and the bytes of their entries, built from the files' content on first use in a process.
+
+    The byte-level one runs in a faster library, which takes the order of merges
+    as ranks and splits texts by the same pattern.
+    """
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
         self.sources = byte_level_json, piece_model
@@ -54,20 +58,21 @@ class Tokenizers:
     def load(self) -> Tokenizers:
         if "first" in vars(self):
             return self
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        first, second = Tokenizer.from_str(self.sources[0]), sentencepiece.SentencePieceProcessor(model_proto=self.sources[1])
-        first.encode_special_tokens = True
-        first.no_truncation()
-        first.no_padding()
+        model = json.loads(self.sources[0])["model"]
+        merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
         letters = {ord(letter): byte for byte, letter in BYTE_LETTERS.items()}
-        entries = dict.fromkeys(range(first.get_vocab_size()), b"")
-        for token, i in first.get_vocab().items():
-            entries[i] = token.translate(letters).encode("latin-1", "replace")
+        tokens = list(dict.fromkeys([*BYTE_LETTERS.values(), *merges]))
+        as_bytes = [t.translate(letters).encode("latin-1") for t in tokens]
+        self.ids = np.array([model["vocab"][t] for t in tokens])
+        first = tiktoken.Encoding("byte level", pat_str=PRE_TOKENS, mergeable_ranks={b: i for i, b in enumerate(as_bytes)}, special_tokens={})
+        by_id = dict(zip(self.ids.tolist(), as_bytes, strict=True))
+        self.bytes_a = pa.array([by_id.get(i, b"") for i in range(max(by_id) + 1)], pa.binary())
+
+        second = sentencepiece.SentencePieceProcessor(model_proto=self.sources[1])
         pieces = [second.id_to_piece(i) for i in range(second.vocab_size())]
-        self.bytes_a = pa.array([entries[i] for i in sorted(entries)], pa.binary())
         self.bytes_b = pa.array(
             [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)],
             pa.binary(),
@@ -80,14 +85,18 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """Token lists of both; empty in both for texts that either does not give back byte by byte."""
-        a = [e.ids for e in self.first.encode_batch([" " + t for t in texts], add_special_tokens=False)]
-        b = self.second.encode(texts, num_threads=1)
-        kind = pa.list_(pa.int64())
-        wholes = zip(_joined(pa.array(a, kind), self.bytes_a), _joined(pa.array(b, kind), self.bytes_b), strict=True)
-        for i, (text, (one, other)) in enumerate(zip(texts, wholes, strict=True)):
-            if not text or one != other or one != b" " + text.encode():
-                a[i] = b[i] = []
-        return pa.array(a, kind), pa.array(b, kind)
+        a = _lists([self.first.encode_ordinary(" " + t) for t in texts])
+        a = pa.ListArray.from_arrays(a.offsets, pa.array(self.ids[a.values.to_numpy()]))
+        b = _lists(self.second.encode(texts, num_threads=1))
+        wholes = zip(texts, _joined(a, self.bytes_a), _joined(b, self.bytes_b), strict=True)
+        fit = [bool(text) and one == other == b" " + text.encode() for text, one, other in wholes]
+        if not all(fit):
+            a, b = (_lists([ids if ok else [] for ok, ids in zip(fit, x.to_pylist(), strict=True)]) for x in (a, b))
+        return a, b
+
+
+def _lists(rows: list[list[int]]) -> pa.ListArray:
+    return pa.array(rows, pa.list_(pa.int64()))
 
 
 def _slices(strings: pa.Array, bounds: np.ndarray) -> Iterator[bytes]:
@@ -136,10 +145,19 @@ def _pairs(a: pa.ListArray, b: pa.ListArray, groups: tuple[np.ndarray, ...], wid
     doc, *last = groups
     starts = [np.append(0, x + 1) for x in last]
     sizes = [np.diff(s) for s in starts]
+    ids = [a.flatten().to_numpy(), b.flatten().to_numpy()]
+    # Most groups are one token on either side and need no join.
+    single = (sizes[0] == 1) & (sizes[1] == 1)
+    one, other = (x[at[single]] for x, at in zip(ids, last, strict=True))
+    pairs = {"doc": doc[single].astype(np.int64), "pair": one * width + other, "links_sum": np.ones(len(one), np.int64)}
+    parts = [pa.table(pairs)]
+
+    long = np.repeat(~single, sizes[0]), np.repeat(~single, sizes[1])
+    ids = [x[kept] for x, kept in zip(ids, long, strict=True)]
+    doc, sizes = doc[~single], [x[~single] for x in sizes]
+    starts = [np.append(0, np.cumsum(x)) for x in sizes]
     block = np.cumsum(sizes[0] * sizes[1]) // LINKS
     bounds = [*np.flatnonzero(np.diff(block, prepend=-1)).tolist(), len(doc)]
-    ids = [a.flatten().to_numpy(), b.flatten().to_numpy()]
-    parts = [pa.table({"doc": np.zeros(0, np.int64), "pair": np.zeros(0, np.int64), "links_sum": np.zeros(0, np.int64)})]
     for lo, hi in zip(bounds, bounds[1:]):
         tokens = [x[s[lo] : s[hi]] for x, s in zip(ids, starts, strict=True)]
         parts.append(_link(*tokens, *(s[lo:hi] for s in sizes), doc[lo:hi].astype(np.int64), width))

@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from tokenizers import Tokenizer
 
 from starmart.llm import alignment
 
@@ -25,7 +26,9 @@ def both():
 def groups_of(text, both):
     """Lists (ids of the first, ids of the second) of every group, token by token."""
     both.load()
-    a = both.first.encode(" " + text, add_special_tokens=False).ids if text else []
+    first = Tokenizer.from_str(both.sources[0])
+    first.encode_special_tokens = True
+    a = first.encode(" " + text, add_special_tokens=False).ids if text else []
     b = both.second.encode(text) if text else []
     ends = []
     for ids, entries in ((a, both.bytes_a), (b, both.bytes_b)):
