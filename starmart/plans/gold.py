@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import fold, resolve_gender
@@ -237,7 +237,11 @@ def fact_rows(
         lines = lines.withColumn("sales_key", F.col("sales_key") + fan_out.cast("long") * F.lit(FAN_OUT_STRIDE))
     if require_order_number:
         lines = require(lines, F.col("sls_ord_num").isNotNull(), "fact_sales: order_number is NULL")
-    stamp = load_stamp(load_time) if load_time else F.col("dwh_create_date")
+    return fact_columns(lines, load_stamp(load_time) if load_time else F.col("dwh_create_date"))
+
+
+def fact_columns(lines: DataFrame, stamp: Column) -> DataFrame:
+    """Keyed sales lines under the fact's column names."""
     return lines.select(
         "sales_key",
         F.col("sls_ord_num").alias("order_number"),

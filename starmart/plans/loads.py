@@ -32,7 +32,8 @@ class LoadRejected(RuntimeError):
     """A layer load found invalid data and wrote nothing."""
 
 
-def _audit(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+def audit_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """What a load wrote: layer, table, rows and seconds."""
     return spark.createDataFrame(rows, AUDIT)
 
 
@@ -52,6 +53,25 @@ def stage_extract(warehouse: Warehouse, name: str, df: DataFrame, *observed: Col
     return part, aside, {**seen, "aside": n}
 
 
+def _load_extracts(warehouse: Warehouse, source_dir: str, fmt: str, max_set_aside: int) -> dict[str, dict]:
+    """Replaces the bronze tables; returns ``rows``, ``aside``, ``nulls`` and ``seconds`` of each."""
+    warehouse.create_layers()
+    loaded, versions = {}, {}
+    for name in EXTRACTS:
+        started = time.perf_counter()
+        df = read_extract(warehouse.spark, extract_path(source_dir, name, fmt), BRONZE[name], fmt)
+        nulls = sum((F.count_if(F.col(c).isNull()) for c in BRONZE[name].names), F.lit(0)).alias("nulls")
+        versions[name], aside, seen = stage_extract(warehouse, name, df, nulls)
+        versions[f"{QUARANTINE}_{name}"] = aside
+        if seen["aside"] > max_set_aside:
+            warehouse.publish("bronze", {f"{QUARANTINE}_{name}": aside})
+            raise LoadRejected(f"bronze {name}: {seen['aside']} rows set aside, more than {max_set_aside}")
+        loaded[name] = {**seen, "seconds": time.perf_counter() - started}
+    # Whole extracts replace whatever deliveries brought before.
+    warehouse.commit({"bronze": {table: [part] for table, part in versions.items()}}, deliveries={})
+    return loaded
+
+
 def load_bronze(
     warehouse: Warehouse, source_dir: str, fmt: str = "parquet", max_set_aside: int = MAX_SET_ASIDE
 ) -> DataFrame:
@@ -62,20 +82,17 @@ def load_bronze(
     ``max_set_aside`` such rows in one extract fail the load: only that
     quarantine table is published then. Otherwise all tables change together.
     """
-    spark = warehouse.spark
-    warehouse.create_layers()
-    rows, versions = [], {}
-    for name in EXTRACTS:
-        started = time.perf_counter()
-        df = read_extract(spark, extract_path(source_dir, name, fmt), BRONZE[name], fmt)
-        versions[name], aside, seen = stage_extract(warehouse, name, df)
-        versions[f"{QUARANTINE}_{name}"] = aside
-        if seen["aside"] > max_set_aside:
-            warehouse.publish("bronze", {f"{QUARANTINE}_{name}": aside})
-            raise LoadRejected(f"bronze {name}: {seen['aside']} rows set aside, more than {max_set_aside}")
-        rows.append(("bronze", name, int(seen["rows"]), time.perf_counter() - started))
-    warehouse.publish("bronze", versions)
-    return _audit(spark, rows)
+    loaded = _load_extracts(warehouse, source_dir, fmt, max_set_aside)
+    return audit_rows(warehouse.spark, [("bronze", name, int(seen["rows"]), seen["seconds"]) for name, seen in loaded.items()])
+
+
+def load_bronze_csv(warehouse: Warehouse, source_dir: str, max_set_aside: int = MAX_SET_ASIDE) -> DataFrame:
+    """As :func:`load_bronze`, from CSV files; returns how many rows and NULLs each table holds and how many rows went aside."""
+    loaded = _load_extracts(warehouse, source_dir, "csv", max_set_aside)
+    return warehouse.spark.createDataFrame(
+        [(name, int(seen["rows"]), int(seen["aside"]), int(seen["nulls"] or 0)) for name, seen in loaded.items()],
+        "table_name string, row_count long, rows_set_aside long, null_values long",
+    )
 
 
 def read_layer(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
@@ -84,6 +101,15 @@ def read_layer(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
     return {name: warehouse.read(layer, name, state) for name in EXTRACTS}
 
 
+def reject_impossible_dates(sales: DataFrame) -> None:
+    """Fails the load if an eight-digit sales date is no calendar date."""
+    impossible = sales.where(
+        impossible_int_date("sls_order_dt") | impossible_int_date("sls_ship_dt") | impossible_int_date("sls_due_dt")
+    )
+    if not impossible.isEmpty():
+        raise LoadRejected("silver crm_sales_details: an 8-digit sales date is no calendar date")
+
+
 def load_silver(
     warehouse: Warehouse, as_of: _dt.datetime | _dt.date | None = None, load_time: _dt.datetime | None = None
 ) -> DataFrame:
@@ -95,11 +121,7 @@ def load_silver(
     spark = warehouse.spark
     load_time = load_time or _dt.datetime.now()
     bronze = Extracts.from_tables(read_layer(warehouse, "bronze"))
-    impossible = bronze.sales_details.where(
-        impossible_int_date("sls_order_dt") | impossible_int_date("sls_ship_dt") | impossible_int_date("sls_due_dt")
-    )
-    if not impossible.isEmpty():
-        raise LoadRejected("silver crm_sales_details: an 8-digit sales date is no calendar date")
+    reject_impossible_dates(bronze.sales_details)
     silver = Silver.build(bronze, as_of=as_of or load_time, load_time=load_time)
     rows, versions = [], {}
     for name, df in silver.by_name().items():
@@ -107,7 +129,7 @@ def load_silver(
         versions[name], seen = warehouse.stage("silver", name, df)
         rows.append(("silver", name, int(seen["rows"]), time.perf_counter() - started))
     warehouse.publish("silver", versions)
-    return _audit(spark, rows)
+    return audit_rows(spark, rows)
 
 
 def _dimension_stats(df: DataFrame, table: str, key: str, required: list[str], texts: list[str]) -> DataFrame:
@@ -153,7 +175,7 @@ def dimension_violations(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def _key_digest(column: str) -> Column:
+def key_digest(column: str) -> Column:
     """Hashes of all keys combined, in any order."""
     return F.bit_xor(F.xxhash64(F.col(column).cast("long")))
 
@@ -161,7 +183,7 @@ def _key_digest(column: str) -> Column:
 def fact_statistics() -> list:
     """Aggregates observed while the fact is staged: key range and digest, NULL and over-wide order numbers."""
     return [
-        _key_digest("sales_key").alias("digest"),
+        key_digest("sales_key").alias("digest"),
         F.count("sales_key").alias("keyed"),
         F.min("sales_key").alias("lo"),
         F.max("sales_key").alias("hi"),
@@ -178,7 +200,7 @@ def fact_problems(spark: SparkSession, stats: dict) -> list[str]:
     """
     problems = []
     rows = stats["rows"]
-    dense = spark.range(1, rows + 1).agg(_key_digest("id")).first()[0]
+    dense = spark.range(1, rows + 1).agg(key_digest("id")).first()[0]
     if rows and not (stats["keyed"] == rows and stats["lo"] == 1 and stats["hi"] == rows and stats["digest"] == dense):
         problems.append(f"sales keys are not 1..{rows}: {stats}")
     if stats["null_order_numbers"]:
@@ -197,7 +219,7 @@ def fact_violations(star: Star, fact: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _reject_if_any(checks: dict[str, DataFrame], sample: int = 20) -> None:
+def reject_if_any(checks: dict[str, DataFrame], sample: int = 20) -> None:
     """Evaluates all checks in one job and rejects the load if any returns a row."""
     found = None
     for check, df in checks.items():
@@ -223,7 +245,7 @@ def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> Da
     stamp = F.lit(load_time or _dt.datetime.now()).cast("timestamp_ntz")
     silver = Silver.from_tables(read_layer(warehouse, "silver"))
     star = Star(silver, validate=False)
-    _reject_if_any(dimension_violations(star))
+    reject_if_any(dimension_violations(star))
     started = time.perf_counter()
     fact = star.fact(with_key=True).withColumn("dwh_create_date", stamp).select(*GOLD["fact_sales"].names)
     version, seen = warehouse.stage("gold", "fact_sales", fact, *fact_statistics())
@@ -231,7 +253,7 @@ def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> Da
     if problems:
         raise LoadRejected("gold load rejected; " + "; ".join(problems))
     staged = warehouse.read_version("gold", "fact_sales", version)
-    _reject_if_any(fact_violations(star, staged))
+    reject_if_any(fact_violations(star, staged))
     fact_row = ("gold", "fact_sales", int(seen["rows"]), time.perf_counter() - started)
     rows, versions = [], {"fact_sales": version}
     for name, df in {"dim_customers": star.dim_customers, "dim_products": star.dim_products}.items():
@@ -241,7 +263,7 @@ def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> Da
         rows.append(("gold", name, int(seen["rows"]), time.perf_counter() - started))
     rows.append(fact_row)
     warehouse.publish("gold", versions)
-    return _audit(spark, rows)
+    return audit_rows(spark, rows)
 
 
 def refresh_warehouse(
@@ -258,7 +280,7 @@ def refresh_warehouse(
     silver = load_silver(warehouse, as_of=as_of or run_time, load_time=run_time)
     gold = load_gold(warehouse, load_time=run_time)
     rows = bronze.collect() + silver.collect() + gold.collect()
-    return _audit(warehouse.spark, [tuple(r) for r in rows])
+    return audit_rows(warehouse.spark, [tuple(r) for r in rows])
 
 
 def stored_star(warehouse: Warehouse) -> Star:

@@ -43,15 +43,20 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     their raw text in ``_corrupt_record``; for Parquet that column is NULL.
     Passing the schema to the reader binds Parquet columns by name without
     reading file footers to infer one.
+
+    Text fields may hold line breaks, commas and quotes inside quotes, and an
+    empty field is NULL whether quoted or not. As any line may go on inside quotes, one task
+    reads a CSV file whole; large extracts should come as folders of several files.
     """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path).withColumn(CORRUPT, F.lit(None).cast("string"))
     if fmt == "csv":
         with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType(), True)])
-        return spark.read.csv(
+        rows = spark.read.csv(
             path,
             schema=with_corrupt,
             header=True,
+            multiLine=True,
             escape='"',
             mode="PERMISSIVE",
             columnNameOfCorruptRecord=CORRUPT,
@@ -59,9 +64,29 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, fmt: str
             ignoreTrailingWhiteSpace=False,
             enforceSchema=True,
         )
+        texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+        return rows.select([F.nullif(c, F.lit("")).alias(c) if c in texts else c for c in rows.columns])
     raise ValueError(f"unsupported extract format {fmt!r}")
 
 
+def write_csv_extracts(frames: dict[str, DataFrame], folder: str, rows_per_file: int = 1_000_000) -> None:
+    """Writes extracts, by name, as the CSV folders that :func:`read_extract` reads back without loss.
+
+    NULL and empty text both become an empty field. Existing files are not replaced.
+    """
+    for name, df in frames.items():
+        df.select([F.col(c).cast("string").alias(c) for c in df.columns]).write.option("maxRecordsPerFile", rows_per_file).csv(
+            extract_path(folder, name, "csv"),
+            header=True,
+            quoteAll=True,
+            escape='"',
+            nullValue="",
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
+
+
 def _lazy_read(spark: SparkSession, path: str, schema: T.StructType, fmt: str):
     if fmt == "parquet":
         return lambda: spark.read.schema(schema).parquet(path)
