@@ -23,8 +23,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes of a minimizer.
 GRAM = 16
@@ -383,7 +384,7 @@ def _compare_hashes(shard: pa.Table, shards: int) -> pa.Table:
 def _deal_texts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Texts of the segments that are still open, dealt by minimizer; finished spans pass through."""
     for turn, batch in enumerate(batches):
-        ids, texts, spans = batch.columns
+        spans, ids, texts = batch.columns[:3]
         ids, texts = ids.to_numpy(zero_copy_only=False), texts.cast(pa.large_binary())
         owner = np.repeat(np.arange(len(ids)), spans.value_lengths().to_numpy(zero_copy_only=False))
         start, stop, key = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in spans.flatten().flatten())
@@ -417,46 +418,57 @@ def _compare_texts(shard: pa.Table, length: int) -> pa.Table:
 
 def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     """Byte spans ``(doc_id, start, stop)`` of texts that smaller documents hold too; they may overlap."""
-    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = _texts(docs)
-    hashed = _hashed_segments(texts, length, shards).groupBy("shard")
+    return _spans_of(_texts(docs), length)
+
+
+def _spans_of(texts: DataFrame, length: int) -> DataFrame:
+    shards = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = _hashed_segments(texts.select("id", "utf8"), length, shards).groupBy("shard")
     compared = hashed.applyInArrow(lambda t: _compare_hashes(t, shards), f"{SPANS}, key long")
     by_doc = compared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "key")).alias("spans"))
-    dealt = texts.join(by_doc, F.col("id") == F.col("doc_id")).select("id", "utf8", "spans").mapInArrow(lambda batches: _deal_texts(batches, shards), PACKED)
+    dealt = texts.join(by_doc, F.col("id") == F.col("doc_id")).select("spans", *texts.columns).mapInArrow(lambda batches: _deal_texts(batches, shards), PACKED)
     return dealt.groupBy("shard").applyInArrow(lambda t: _compare_texts(t, length), SPANS)
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """Ids and bytes. Both joins take them in this very form, so Spark shuffles the texts once and reads them twice."""
-    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("utf8"))
+def _texts(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Ids, bytes and ``carried`` columns.
+
+    Both joins take them in this very form, so Spark shuffles the texts once and reads them twice.
+    """
+    return docs.where("doc_id IS NOT NULL").select(*_text_columns(), *carried)
+
+
+def _text_columns() -> list[Column]:
+    return [F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("utf8")]
 
 
-def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 50, *carried: Column) -> DataFrame:
     """Texts without the bytes that a smaller document holds in a run of ``length`` bytes or more.
 
     Takes ``doc_id`` and ``text``; returns one row per input row with
     ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (removed runs). NULL texts count as empty. Rows without
+    ``n_spans`` (removed runs), and with the ``carried`` columns. NULL texts count as empty. Rows without
     ``doc_id`` have no place in the order: they stay whole and remove nothing
     elsewhere. Rows that share a ``doc_id`` are taken as copies of one row, so
     none removes bytes of another.
     """
-    spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    unnamed = docs.where("doc_id IS NULL").select(
-        F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("utf8"), F.lit(None).alias("spans")
-    )
+    texts = _texts(docs, *carried)
+    spans = _spans_of(texts, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    unnamed = docs.where("doc_id IS NULL").select(F.lit(None).alias("spans"), *_text_columns(), *carried)
+    more = texts.columns[2:]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [_without(t.as_py() or b"", s.as_py()) for t, s in zip(batch.column(1), batch.column(2), strict=True)]
+            rows = [_without(t.as_py() or b"", s.as_py()) for s, t in zip(batch.column(0), batch.column(2), strict=True)]
             kept, size, removed, n = zip(*rows, strict=True) if rows else ([], [], [], [])
-            arrays = [batch.column(0), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, n))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+            arrays = [batch.column(1), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (size, removed, n))]
+            yield pa.RecordBatch.from_arrays(
+                [*arrays, *batch.columns[3:]], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans", *more]
+            )
 
-    named = _texts(docs).join(spans, F.col("id") == F.col("doc_id"), "left").select("id", "utf8", "spans")
-    return named.unionByName(unnamed).mapInArrow(
-        cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    )
+    named = texts.join(spans, F.col("id") == F.col("doc_id"), "left").select("spans", *texts.columns)
+    kinds = T.StructType.fromDDL("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return named.unionByName(unnamed).mapInArrow(cut, T.StructType([*kinds, *texts.schema[2:]]))
 
 
 def _without(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int, int]:
@@ -470,20 +482,20 @@ def _without(text: bytes, spans: list[dict] | None) -> tuple[bytes, int, int, in
 
 
 def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """``docs`` with repeated bytes cut out of ``text`` and ``n_chars`` counted anew; documents left empty go.
+    """``docs`` with repeated bytes cut out of ``text`` and ``n_chars`` counted anew; documents left without a word go.
 
     Characters that a cut splits are dropped, as are replacement characters in
-    such texts. Rows that repeat a ``doc_id`` are
-    taken as copies, of which one stays. Documents that were empty before stay.
+    such texts. Rows that repeat a ``doc_id`` are taken as copies, which are cut alike and all stay.
+    Documents that were empty before stay.
     """
-    cut = cut_repeats(docs.select("doc_id", "text"), length).where("n_removed > 0")
-    changed = cut.dropDuplicates(["doc_id"]).select("doc_id", F.col("kept").alias("remaining"))
-    valid = F.replace(F.make_valid_utf8(F.col("remaining").cast("string")), F.lit("\ufffd"), F.lit(""))
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    joined = rows.join(changed.withColumnRenamed("doc_id", "id"), "id", "left").select(
-        "row", "remaining", F.coalesce(valid, "row.text").alias("text")
-    )
-    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
-    return joined.where("remaining IS NULL OR length(trim(text)) > 0").select(
-        *[F.when(F.col("remaining").isNotNull(), new[c]).otherwise(F.col(f"row.`{c}`")).alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns]
-    )
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"], F.col("text").isNull().alias("text")).alias("row")
+    changed = F.col("n_removed") > 0
+    whole = F.col("kept").cast("string")
+    valid = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
+    cut = cut_repeats(docs, length, row).select("row", changed.alias("changed"), F.when(changed, valid).otherwise(whole).alias("text"))
+    left = cut.where(~F.col("changed") | (F.length(F.btrim("text", F.lit(" \t\n\r\x0b\x0c"))) > 0))
+    new = {
+        "text": F.when(~F.col("row.text"), F.col("text")),
+        "n_chars": F.when(F.col("changed"), F.char_length("text").cast("long")).otherwise(F.col("row.n_chars") if "n_chars" in docs.columns else None),
+    }
+    return left.select([new[c].alias(c) if c in new else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
