@@ -14,8 +14,9 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import approx, history, loads, quality, reports
+from starmart.plans import approx, history, loads, predictions, quality, recommendations, reports
 from starmart.plans.gold import Star
 from starmart.plans.silver import (
     silver_categories as _silver_categories,
@@ -89,6 +90,15 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return star(spark, source_dir).dim_products_table()
 
 
+def purchase_likelihood(spark: SparkSession, source_dir: str, cutoff: _dt.date = _dt.date(2024, 10, 1)) -> DataFrame:
+    return predictions.purchase_likelihood(silver_sales(spark, source_dir), cutoff)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    current = silver_products(spark, source_dir).where("prd_end_dt IS NULL").select(F.col("prd_key").alias("product_number"))
+    return recommendations.recommend_products(silver_sales(spark, source_dir), current, k)
+
+
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return star(spark, source_dir).fact_sales()
 
