@@ -7,7 +7,6 @@ import functools
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,7 @@ def _histories(orders: DataFrame, at: Column) -> DataFrame:
         F.log1p(months(F.min)).alias("months_since_first"),
         (F.count_if(_window(at, HORIZON)) > 0).alias("bought"),
     )
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found.where("orders > 0"))
+    return found.where("orders > 0")
 
 
 def purchase_likelihood(sales: DataFrame, cutoff: _dt.date = _dt.date(2024, 10, 1)) -> DataFrame:
@@ -58,12 +57,15 @@ def purchase_likelihood(sales: DataFrame, cutoff: _dt.date = _dt.date(2024, 10,
     at = date_literal(cutoff)
     earlier = orders.where(F.col("order_date") < at)
     lessons = [_histories(earlier, F.add_months(at, -months)) for months in LESSONS]
-    past = functools.reduce(DataFrame.unionByName, lessons).select("features", F.col("bought").cast("double").alias("label")).checkpoint()
+    past = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(functools.reduce(DataFrame.unionByName, lessons))
+    past = past.select("features", F.col("bought").cast("double").alias("label")).checkpoint()
     seen, buyers = past.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     now = _histories(orders, at)
     if buyers in (0, seen):
         probability = F.lit((buyers + 1) / (seen + 2))
     else:
-        now = LogisticRegression(regParam=0.01).fit(past).transform(now)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=0.01).fit(past)
+        # As an expression, so that nothing but the weights travels to the tasks.
+        weighed = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True)]
+        probability = 1 / (1 + F.exp(-sum(weighed, F.lit(float(model.intercept)))))
     return now.select("customer_id", probability.alias("probability"), "bought")

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starmart import queries
@@ -23,6 +24,8 @@ def ranking_quality(rows):
 
 
 def test_likelihood_is_near_the_truth_and_blind_to_later_lines(spark, sf_small):
+    # A session that observed a query before holds state that cannot travel to tasks.
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
     sales = queries.silver_sales(spark, sf_small)
     rows = purchase_likelihood(sales, CUTOFF).collect()
     before = F.col("sls_order_dt") < F.lit(CUTOFF)
