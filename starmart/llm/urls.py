@@ -24,7 +24,8 @@ LABEL = "verdict="
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Lower-cased host and the path of a URL; both empty without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(F.regexp_replace(url, "(?s)^.*?://", "\u0000"), "\u0000", -1))
+    start = F.instr(url, "://")
+    rest = F.when(start > 0, F.substring(url, start + 3, F.length(url)))
     place = F.coalesce(F.regexp_extract(rest, "(?s)^([^?#]*)", 1), F.lit(""))
     slash = F.instr(place, "/")
     host = F.when(slash > 0, F.substring(place, F.lit(1), slash - 1)).otherwise(place)
