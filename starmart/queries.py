@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import approx, history, loads, predictions, quality, recommendations, reports
+from starmart.plans import approx, behaviour, history, loads, predictions, quality, recommendations, reports, sketches
 from starmart.plans.gold import Star
 from starmart.plans.silver import (
     silver_categories as _silver_categories,
@@ -498,3 +498,22 @@ def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.repeat_purchase_rate(star(spark, source_dir))
+
+
+def repurchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.repurchase_curve(silver_sales(spark, source_dir))
+
+
+def sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behaviour.sales_anomalies(silver_sales(spark, source_dir))
+
+
+def purchase_sequences(spark: SparkSession, source_dir: str, min_share: float = 0.02) -> DataFrame:
+    return behaviour.purchase_sequences(star(spark, source_dir), min_share)
+
+
+def customer_sketches(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Stores a summary of each month's buyers and answers all ranges of months from these."""
+    wh = _warehouse(spark, source_dir, warehouse_root)
+    sketches.store_monthly_sketches(wh, silver_sales(spark, source_dir))
+    return sketches.customers_by_month_range(wh.read("gold", sketches.TABLE))
