@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import approx, behaviour, dated, history, loads, predictions, quality, recommendations, reports, sketches
+from starmart.plans import approx, behaviour, dated, history, loads, predictions, publishing, quality, recommendations, reports, sketches
 from starmart.plans.gold import Star
 from starmart.plans.silver import (
     silver_categories as _silver_categories,
@@ -409,6 +409,10 @@ def load_dated_gold(spark: SparkSession, source_dir: str, warehouse_root: str |
     return dated.load_dated_gold(_warehouse(spark, source_dir, warehouse_root), extracts(spark, source_dir))
 
 
+def publish_reports(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    return publishing.publish_reports(_warehouse(spark, source_dir, warehouse_root), source_dir)
+
+
 # --- streaming jobs (run until caught up with the files present, then read the result) --------
 
 
