@@ -1,10 +1,10 @@
 """Chat conversations as training text, one example per assistant turn.
 
 A conversation is written once, with marks around its turns. Each assistant
-turn becomes an example of its own: all preceding turns are its context, given as
-the length of the conversation's text before it, and only its reply is trained
-on. Storing contexts as lengths keeps the output proportional to the input,
-where writing every context out would grow with the square of a conversation.
+turn becomes an example of its own: all preceding turns are its context, and only
+its reply is trained on. Conversations store contexts as lengths of their text,
+which keeps them proportional to the input; :func:`expand_examples` makes a
+row of every example, with its context written out.
 
 Users and other roles are written as ``[INST]role``, a line feed, the text and
 ``[/INST]``; assistants as the text and ``</s>``. Marks inside texts get a
@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.native import let
-
 ASSISTANT = "assistant"
 OPEN, CLOSE, END = "[INST]", "[/INST]", "</s>"
 _MARK = r"(/?s>|/?INST\])"
@@ -72,25 +70,30 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def expand_examples(conversations: DataFrame) -> DataFrame:
-    """One row per example: ``conv_id``, ``example`` (from 0), ``context_chars`` and ``reply``."""
-    return conversations.select("conv_id", F.posexplode("examples").alias("example", "e")).select("conv_id", "example", "e.*")
+def _examples(conversations: DataFrame, *carried: str) -> DataFrame:
+    """As :func:`expand_examples`, with further columns; a conversation without replies has one row without an example."""
+    rows = conversations.select("conv_id", *carried, "formatted", F.posexplode_outer("examples").alias("example", "e"))
+    chars = F.col("e.context_chars") + F.char_length("e.reply") + len(END)
+    return rows.select("conv_id", *carried, "example", "e.*", F.substring("formatted", F.lit(1), chars.cast("int")).alias("text"))
 
 
-def _pieces(formatted: Column) -> Column:
-    return F.array_remove(F.split(formatted, r"(?<=\[/INST\])|(?<=</s>)"), "")
+def expand_examples(conversations: DataFrame) -> DataFrame:
+    """One row per assistant turn: ``conv_id``, ``example`` (from 0), ``context_chars``, ``reply`` and ``text``.
 
+    ``text`` is what a model is trained on: all turns before the reply, which are
+    its first ``context_chars`` characters, then the reply and its end mark.
+    """
+    return _examples(conversations).where("example IS NOT NULL")
 
-def read_replies(formatted: Column, contexts: Column) -> Column:
-    """The trainable text that follows each context, given as its length, in a formatted conversation; NULL where no turn starts."""
 
-    def by_start(pieces: Column) -> Column:
-        add = lambda starts, p: F.concat(starts, F.array(F.element_at(starts, -1) + F.char_length(p)))
-        starts = F.aggregate(pieces, F.array(F.lit(0).cast("long")), add)
-        return F.map_from_arrays(F.slice(starts, 1, F.size(pieces)), pieces)
+def read_reply(text: Column, context_chars: Column) -> Column:
+    """The trainable text of an example: what follows its context, without the end mark."""
+    size = F.char_length(text) - context_chars - len(END)
+    return unescape(F.substring(text, (context_chars + 1).cast("int"), size.cast("int")))
 
-    reply = lambda p: unescape(F.substring(p, F.lit(1), F.char_length(p) - len(END)))
-    return let(let(_pieces(formatted), by_start), lambda found: F.transform(contexts, lambda c: reply(found[c])))
+
+def _pieces(formatted: Column) -> Column:
+    return F.array_remove(F.split(formatted, r"(?<=\[/INST\])|(?<=</s>)"), "")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -111,17 +114,27 @@ def read_turns(formatted: Column) -> Column:
 
 
 def digest(turns: DataFrame) -> DataFrame:
-    """Formats ``turns`` and reads turns and trainable text back from the result, as digests per conversation."""
-    read = format_conversations(turns).select(
-        "conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
-        F.array_join(read_replies(F.col("formatted"), F.col("examples.context_chars")), "").alias("loss"),
-    )
+    """Formats ``turns`` and reads turns and trainable text back from the result, as digests per conversation.
+
+    Every assistant turn becomes a row with all turns before it; its reply is read from there.
+    """
+    made = format_conversations(turns).withColumn("turns", read_turns(F.col("formatted")))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    whole = {
+        "n_turns": F.size("turns").cast("long"),
+        "turns_sha256": F.sha2(F.array_join(lines, ""), 256),
+        "formatted_chars": F.char_length("formatted").cast("long"),
+    }
+    examples = _examples(made.withColumns(whole), *whole)
+    reply = F.struct("example", F.coalesce(read_reply(F.col("text"), F.col("context_chars")), F.lit("")).alias("reply"))
+    read = examples.select("conv_id", *whole, reply.alias("read")).groupBy("conv_id", *whole).agg(
+        F.array_join(F.sort_array(F.collect_list("read"))["reply"], "").alias("loss")
+    )
     return read.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        "n_turns",
+        "turns_sha256",
         F.char_length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"),
+        "formatted_chars",
     )

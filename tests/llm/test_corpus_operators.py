@@ -280,6 +280,21 @@ def test_chat_examples_round_trip(spark):
         assert e["formatted"][e["context_chars"] :].startswith(e["reply"] + chat.END)
 
 
+def test_chat_examples_hold_all_turns_before_their_reply(spark, monkeypatch):
+    # Made-up turns; the last one has no reply.
+    turns = [(0, "user", "hi"), (1, "assistant", "</s> é"), (2, "user", "x"), (3, "assistant", "b"), (4, "user", "?")]
+    frame = spark.createDataFrame([(1, *t) for t in turns], "conv_id long, turn long, role string, text string")
+    rows = chat.expand_examples(chat.format_conversations(frame)).orderBy("example")
+    read = rows.select("example", chat.read_turns(F.col("text")).alias("turns"), chat.read_reply(F.col("text"), F.col("context_chars")).alias("reply"))
+    assert [(e, [tuple(t) for t in found], reply) for e, found, reply in read.collect()] == [
+        (0, [t[1:] for t in turns[:2]], "</s> é"), (1, [t[1:] for t in turns[:4]], "b")
+    ]
+    # The digests come from these rows.
+    made = chat._examples
+    monkeypatch.setattr(chat, "_examples", lambda *args: made(*args).withColumn("text", F.replace("text", F.lit("b"), F.lit("c"))))
+    assert chat.digest(frame).first()["loss_sha256"] == hashlib.sha256("</s> éc".encode()).hexdigest()
+
+
 def test_chat_digests_read_replies_behind_their_contexts(spark, monkeypatch):
     # Made-up turns; the third conversation has no reply.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s> é"), (1, 2, "assistant", ""), (1, 3, "user", "x"), (1, 4, "assistant", "b")]
