@@ -10,6 +10,7 @@ from starmart.operators.checks import (
     row_too_wide,
 )
 from starmart.operators.keys import assign_ordered_keys, assign_scan_keys, dense_keys_of
+from starmart.operators.tasks import deal_rows
 from starmart.operators.windows import (
     keep_latest,
     next_start_minus_one,
@@ -29,6 +30,7 @@ __all__ = [
     "check_not_null",
     "check_primary_key",
     "check_unique",
+    "deal_rows",
     "dense_keys_of",
     "keep_latest",
     "next_start_minus_one",
