@@ -50,3 +50,9 @@ def test_cohorts_deal_customers_by_the_number_of_lines(star, small_tasks):
     found = reports.cohort_retention(star)
     assert dealt(found) == {ROWS // 2}
     assert [tuple(r) for r in found.collect()] == [(dt.date(2024, 1, 1), m, 2, 2) for m in range(12)]
+
+
+def test_repeat_purchases_deal_customers_by_the_number_of_lines(star, small_tasks):
+    found = reports.repeat_purchase_rate(star)
+    assert dealt(found) == {ROWS // 2}
+    assert [(r.buyers, r.repeat_buyers) for r in found.collect()] == [(2, 2)] * 11 + [(2, 0)]
