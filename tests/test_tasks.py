@@ -56,3 +56,10 @@ def test_repeat_purchases_deal_customers_by_the_number_of_lines(star, small_task
     found = reports.repeat_purchase_rate(star)
     assert dealt(found) == {ROWS // 2}
     assert [(r.buyers, r.repeat_buyers) for r in found.collect()] == [(2, 2)] * 11 + [(2, 0)]
+
+
+def test_category_months_deal_orders_by_the_number_of_lines(star, small_tasks):
+    found = reports.monthly_category_sales(star)
+    assert dealt(found) == {ROWS // 2}
+    january = [tuple(r)[1:] for r in found.collect()[:2]]
+    assert january == [(None, 3, 3, 3), ("Bikes", 7, 7, 5)]
