@@ -53,12 +53,13 @@ def similar_customers(people: DataFrame) -> DataFrame:
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         .withColumn("start", F.expr(f"part * size div {parts}"))
         .withColumn("length", F.expr(f"(part + 1) * size div {parts} - start"))
-        .withColumn("moved", F.explode(F.expr(
-            f"sequence(-(({MAX_DISTANCE} - own + size) div 2), ({MAX_DISTANCE} + own - size) div 2)"
+        .withColumn("moved", F.expr(f"sequence(-(({MAX_DISTANCE} - own + size) div 2), ({MAX_DISTANCE} + own - size) div 2)"))
+        .withColumn("moved", F.expr("filter(moved, m -> start + m >= 0 AND start + m + length <= own)"))
+        # A text that a name repeats counts once, so no two of these rows are equal.
+        .withColumn("text", F.explode(F.expr(
+            "array_distinct(transform(moved, m -> substring(longer, cast(start + m + 1 AS int), cast(length AS int))))"
         )))
-        .where("start + moved >= 0 AND start + moved + length <= own")
-        .withColumn("text", F.expr("substring(longer, cast(start + moved + 1 AS int), cast(length AS int))"))
-        .select("birth_date", "longer", "size", "part", "text").distinct()
+        .select("birth_date", "longer", "size", "part", "text")
     )
     distance = F.levenshtein("shorter", "longer", MAX_DISTANCE)
     close = (

@@ -10,6 +10,7 @@ import pytest
 from starmart.operators import deal_rows, tasks
 from starmart.plans import reports
 from starmart.plans.gold import Star
+from starmart.plans.similar import similar_customers
 from starmart.schemas import GOLD
 
 ROWS = 120
@@ -63,3 +64,11 @@ def test_category_months_deal_orders_by_the_number_of_lines(star, small_tasks):
     assert dealt(found) == {ROWS // 2}
     january = [tuple(r)[1:] for r in found.collect()[:2]]
     assert january == [(None, 3, 3, 3), ("Bikes", 7, 7, 5)]
+
+
+def test_name_parts_are_compared_without_holding_them_to_drop_repeats(spark):
+    # Made-up names that repeat their parts.
+    people = [(1, "ananananan", dt.date(1990, 1, 1)), (2, "anananana", dt.date(1990, 1, 1)), (3, "ananan", dt.date(1990, 1, 1))]
+    found = similar_customers(spark.createDataFrame(people, "customer_id bigint, name string, birth_date date"))
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*\btext#", plan_of(found))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1)]
