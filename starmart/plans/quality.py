@@ -29,6 +29,7 @@ from starmart.operators import (
     check_not_null,
     check_primary_key,
     check_unique,
+    deal_rows,
 )
 from starmart.plans.gold import Star
 from starmart.plans.silver import EARLIEST_BIRTHDATE
@@ -214,7 +215,9 @@ def duplicate_customer_records(raw: Extracts) -> DataFrame:
 def repeated_sales_lines(raw: Extracts) -> DataFrame:
     """Sales lines that arrive more than once, equal in every column, and the amount that their repeats add."""
     copies = F.count(F.lit(1))
-    lines = raw.sales_details.groupBy(*BRONZE["crm_sales_details"].names).agg(copies.alias("copies")).where("copies > 1")
+    columns = BRONZE["crm_sales_details"].names
+    dealt = deal_rows(raw.sales_details, raw.sales_details.count(), *columns)
+    lines = dealt.groupBy(*columns).agg(copies.alias("copies")).where("copies > 1")
     amount = repair_sales(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")).cast("long")
     return lines.withColumn("extra_sales", (F.col("copies") - 1) * amount)
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from starmart.operators import deal_rows, tasks
-from starmart.plans import reports
+from starmart.plans import quality, reports
 from starmart.plans.gold import Star
 from starmart.plans.similar import similar_customers
-from starmart.schemas import GOLD
+from starmart.schemas import BRONZE, GOLD
 
 ROWS = 120
 
@@ -66,6 +67,15 @@ def test_category_months_deal_orders_by_the_number_of_lines(star, small_tasks):
     assert january == [(None, 3, 3, 3), ("Bikes", 7, 7, 5)]
 
 
+def test_repeated_lines_are_dealt_by_their_number(spark, small_tasks):
+    schema = BRONZE["crm_sales_details"]
+    line = {"sls_ord_num": "o", "sls_sales": 6, "sls_quantity": 2, "sls_price": 3}
+    rows = [tuple((line | {"sls_cust_id": i // 2 if i < 4 else i}).get(c) for c in schema.names) for i in range(ROWS)]
+    found = quality.repeated_sales_lines(SimpleNamespace(sales_details=spark.createDataFrame(rows, schema)))
+    assert dealt(found) == {ROWS // 2}
+    assert sorted((r.sls_cust_id, r.copies, r.extra_sales) for r in found.collect()) == [(0, 2, 6), (1, 2, 6)]
+
+
 def test_name_parts_are_compared_without_holding_them_to_drop_repeats(spark):
     # Made-up names that repeat their parts.
     people = [(1, "ananananan", dt.date(1990, 1, 1)), (2, "anananana", dt.date(1990, 1, 1)), (3, "ananan", dt.date(1990, 1, 1))]
