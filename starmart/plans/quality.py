@@ -192,7 +192,8 @@ def unmatched_keys(star: Star) -> DataFrame:
     ]
     products = star.lines.groupBy("product_ref").agg(*aggs)
     products = products.join(star.product_attrs().select("product_ref"), "product_ref", "left_anti")
-    customers = star.lines.where(F.col("customer_ref").isNotNull()).groupBy("customer_ref").agg(*aggs)
+    bought = star.lines.where(F.col("customer_ref").isNotNull()).select("customer_ref", "order_date")
+    customers = deal_rows(bought, star.lines.count(), "customer_ref").groupBy("customer_ref").agg(*aggs)
     customers = customers.join(star.customer_ids().select("customer_ref"), "customer_ref", "left_anti")
     cols = ["line_count", "first_order_date", "last_order_date"]
     return products.select(

@@ -67,6 +67,12 @@ def test_category_months_deal_orders_by_the_number_of_lines(star, small_tasks):
     assert january == [(None, 3, 3, 3), ("Bikes", 7, 7, 5)]
 
 
+def test_unmatched_customers_are_dealt_by_the_number_of_lines(star, small_tasks):
+    found = quality.unmatched_keys(star)
+    assert dealt(found) == {ROWS // 2}
+    assert sorted((r.key_type, r.key_value, r.line_count) for r in found.collect()) == [("customer", "2", 40), ("product", "2", 40)]
+
+
 def test_repeated_lines_are_dealt_by_their_number(spark, small_tasks):
     schema = BRONZE["crm_sales_details"]
     line = {"sls_ord_num": "o", "sls_sales": 6, "sls_quantity": 2, "sls_price": 3}
