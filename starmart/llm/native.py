@@ -9,16 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_root
+from starmart.session import checkpointed
 
 # Rows that may be broadcast: a few tens of MB of narrow rows.
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df``, computed once, and marked for broadcast if it has at most ``rows`` rows; else Spark picks the join."""
-    checkpoint_root(df.sparkSession)
-    df = df.checkpoint()
+def broadcast_if_small(
+    df: DataFrame, rows: int = BROADCAST_ROWS, keep: Callable[[DataFrame], DataFrame] = checkpointed
+) -> DataFrame:
+    """``df``, computed once by ``keep``, and marked for broadcast if it has at most ``rows`` rows; else Spark picks the join."""
+    df = keep(df)
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 

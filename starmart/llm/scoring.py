@@ -18,6 +18,9 @@ each context and each of its successors adds to a word's log probability, by
 hash. Only what a fixed share of the corpus consists of is broadcast; all other
 words, contexts and successors meet by hash. A bitmap of fixed size saves
 sending most of those that the table does not hold, which changes no score.
+
+What the model is learned from is stored only until it is there: each step has a
+``keep`` that stores a table and reads it back.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from __future__ import annotations
 import functools
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.native import broadcast_if_small
-from starmart.session import checkpoint_root
+from starmart.session import PassingTables, checkpointed, passing_tables
+
+Keep = Callable[[DataFrame], DataFrame]
 
 # Share of all tokens from which a word, context or successor counts as frequent; at most 1 / share of each can be.
 FREQUENT = 1e-6
@@ -189,9 +194,9 @@ def _by_size(df: DataFrame, least: float, depth: int) -> list[tuple[np.ndarray,
     return found
 
 
-def grow_tree(counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
+def grow_tree(counts: DataFrame, depth: int = DEPTH, keep: Keep = checkpointed) -> SuffixTree:
     """The spelling tree of a table of word counts, from contexts and successors above a fixed share of all places."""
-    grams = gram_counts(counts, depth).checkpoint()
+    grams = keep(gram_counts(counts, depth))
     least = KEPT * (grams.where("size = 0").agg(F.sum("n")).first()[0] or 0)
     contexts = grams.groupBy("size", F.shiftright("gram", 8).alias("gram")).agg(F.sum("n").alias("n"))
     return SuffixTree(_by_size(grams, least, depth), _by_size(contexts, least, depth))
@@ -252,9 +257,9 @@ def _in_context(word: np.ndarray, sizes: np.ndarray) -> dict[int, tuple[np.ndarr
 
 
 def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bit for the low FILTER_BITS of every ``key``."""
-    low = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    found = keys.select(low.alias("low")).groupBy(F.shiftright("low", 3).alias("at")).agg(F.expr("bit_or(shiftleft(1, int(low & 7)))").alias("bits"))
+    """A bit each for the low FILTER_BITS of every ``key`` and for as many before them."""
+    low = [F.shiftrightunsigned("key", bits).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) for bits in (0, FILTER_BITS)]
+    found = keys.select(F.explode(F.array(*low)).alias("low")).groupBy(F.shiftright("low", 3).alias("at")).agg(F.expr("bit_or(shiftleft(1, int(low & 7)))").alias("bits"))
     rows = found.toArrow()
     bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     bitmap[rows["at"].to_numpy()] = rows["bits"].to_numpy()
@@ -263,16 +268,21 @@ def _bitmap(keys: DataFrame) -> np.ndarray:
 
 def _maybe(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
     """False only for keys that the bitmap was not made of."""
-    low = (key & np.uint64(8 * len(bitmap) - 1)).astype(np.int64)
-    return (bitmap[low >> 3] >> (low & 7).astype(np.uint8)) & 1 > 0
+    last = 8 * len(bitmap) - 1
+
+    def marked(key: np.ndarray) -> np.ndarray:
+        low = (key & np.uint64(last)).astype(np.int64)
+        return (bitmap[low >> 3] >> (low & 7).astype(np.uint8)) & 1 > 0
+
+    return marked(key) & marked(key >> np.uint64(last.bit_length()))
 
 
-def successor_counts(texts: DataFrame, size: int, shorter: DataFrame | None = None) -> DataFrame:
+def successor_counts(texts: DataFrame, size: int, shorter: DataFrame | None = None, keep: Keep = checkpointed) -> DataFrame:
     """Successors that follow a context of ``size`` words at least REPEATED times in the binary column ``text``.
 
     Returns ``context``, ``shorter`` (the successor in the next shorter context),
     ``key`` (the successor in this one) and ``n``. ``shorter`` is the result for
-    the next smaller size: a triple repeats only if both of its pairs do.
+    the next smaller size, of which only ``key`` counts: a triple repeats only if both of its pairs do.
     """
     spark = texts.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -305,10 +315,10 @@ def successor_counts(texts: DataFrame, size: int, shorter: DataFrame | None = No
         return pa.table([*arrays, total[total >= REPEATED]], names=["context", "shorter", "key", "n"])
 
     packed = texts.select("text").mapInArrow(run, "bucket int, packed binary")
-    return packed.groupBy("bucket").applyInArrow(add, "context long, shorter long, key long, n long").checkpoint()
+    return keep(packed.groupBy("bucket").applyInArrow(add, "context long, shorter long, key long, n long"))
 
 
-def retain(successors: DataFrame, shorter: DataFrame) -> DataFrame:
+def retain(successors: DataFrame, shorter: DataFrame, keep: Keep = checkpointed) -> DataFrame:
     """Log10 probabilities ``p`` of ``successors``, and whether their context is ``retained``.
 
     ``shorter`` has ``key``, ``n`` and ``p`` of all successors in the next shorter
@@ -319,7 +329,7 @@ def retain(successors: DataFrame, shorter: DataFrame) -> DataFrame:
     sums = successors.groupBy("context").agg(F.sum("n").alias("seen"), F.count(F.lit(1)).alias("known"))
     totals = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"))
     known = shorter.select(F.col("key").alias("shorter"), F.col("p").alias("p_shorter"))
-    rows = successors.join(sums.join(totals, "context"), "context").join(known, "shorter").drop("shorter").checkpoint()
+    rows = keep(successors.join(sums.join(totals, "context"), "context").join(known, "shorter").drop("shorter"))
     # A context hands the share of its rare successors, and one observation per known one, to the shorter one.
     rare, places = F.col("total") - F.col("seen"), F.col("total") + F.col("known")
     left = rare + F.col("known")
@@ -329,24 +339,26 @@ def retain(successors: DataFrame, shorter: DataFrame) -> DataFrame:
     lost = F.when(rare > 0, rare * F.log2((left - 1) / (places - 1))).otherwise(0.0)
     gains = rows.groupBy("context", "total", "seen", "known").agg(told.alias("told")).where(F.col("told") + lost > DIVERGENCE)
     retained = F.col("retained").isNotNull()
-    return rows.join(broadcast_if_small(gains.select("context", F.lit(True).alias("retained"))), "context", "left").select(
+    gains = broadcast_if_small(gains.select("context", F.lit(True).alias("retained")), keep=keep)
+    return rows.join(gains, "context", "left").select(
         "context", "key", "n", "total", "p_shorter", retained.alias("retained"),
         F.when(retained, F.log10(own / places)).otherwise(F.col("p_shorter")).alias("p"),
         F.when(retained, F.log10(left / places)).otherwise(0.0).alias("back"),
     )
 
 
-def word_tree(texts: DataFrame, words: DataFrame) -> DataFrame:
+def word_tree(texts: DataFrame, words: DataFrame, tables: PassingTables) -> DataFrame:
     """The word tree of the training texts as ``key``, ``n`` and ``value``.
 
     ``words`` has ``key``, ``n`` and ``p`` of all words seen REPEATED times, and
     of a text's start. A token's log10 probability is its word's own plus the
     values of its contexts and of itself as their successor, where there are any.
     """
-    found, shorter, pairs = [], words, None
+    found, shorter = [], words
     for size in AS_CONTEXT:
-        pairs = successor_counts(texts, size, pairs)
-        shorter = retain(pairs, shorter)
+        successors = successor_counts(texts, size, shorter if found else None, tables.keep)
+        shorter = retain(successors, shorter, tables.keep)
+        tables.drop(successors)
         kept = shorter.where("retained")
         found.append(kept.select("key", "n", (F.col("p") - F.col("p_shorter") - F.col("back")).alias("value")))
         key = F.col("context").bitwiseXOR(F.lit(AS_CONTEXT[size]))
@@ -394,23 +406,12 @@ def _table_bytes(table: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def score(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Scores every text of ``docs`` (``doc_id``, ``text``) by a model of the rows where ``held_out`` is not true.
-
-    Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
-    ``n_known`` (tokens with a count), ``train_tokens``, ``base_score`` (log10
-    under counts with half a token added to each, and to one unseen word) and
-    ``score`` (log10 under the model above). NULL texts are empty.
-    """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    rows = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text")
-    )
-    counts = word_counts(rows.where("NOT held_out")).checkpoint()
+def _learn(texts: DataFrame, tables: PassingTables) -> tuple[int, int, int, DataFrame, dict]:
+    """All tokens, distinct ones, the weight of spelling, the word tree, and what every task needs of the model."""
+    counts = tables.keep(word_counts(texts))
     size = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
     total, distinct, weight = size["n"] or 0, size["v"], size["once"] + 1
-    tree = grow_tree(counts)
+    tree = grow_tree(counts, keep=tables.keep)
     frequent = counts.where(F.col("n") >= max(1, FREQUENT * total)).toArrow()
     known = frequent["n"].to_numpy().astype(float)
     names = frequent["word"].to_pylist()
@@ -423,19 +424,35 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
 
     # Every text has one start and one end, the empty word.
     start = counts.where("word = X''").select(F.lit(0).cast("long").alias("key"), "n", F.lit(0.0).alias("p"))
-    words = counts.where(F.col("n") >= REPEATED).mapInArrow(own, "key long, n long, p double").unionByName(start).checkpoint()
-    context = word_tree(rows.where("NOT held_out"), words)
+    words = counts.where(F.col("n") >= REPEATED).mapInArrow(own, "key long, n long, p double").unionByName(start)
+    context = word_tree(texts, tables.keep(words), tables)
     common = context.where(F.col("n") >= max(1, FREQUENT * total)).toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast(
-        {
-            "index": {w: i for i, w in enumerate(names)},
-            "base": np.log10(known + 0.5),
-            "model": np.log10(known + weight * 10 ** tree.spell(names)),
-            "spelling": tree,
-            "common": (common["key"].to_numpy(), common["value"].to_numpy()),
-            "held": _bitmap(context),
-        }
+    model = {
+        "index": {w: i for i, w in enumerate(names)},
+        "base": np.log10(known + 0.5),
+        "model": np.log10(known + weight * 10 ** tree.spell(names)),
+        "spelling": tree,
+        "common": (common["key"].to_numpy(), common["value"].to_numpy()),
+        "held": _bitmap(context),
+    }
+    return total, distinct, weight, context, model
+
+
+def score(docs: DataFrame, held_out: Column) -> DataFrame:
+    """Scores every text of ``docs`` (``doc_id``, ``text``) by a model of the rows where ``held_out`` is not true.
+
+    Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
+    ``n_known`` (tokens with a count), ``train_tokens``, ``base_score`` (log10
+    under counts with half a token added to each, and to one unseen word) and
+    ``score`` (log10 under the model above). NULL texts are empty.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(
+        F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text")
     )
+    with passing_tables(spark) as tables:
+        total, distinct, weight, context, model = _learn(rows.where("NOT held_out"), tables)
+    shared = spark.sparkContext.broadcast(model)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -451,8 +468,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
                 # What the words before each one add to its own log probability.
                 rare, rare_owner = [], []
                 for size, (context, shorter) in _in_context(_hashes(names)[code], sizes).items():
+                    # The table has a successor only if it has its context.
+                    likely = np.arange(len(code))
                     for key in (context ^ np.uint64(AS_CONTEXT[size]), _joined(context, shorter)):
-                        likely = np.flatnonzero(_maybe(held, key))
+                        likely = likely[_maybe(held, key[likely])]
                         value, hit = _values(common, key[likely].view(np.int64))
                         m = m + np.bincount(owner[likely], value, count)
                         rare.append(key[likely[~hit]])

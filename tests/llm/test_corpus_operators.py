@@ -232,6 +232,18 @@ def test_rare_words_are_told_apart_by_context_at_any_size(spark, monkeypatch):
     assert all(abs(other[i] - scores[i]) < 1e-6 for i in scores) and len(other) == len(texts)
 
 
+def test_scores_leave_only_the_word_tree_in_storage(spark, docs):
+    from pathlib import Path
+
+    from starmart.session import SHUFFLE_CLEANUP, checkpoint_root
+
+    folder, before = Path(checkpoint_root(spark).removeprefix("file:")), spark.conf.get(SHUFFLE_CLEANUP)
+    held = set(folder.iterdir())
+    scores = scoring.score(docs, F.expr("doc_id % 5 = 1"))
+    assert len(set(folder.iterdir()) - held) == 1
+    assert scores.count() == docs.count() and spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
 def test_toxic_words_are_learned_and_clean_texts_left_alone(spark, docs):
     # Made-up texts: "grobvok" and its endings stand for abuse.
     text = lambda i: f"plain words number {i} and more" + (f" grobvok{'aeiou'[i % 5]}" if i % 4 == 0 else "")
