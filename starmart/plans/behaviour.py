@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions import fold, long_sum, min_spelling
+from starmart.functions import fold, long_sum
+from starmart.operators import deal_rows
 from starmart.plans.gold import Star
 from starmart.session import checkpoint_root
 
@@ -75,14 +76,11 @@ def sales_anomalies(sales: DataFrame) -> DataFrame:
     return judged.where(unusual).select("order_date", "total_sales", "expected_sales", "spread")
 
 
-def _follow(paths: DataFrame, bought: DataFrame) -> DataFrame:
-    """Every buyer's paths, longer by each subcategory bought after their end, at the earliest date possible."""
-    steps = bought.select("customer_ref", F.col("item").alias("next"), "days")
-    later = F.array_min(F.filter("days", lambda day: day > F.col("reached")))
-    longer = paths.join(steps, "customer_ref").select(
-        "customer_ref", F.array_append("items", F.col("next")).alias("items"), later.alias("reached")
-    )
-    return longer.where(F.col("reached").isNotNull())
+def _numbered_subcategories(star: Star) -> DataFrame:
+    """Every spelling of a subcategory with a ``spelling`` number, ascending, and the ``item`` that all its spellings share."""
+    names = star.product_attrs().select("subcategory").where("subcategory IS NOT NULL").distinct()
+    numbered = names.withColumn("spelling", F.row_number().over(Window.orderBy("subcategory")))
+    return numbered.withColumn("item", F.min("spelling").over(Window.partitionBy(fold("subcategory")))).checkpoint()
 
 
 def purchase_sequences(star: Star, min_share: float = 0.02) -> DataFrame:
@@ -92,27 +90,40 @@ def purchase_sequences(star: Star, min_share: float = 0.02) -> DataFrame:
     lines shrink to one row per subcategory before any are combined, so the
     paths of a buyer are bounded by the number of subcategories, however much
     was bought. Only pairs that are frequent themselves are followed further:
-    a longer sequence never has more buyers than its beginning.
+    a longer sequence never has more buyers than its beginning. All of a
+    buyer's rows stay in one task, where paths are told apart by numbers.
     """
     checkpoint_root(star.lines.sparkSession)
+    names = _numbered_subcategories(star)
+    shelves = star.product_attrs().select("product_ref", "subcategory").join(F.broadcast(names), "subcategory")
     lines = star.lines.where(F.col("customer_ref").isNotNull() & F.col("order_date").isNotNull())
-    days = lines.select("customer_ref", "product_ref", "order_date").distinct()
-    known = days.join(star.product_attrs().select("product_ref", "subcategory"), "product_ref").where("subcategory IS NOT NULL")
-    bought = known.groupBy("customer_ref", fold("subcategory").alias("item")).agg(
-        min_spelling("subcategory").alias("label"), F.collect_set("order_date").alias("days")
-    ).checkpoint()
+    known = lines.select("customer_ref", "product_ref", "order_date").join(shelves.select("product_ref", "item", "spelling"), "product_ref")
+    dealt = deal_rows(known.select("customer_ref", "item", "spelling", "order_date"), star.lines.count(), "customer_ref")
+    bought = dealt.groupBy("customer_ref", "item").agg(
+        F.min("spelling").alias("spelling"), F.sort_array(F.collect_set("order_date")).alias("days")
+    ).select("*", F.get("days", F.lit(0)).alias("earliest"), F.element_at("days", -1).alias("latest")).persist()
     buyers = bought.select("customer_ref").distinct().count()
 
-    def frequent(paths: DataFrame) -> DataFrame:
-        counted = paths.groupBy("items").agg(F.count(F.lit(1)).alias("customers"))
+    def frequent(paths: DataFrame, *items: str) -> DataFrame:
+        counted = paths.groupBy(*items).agg(F.count(F.lit(1)).alias("customers"))
         return counted.withColumn("share", F.col("customers") / F.lit(buyers)).where(F.col("share") >= min_share)
 
-    starts = bought.select("customer_ref", F.array("item").alias("items"), F.array_min("days").alias("reached"))
-    pairs = _follow(starts, bought)
-    common = frequent(pairs)
-    found = common.unionByName(frequent(_follow(pairs.join(common.select("items"), "items", "left_semi"), bought)))
-    labels = bought.groupBy("item").agg(min_spelling("label").alias("label"))
-    for place, name in enumerate(("first", "second", "third")):
-        shown = labels.select(F.col("item").alias(name), F.col("label").alias(f"{name}_subcategory"))
-        found = found.withColumn(name, F.get("items", F.lit(place))).join(shown, name, "left")
+    # A path goes on at the earliest date possible, so whatever can follow does.
+    starts = bought.select("customer_ref", F.col("item").alias("first"), F.col("earliest").alias("since"))
+    steps = bought.select("customer_ref", F.col("item").alias("second"), "days", "earliest", "latest")
+    later = F.array_min(F.filter("days", lambda day: day > F.col("since")))
+    pairs = starts.join(steps, "customer_ref").where("latest > since").select(
+        "customer_ref", "first", "second", F.when(F.col("earliest") > F.col("since"), F.col("earliest")).otherwise(later).alias("reached")
+    )
+    common = frequent(pairs, "first", "second").checkpoint()
+    # Every buyer has few pairs, so few can be frequent, however many buyers there are.
+    followed = pairs.join(F.broadcast(common.select("first", "second")), ["first", "second"])
+    ends = bought.select("customer_ref", F.col("item").alias("third"), "latest")
+    longer = followed.join(ends, "customer_ref").where("latest > reached")
+    found = common.withColumn("third", F.lit(None).cast("int")).unionByName(frequent(longer, "first", "second", "third")).checkpoint()
+    labels = bought.groupBy("item").agg(F.min("spelling").alias("spelling")).join(F.broadcast(names.drop("item")), "spelling").checkpoint()
+    bought.unpersist()
+    for name in ("first", "second", "third"):
+        shown = labels.select(F.col("item").alias(name), F.col("subcategory").alias(f"{name}_subcategory"))
+        found = found.join(F.broadcast(shown), name, "left")
     return found.select("first_subcategory", "second_subcategory", "third_subcategory", "customers", "share")

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 
 from starmart.operators import deal_rows, tasks
-from starmart.plans import quality, reports
+from starmart.plans import behaviour, quality, reports
 from starmart.plans.gold import Star
 from starmart.plans.similar import similar_customers
 from starmart.schemas import BRONZE, GOLD
@@ -34,7 +34,7 @@ def star(spark):
         for i in range(ROWS)
     ]
     make = lambda name, rows: spark.createDataFrame([tuple(r.get(c) for c in GOLD[name].names) for r in rows], GOLD[name])
-    products = [{"product_key": k, "product_number": f"p{k}", "category": c} for k, c in ((0, "Bikes"), (1, "bikes "))]
+    products = [{"product_key": k, "product_number": f"p{k}", "category": c, "subcategory": c} for k, c in ((0, "Bikes"), (1, "bikes "))]
     customers = [{"customer_key": k, "customer_id": k} for k in (0, 1)]
     return Star.stored(make("dim_customers", customers), make("dim_products", products), make("fact_sales", lines))
 
@@ -88,3 +88,16 @@ def test_name_parts_are_compared_without_holding_them_to_drop_repeats(spark):
     found = similar_customers(spark.createDataFrame(people, "customer_id bigint, name string, birth_date date"))
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*\btext#", plan_of(found))
     assert [tuple(r) for r in found.collect()] == [(1, 2, 1)]
+
+
+def test_purchase_sequences_deal_buyers_by_the_number_of_lines(star, monkeypatch):
+    dealt_by = []
+
+    def deal(df, rows, *keys):
+        dealt_by.append((df.columns, rows, keys))
+        return deal_rows(df, rows, *keys)
+
+    monkeypatch.setattr(behaviour, "deal_rows", deal)
+    found = behaviour.purchase_sequences(star)
+    assert dealt_by == [(["customer_ref", "item", "spelling", "order_date"], ROWS, ("customer_ref",))]
+    assert {tuple(r) for r in found.collect()} == {("Bikes", "Bikes", None, 2, 1.0), ("Bikes", "Bikes", "Bikes", 2, 1.0)}
