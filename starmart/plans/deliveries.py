@@ -18,6 +18,7 @@ import datetime as _dt
 import time
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,7 @@ from starmart.plans.gold import (
     fact_columns,
     key_customers,
     key_products,
+    look_up,
     sized_broadcast,
 )
 from starmart.plans.loads import (
@@ -52,6 +54,7 @@ from starmart.sources.warehouse import State, Warehouse
 
 SALES = "crm_sales_details"
 # Gold table of sales lines whose customer or product is still unknown, with their cleaned columns.
+# A key that is found takes the place of the product number or customer id.
 WAITING = "waiting_sales"
 
 
@@ -129,31 +132,34 @@ class _Delivery:
         return star
 
     def add_to_gold(self, new: DataFrame, star: Star) -> dict:
-        """Keys new and waiting lines, checks them and replaces the dimensions; returns the delivery's entry in the ledger."""
+        """Keys new and waiting lines, checks them and replaces the dimensions; returns the delivery's entry in the ledger.
+
+        Lines meet the dimensions once: what comes of it is kept on the executors' disks until both of its halves are stored.
+        """
         spark = self.warehouse.spark
         stamp = F.lit(self.load_time).cast("timestamp_ntz")
-        columns = ["sales_key", *SILVER[SALES].names]
+        keys = ("product_key", "customer_key")
+        columns = ["sales_key", *[c for c in SILVER[SALES].names if c != "dwh_create_date"], *keys]
         known = self.read("gold", "fact_sales").count() if self.last else 0
-        lines = assign_scan_keys(new, "sales_key").withColumn("sales_key", F.col("sales_key") + known).select(*columns)
+        lines = assign_scan_keys(new, "sales_key").withColumn("sales_key", F.col("sales_key") + known)
+        lines = lines.withColumns({key: F.lit(None).cast("long") for key in keys}).select(*columns)
         expected = spark.range(known + 1, known + new.count() + 1).select(F.col("id").alias("sales_key"))
         if self.last:
             waited = self.read("gold", WAITING).select(*columns)
             lines, expected = lines.unionByName(waited), expected.unionByName(waited.select("sales_key"))
 
-        products = star.dim_products.select(fold("product_number").alias("_pk"), "product_key")
-        customers = star.dim_customers.select(F.col("customer_id").alias("_ck"), "customer_key")
-        keyed = lines.join(sized_broadcast(products, star.dim_rows("products")), fold("sls_prd_key") == F.col("_pk"), "left")
-        keyed = keyed.join(sized_broadcast(customers, star.dim_rows("customers")), F.col("sls_cust_id") == F.col("_ck"), "left")
+        keyed = find_customers(find_products(lines, star), star).select(*columns).persist(StorageLevel.DISK_ONLY)
         waits = (F.col("product_key").isNull() & F.col("sls_prd_key").isNotNull()) | (
             F.col("customer_key").isNull() & F.col("sls_cust_id").isNotNull()
         )
-        waiting, _ = self.stage("gold", WAITING, keyed.where(waits).select(*columns, "product_key", "customer_key"))
+        waiting, _ = self.stage("gold", WAITING, keyed.where(waits))
         self.put("gold", WAITING, [waiting])
 
         staged = {}
         for name, rows in (("complete", keyed.where(~waits)), ("waiting", self.read("gold", WAITING))):
             fact = fact_columns(rows, stamp).select(*GOLD["fact_sales"].names)
             staged[name] = self.stage("gold", "fact_sales", fact, *fact_statistics())
+        keyed.unpersist()
         self._check_keys([seen for _, seen in staged.values()], expected)
         parts = [part for part, _ in staged.values()]
         reject_if_any(fact_violations(star, spark.read.parquet(*[f"{self.warehouse.root}/gold/fact_sales/{p}" for p in parts])))
@@ -196,6 +202,28 @@ def keep_keys(
     return found.where(F.col(key).isNotNull()).unionByName(new)
 
 
+def find_products(lines: DataFrame, star: Star) -> DataFrame:
+    """``lines`` with the ``product_key`` of those that have none yet.
+
+    A key is never taken back, so lines that have theirs are not looked up again, nor do they carry their product number on.
+    """
+    products = star.dim_products.select(fold("product_number").alias("_pk"), F.col("product_key").alias("_found"))
+    missing = F.col("product_key").isNull() & F.col("sls_prd_key").isNotNull()
+    asked = lines.where(missing)
+    found = look_up(asked, fold("sls_prd_key"), products, "_pk", star.dim_rows("products"), asked)
+    number = F.when(F.col("_found").isNull(), F.col("sls_prd_key"))
+    found = found.withColumns({"product_key": F.col("_found"), "sls_prd_key": number}).drop("_pk", "_found")
+    return found.unionByName(lines.where(~missing))
+
+
+def find_customers(lines: DataFrame, star: Star) -> DataFrame:
+    """``lines`` with the ``customer_key`` of those that have none yet; only the others keep their customer id."""
+    customers = star.dim_customers.select(F.col("customer_id").alias("_ck"), F.col("customer_key").alias("_found"))
+    found = lines.join(sized_broadcast(customers, star.dim_rows("customers")), F.col("sls_cust_id") == F.col("_ck"), "left")
+    key = F.coalesce("customer_key", "_found")
+    return found.withColumns({"customer_key": key, "sls_cust_id": F.when(key.isNull(), F.col("sls_cust_id"))}).drop("_ck", "_found")
+
+
 def load_delivery(
     warehouse: Warehouse,
     delivery: str,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import loads
-from starmart.plans.deliveries import load_delivery, named_sales
+from starmart.plans.deliveries import WAITING, load_delivery, named_sales
 from starmart.schemas import EXTRACTS
 from starmart.sources.extracts import Extracts
 from starmart.sources.warehouse import Warehouse
@@ -88,3 +88,21 @@ def test_full_loads_between_deliveries_and_rejected_ones(spark, sf_small, tmp_pa
     load_delivery(warehouse, "more", {"crm_sales_details": extracts["crm_sales_details"].limit(5)}, as_of=AS_OF)
     assert warehouse.read("gold", "fact_sales").count() == n + 5
     assert keys(warehouse) == known
+
+
+def test_waiting_lines_keep_the_key_they_have(spark, sf_small, tmp_path):
+    """Customers come last: until then, lines wait with the key of their product and without its number."""
+    extracts = Extracts.read(spark, sf_small).by_name()
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), prefix="waiting_")
+    load_delivery(warehouse, "sales", {"crm_sales_details": extracts["crm_sales_details"]}, as_of=AS_OF)
+    products = {name: extracts[name] for name in ("crm_prd_info", "erp_px_cat_g1v2")}
+    load_delivery(warehouse, "products", products, as_of=AS_OF)
+    waiting = warehouse.read("gold", WAITING)
+    found = waiting.where("product_key IS NOT NULL")
+    assert found.count() > 0 == found.where("sls_prd_key IS NOT NULL").count()
+    assert waiting.where("product_key IS NULL AND sls_prd_key IS NOT NULL").count() < found.count()
+    keyed = warehouse.read("gold", "fact_sales").where("product_key IS NOT NULL").count()
+    load_delivery(warehouse, "customers", {"crm_cust_info": extracts["crm_cust_info"]}, as_of=AS_OF)
+    fact = warehouse.read("gold", "fact_sales")
+    assert fact.where("product_key IS NOT NULL").count() == keyed
+    assert fact.where("customer_key IS NOT NULL").count() > 0
