@@ -247,7 +247,7 @@ def load_gold(warehouse: Warehouse, load_time: _dt.datetime | None = None) -> Da
     star = Star(silver, validate=False)
     reject_if_any(dimension_violations(star))
     started = time.perf_counter()
-    fact = star.fact(with_key=True).withColumn("dwh_create_date", stamp).select(*GOLD["fact_sales"].names)
+    fact = star.fact(with_key=True, checked=True).withColumn("dwh_create_date", stamp).select(*GOLD["fact_sales"].names)
     version, seen = warehouse.stage("gold", "fact_sales", fact, *fact_statistics())
     problems = fact_problems(spark, seen)
     if problems:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +243,10 @@ def test_parallel_writes_keep_every_table(spark, tmp_path):
     with pytest.raises(Superseded):
         wh.commit({"silver": {"numbers_1": []}}, base=stale)
     assert wh.read("silver", "numbers_0").count() == 4 and wh.read("silver", "numbers_0", stale).count() == 3
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    part, _ = warehouse.stage("bronze", "numbers", spark.range(10))
+    files = list((tmp_path / "w" / "bronze" / "numbers" / part).glob("*.parquet"))
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
